@@ -79,13 +79,23 @@ def fit_logistic(train: DataFrame, C: float = 1.0, weight_col: str | None = None
     return lr.fit(train)
 
 
-def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int = 12, max_bins: int = 64,
-                      seed: int = 42, weight_col: str | None = "weight") -> RandomForestClassificationModel:
-    """Bootstrapped Gini trees on sqrt-sized feature subsets, rows weighted by class."""
+def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int = 8, max_bins: int = 32,
+                      seed: int = 42, weight_col: str | None = "weight",
+                      max_memory_mb: int = 1024) -> RandomForestClassificationModel:
+    """Bootstrapped Gini trees on sqrt-sized feature subsets, rows weighted by class.
+
+    Depth 8 with 32 quantile bins held out better (balanced accuracy) than
+    deeper trees on the card data and trains about three times faster.
+    ``max_memory_mb`` bounds the split statistics gathered per pass; a larger
+    bound means fewer passes over the data. Node ids are cached (and
+    checkpointed to the session's checkpoint folder) so deep levels do not
+    re-walk every tree for every row.
+    """
     rf = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label_d", numTrees=trees, maxDepth=max_depth,
         maxBins=max_bins, featureSubsetStrategy="sqrt", bootstrap=True, impurity="gini",
-        seed=seed, subsamplingRate=1.0)
+        seed=seed, subsamplingRate=1.0, maxMemoryInMB=max_memory_mb, cacheNodeIds=True,
+        checkpointInterval=10)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf.fit(train)

@@ -9,6 +9,8 @@ scan. Train and test rows are split by transaction time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +107,9 @@ MODEL_NAMES = ("logistic", "logistic_balanced", "random_forest")
 def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features, three fitted models, scored test rows and a side-by-side comparison.
 
+    The three models are fitted as concurrent Spark jobs over the same
+    persisted training rows.
+
     The scored test rows (one prediction column per model) are written below
     the shared output folder; the comparison is computed from that table.
     """
@@ -113,11 +118,14 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         weight, total = models.weight_expression(train)
         weighted = train.withColumn("weight", weight)
-        fitted = {
-            "logistic": models.fit_logistic(train),
-            "logistic_balanced": models.fit_logistic(weighted, weight_col="weight", total_weight=total),
-            "random_forest": models.fit_random_forest(weighted),
+        fits = {
+            "logistic": lambda: models.fit_logistic(train),
+            "logistic_balanced": lambda: models.fit_logistic(weighted, weight_col="weight", total_weight=total),
+            "random_forest": lambda: models.fit_random_forest(weighted),
         }
+        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+            futures = {name: pool.submit(fit) for name, fit in fits.items()}
+            fitted = {name: futures[name].result() for name in MODEL_NAMES}
     finally:
         train.unpersist()
     for name, model in fitted.items():

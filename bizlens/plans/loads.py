@@ -19,8 +19,10 @@ one key is hot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +40,15 @@ def _record(df: DataFrame):
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
-def split_key_conflicts(deduped: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
-    """(rows with a unique non-NULL key, rows whose key is NULL or repeated)."""
+def flag_key_conflicts(deduped: DataFrame, keys) -> DataFrame:
+    """Adds ``_bad``: true where the key is NULL or occurs in more than one row."""
     keys = list(keys)
     repeated = (deduped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*keys, F.lit(True).alias("_repeated")))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    flagged = (deduped.join(repeated, keys, "left")
-               .withColumn("_bad", null_key | F.coalesce(F.col("_repeated"), F.lit(False))))
-    cols = deduped.columns
-    return (flagged.where(~F.col("_bad")).select(*cols),
-            flagged.where(F.col("_bad")).select(*cols))
+    return (deduped.join(repeated, keys, "left")
+            .withColumn("_bad", null_key | F.coalesce(F.col("_repeated"), F.lit(False)))
+            .select(*deduped.columns, "_bad"))
 
 
 def flag_orphans(child: DataFrame, refs, parents: dict[str, DataFrame]) -> DataFrame:
@@ -67,34 +67,56 @@ def flag_orphans(child: DataFrame, refs, parents: dict[str, DataFrame]) -> DataF
     return out.withColumn("_missing", F.when(missing != "", missing)).select(*child.columns, "_missing")
 
 
+def _in_parallel(fn, items):
+    """Run ``fn`` on every item as concurrent Spark jobs; re-raise the first failure."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(items)))) as pool:
+        for future in [pool.submit(fn, item) for item in items]:
+            future.result()
+
+
+def load_table(df: DataFrame, name: str, root: str) -> None:
+    """Write the typed, de-duplicated rows with a unique key, and quarantine the rest."""
+    keys = PRIMARY_KEYS[name]
+    deduped = typed(df, SCHEMAS[name]).distinct()
+    flagged = flag_key_conflicts(deduped, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = flagged.where(~F.col("_bad")).select(*deduped.columns)
+        conflicts = flagged.where(F.col("_bad")).select(*deduped.columns)
+        loaded.write.mode("overwrite").parquet(f"{root}/{name}")
+        (conflicts.select(F.to_json(F.struct(*[F.col(k) for k in keys])).alias("key_value"),
+                          _record(conflicts).alias("record"))
+         .write.mode("overwrite").parquet(f"{root}/_quarantine/table_name={name}"))
+    finally:
+        flagged.unpersist()
+
+
+def write_orphans(spark: SparkSession, name: str, refs, loaded: dict[str, DataFrame], root: str) -> None:
+    """Write the loaded rows of ``name`` that miss a parent, with the references they miss."""
+    if refs:
+        flagged = flag_orphans(loaded[name], refs, loaded)
+        orphans = flagged.where(F.col("_missing").isNotNull()).select(
+            F.col("_missing").alias("missing_references"), _record(loaded[name]).alias("record"))
+    else:
+        orphans = spark.createDataFrame([], "missing_references string, record string")
+    orphans.write.mode("overwrite").parquet(f"{root}/_orphans/table_name={name}")
+
+
 def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root: str) -> DataFrame:
     """Load every table below ``root`` and return one summary row per table.
 
     ``references`` lists (child, column, parent, parent column, none values).
     Written: ``root/<table>`` (typed tables), ``root/_quarantine/table_name=<table>``
     and ``root/_orphans/table_name=<table>`` (row as JSON with its key or the
-    references it misses).
+    references it misses). Tables are independent until the reference check,
+    so each phase runs the tables as concurrent Spark jobs.
     """
-    for name, df in raw.items():
-        keys = PRIMARY_KEYS[name]
-        loaded, conflicts = split_key_conflicts(typed(df, SCHEMAS[name]).distinct(), keys)
-        loaded.write.mode("overwrite").parquet(f"{root}/{name}")
-        (conflicts.select(F.to_json(F.struct(*[F.col(k) for k in keys])).alias("key_value"),
-                          _record(conflicts).alias("record"))
-         .write.mode("overwrite").parquet(f"{root}/_quarantine/table_name={name}"))
+    _in_parallel(lambda name: load_table(raw[name], name, root), raw)
     loaded = {name: spark.read.parquet(f"{root}/{name}") for name in raw}
     by_child: dict[str, list] = {}
     for child, ccol, parent, pcol, none_values in references:
         by_child.setdefault(child, []).append((ccol, parent, pcol, tuple(none_values)))
-    for name in raw:
-        refs = by_child.get(name, [])
-        if refs:
-            flagged = flag_orphans(loaded[name], refs, loaded)
-            orphans = flagged.where(F.col("_missing").isNotNull()).select(
-                F.col("_missing").alias("missing_references"), _record(loaded[name]).alias("record"))
-        else:
-            orphans = spark.createDataFrame([], "missing_references string, record string")
-        orphans.write.mode("overwrite").parquet(f"{root}/_orphans/table_name={name}")
+    _in_parallel(lambda name: write_orphans(spark, name, by_child.get(name, []), loaded, root), raw)
     return load_summary(spark, raw, root)
 
 
