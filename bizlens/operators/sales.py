@@ -29,8 +29,9 @@ def rows():
 def line_amount(discount_mode: str = "amount"):
     """Amount of one order line from exact two-decimal price and discount.
 
-    By default the discount is subtracted as an amount, as the original report
-    does; ``discount_mode='rate'`` applies it as a rate instead.
+    By default the discount is subtracted as an amount, which is how the shop's
+    revenue reports have always been stated; ``discount_mode='rate'`` applies it
+    as a rate instead.
     """
     price = money("unit_price")
     discount = money("discount")
