@@ -200,3 +200,24 @@ def fraud_rate_by_segment(df: DataFrame, dims=("category", "gender", "age_group"
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.count_if(F.col("is_fraud") == 1).alias("frauds"))
             .withColumn("fraud_pct", F.lit(100.0) * F.col("frauds") / F.col("transactions")))
+
+
+def fraud_rate_by_hour(df: DataFrame, time_col: str = "trans_date_trans_time",
+                       label: str = "is_fraud") -> DataFrame:
+    """Transactions, frauds and fraud percentage for each hour of the day, 0 to 23.
+
+    Rows are aggregated per hour (at most 24 groups, combined inside each task
+    before the shuffle) and then placed on the full 24-hour grid, so quiet
+    hours show zero transactions and a NULL percentage.
+    """
+    per_hour = (df.where(F.col(time_col).isNotNull())
+                .groupBy(F.hour(time_col).alias("hour"))
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     F.count_if(F.col(label) == 1).alias("frauds")))
+    grid = df.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    return (grid.join(per_hour, "hour", "left")
+            .select("hour",
+                    F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+                    F.coalesce("frauds", F.lit(0)).cast("long").alias("frauds"),
+                    (F.lit(100.0) * F.col("frauds") / F.col("transactions")).alias("fraud_pct"))
+            .orderBy("hour"))

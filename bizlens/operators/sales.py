@@ -184,3 +184,44 @@ def country_report(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late_orders"),
         _mean_delay(_shipped_days()).alias("average_shipping_delay"),
     )
+
+
+def monthly_revenue(orders: DataFrame, lines: DataFrame, discount_mode: str = "amount") -> DataFrame:
+    """Orders, order lines and exact revenue per calendar month of the order date.
+
+    Lines are summed per order first, so a hot product collapses inside each
+    task, and the join with orders that carries the month is one-to-one. Orders
+    without lines count with no revenue; lines naming no order on file are left
+    out. A NULL order date forms its own month, placed last.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        rows().alias("lines"), F.sum(line_amount(discount_mode)).alias("amount"))
+    dated = orders.select("order_id", F.trunc("order_date", "month").alias("month"))
+    return (dated.join(per_order, "order_id", "left")
+            .groupBy("month")
+            .agg(rows().alias("orders"),
+                 F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("order_lines"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+            .orderBy(F.asc_nulls_last("month")))
+
+
+def category_revenue(lines: DataFrame, products: DataFrame, categories: DataFrame,
+                     discount_mode: str = "amount") -> DataFrame:
+    """Order lines, units and exact revenue per product category name.
+
+    Lines are summed per product before the product lookup, so the hot product
+    is one row by the time it is joined. Lines whose product is not on file,
+    has no category or names a category not on file are reported together
+    under a NULL category name rather than dropped.
+    """
+    per_product = lines.groupBy("product_id").agg(
+        rows().alias("lines"), F.sum("quantity").alias("units"),
+        F.sum(line_amount(discount_mode)).alias("amount"))
+    named = (per_product
+             .join(products.select("product_id", "category_id"), "product_id", "left")
+             .join(categories.select("category_id", "category_name"), "category_id", "left"))
+    return (named.groupBy("category_name")
+            .agg(F.sum("lines").cast("long").alias("order_lines"),
+                 F.sum("units").cast("long").alias("units"),
+                 F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+            .orderBy(F.asc_nulls_last("category_name")))

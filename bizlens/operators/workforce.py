@@ -122,3 +122,21 @@ def total_compensation(staff: DataFrame) -> DataFrame:
         commission.alias("commission"),
         (F.col("salary") + commission).cast("decimal(12,4)").alias("total_salary"),
     )
+
+
+def salary_outside_band(staff: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Staff paid below their job's minimum or above its maximum.
+
+    A NULL salary or a NULL bound cannot be tested and is not reported on that
+    side; staff whose job is not on file are left out. The jobs table is a
+    small dimension, so the join leaves staff where it is.
+    """
+    bands = jobs.select("job_id", "min_salary", "max_salary")
+    side = (F.when(F.col("salary") < F.col("min_salary"), F.lit("below"))
+            .when(F.col("salary") > F.col("max_salary"), F.lit("above")))
+    return (staff.where(F.col("salary").isNotNull())
+            .select("employee_id", "first_name", "last_name", "job_id", "salary")
+            .join(bands, "job_id")
+            .select("employee_id", "first_name", "last_name", "job_id", "salary",
+                    "min_salary", "max_salary", side.alias("side"))
+            .where(F.col("side").isNotNull()))

@@ -287,3 +287,21 @@ ind AS (
 SELECT t.row_id, t.split, t.label, list_prepend(t.amt, ind.bits) AS features
 FROM t JOIN ind ON ind.rid = t.rid
 """
+
+
+def fraud_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud percentage per hour of the day, all 24 hours shown."""
+    return profiling.fraud_rate_by_hour(_cards(spark, base_dir))
+
+
+RATE_BY_HOUR_SQL = """
+WITH per_hour AS (
+  SELECT CAST(hour(trans_date_trans_time) AS INTEGER) AS hour, count(*) AS n,
+         count(*) FILTER (WHERE is_fraud = 1) AS f
+  FROM card_txns WHERE trans_date_trans_time IS NOT NULL GROUP BY 1)
+SELECT g.hour, coalesce(p.n, 0) AS transactions, coalesce(p.f, 0) AS frauds,
+       CASE WHEN p.n > 0 THEN 100.0::DOUBLE * p.f / p.n END AS fraud_pct
+FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) g
+LEFT JOIN per_hour p ON p.hour = g.hour
+ORDER BY 1
+"""

@@ -228,3 +228,45 @@ SELECT ship_country, total_orders, first_order_date, freight_charges, late_order
          AS average_shipping_delay
 FROM g
 """
+
+
+def sales_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, order lines and exact revenue per calendar month, for trend reporting."""
+    return sales.monthly_revenue(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"))
+
+
+_LINE_AMOUNT_SQL = ("CAST(CAST(unit_price AS DOUBLE) AS DECIMAL(12,2)) * quantity"
+                    " - CAST(CAST(discount AS DOUBLE) AS DECIMAL(12,2))")
+
+MONTHLY_REVENUE_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, count(*) AS lines, sum({_LINE_AMOUNT_SQL}) AS amount
+  FROM order_lines GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       count(*) AS orders,
+       CAST(coalesce(sum(p.lines), 0) AS BIGINT) AS order_lines,
+       coalesce(sum(p.amount), 0) AS revenue
+FROM shop_orders o LEFT JOIN per_order p ON p.order_id = o.order_id
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+
+def sales_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines, units and exact revenue per category name; unknown categories apart."""
+    return sales.category_revenue(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"),
+                                  _t(spark, base_dir, "categories"))
+
+
+CATEGORY_REVENUE_SQL = f"""
+WITH per_product AS (
+  SELECT product_id, count(*) AS lines, sum(quantity) AS units, sum({_LINE_AMOUNT_SQL}) AS amount
+  FROM order_lines GROUP BY product_id)
+SELECT c.category_name,
+       CAST(sum(pp.lines) AS BIGINT) AS order_lines,
+       CAST(sum(pp.units) AS BIGINT) AS units,
+       sum(pp.amount) AS revenue
+FROM per_product pp
+LEFT JOIN products p ON p.product_id = pp.product_id
+LEFT JOIN categories c ON c.category_id = p.category_id
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

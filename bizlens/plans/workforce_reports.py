@@ -143,3 +143,16 @@ SELECT first_name, last_name, salary,
        CAST(salary + commission_pct * salary AS DECIMAL(12,4)) AS total_salary
 FROM staff
 """
+
+
+def hr_salary_outside_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff whose salary lies below or above their job's declared pay band."""
+    return workforce.salary_outside_band(_t(spark, base_dir, "staff"), _t(spark, base_dir, "jobs"))
+
+
+SALARY_OUTSIDE_BAND_SQL = """
+SELECT s.employee_id, s.first_name, s.last_name, s.job_id, s.salary, j.min_salary, j.max_salary,
+       CASE WHEN s.salary < j.min_salary THEN 'below' ELSE 'above' END AS side
+FROM staff s JOIN jobs j ON j.job_id = s.job_id
+WHERE s.salary < j.min_salary OR s.salary > j.max_salary
+"""
