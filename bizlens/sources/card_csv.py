@@ -43,6 +43,19 @@ def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TX
     return df.select(*[f.name for f in schema.fields])
 
 
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             null_value: str = "", sampling_ratio: float = 1.0) -> DataFrame:
+    """Read CSV files with a header, with a declared schema or, without one, inferred types.
+
+    Inference reads the data once more before the real scan (``sampling_ratio``
+    limits that pass); a declared schema avoids it and is what the jobs use.
+    """
+    reader = spark.read.options(header="true", nullValue=null_value, mode="FAILFAST")
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
+
+
 def ingest_card_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Read the CSV files and write them as the typed Parquet table ``target``."""
     read_card_csv(spark, path).write.mode("overwrite").parquet(target)
