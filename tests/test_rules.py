@@ -293,3 +293,63 @@ def test_results_do_not_depend_on_partition_count(spark):
         results.append(sorted(sales.order_totals(lines.repartition(parts)).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_monthly_revenue_counts_orders_without_lines_and_skips_unknown_orders(spark):
+    orders = spark.createDataFrame([
+        (1, "C", D(2024, 1, 5), None, None, 1.0, "X"),
+        (2, "C", D(2024, 1, 31), None, None, 1.0, "X"),
+        (3, "C", D(2024, 2, 1), None, None, 1.0, "X"),
+        (4, "C", None, None, None, 1.0, "X"),
+    ], ORDER)
+    lines = spark.createDataFrame([
+        (1, 10, 10.0, 2, 0.5), (1, 11, 1.25, 4, 0.0), (3, 10, 10.0, 1, 0.0),
+        (4, 10, 3.0, 1, 0.0), (99, 10, 1000.0, 1, 0.0),
+    ], LINE)
+    got = [tuple(r) for r in sales.monthly_revenue(orders, lines).collect()]
+    assert got == [(D(2024, 1, 1), 2, 2, Decimal("24.50")),
+                   (D(2024, 2, 1), 1, 1, Decimal("10.00")),
+                   (None, 1, 1, Decimal("3.00"))]
+
+
+def test_category_revenue_reports_unknown_categories_together(spark):
+    lines = spark.createDataFrame([
+        (1, 1, 2.0, 3, 0.0), (2, 1, 2.0, 1, 0.0), (1, 2, 5.0, 1, 0.0),
+        (1, 3, 1.0, 1, 0.0), (1, 4, 1.0, 1, 0.0), (1, 99, 1.0, 1, 0.0),
+    ], LINE)
+    products = spark.createDataFrame(
+        [(1, 1), (2, 2), (3, None), (4, 77)], "product_id long, category_id long")
+    categories = spark.createDataFrame(
+        [(1, "Tea"), (2, "Tea"), (3, "Empty")], "category_id long, category_name string")
+    got = {r.category_name: (r.order_lines, r.units, r.revenue)
+           for r in sales.category_revenue(lines, products, categories).collect()}
+    assert got == {"Tea": (3, 5, Decimal("13.00")), None: (3, 3, Decimal("3.00"))}
+
+
+def test_salary_outside_band_sides_and_untestable_rows(spark):
+    staff = _staff(spark, [
+        (1, "a", "x", None, None, "LOW", Decimal("99"), None, 1),
+        (2, "b", "y", None, None, "LOW", Decimal("100"), None, 1),
+        (3, "c", "z", None, None, "LOW", Decimal("200.01"), None, 1),
+        (4, "d", "w", None, None, "LOW", None, None, 1),
+        (5, "e", "v", None, None, "NOMIN", Decimal("1"), None, 1),
+        (6, "f", "u", None, None, "NOMAX", Decimal("999999.99"), None, 1),
+        (7, "g", "t", None, None, "XX_TEMP", Decimal("1"), None, 1),
+    ])
+    jobs = spark.createDataFrame(
+        [("LOW", "Low", Decimal("100"), Decimal("200")), ("NOMIN", "No min", None, Decimal("50")),
+         ("NOMAX", "No max", Decimal("10"), None)],
+        "job_id string, job_title string, min_salary decimal(6,0), max_salary decimal(6,0)")
+    got = {r.employee_id: r.side for r in workforce.salary_outside_band(staff, jobs).collect()}
+    assert got == {1: "below", 3: "above"}
+
+
+def test_fraud_rate_by_hour_shows_every_hour(spark):
+    rows = [(dt.datetime(2025, 3, 1, 2, 59), 1), (dt.datetime(2025, 3, 2, 2, 0), 0),
+            (dt.datetime(2025, 3, 2, 2, 0), 0), (dt.datetime(2025, 3, 2, 23, 30), 1), (None, 1)]
+    df = spark.createDataFrame(rows, "trans_date_trans_time timestamp_ntz, is_fraud int")
+    got = [tuple(r) for r in profiling.fraud_rate_by_hour(df).collect()]
+    assert len(got) == 24 and [r[0] for r in got] == list(range(24))
+    assert got[2] == (2, 3, 1, pytest.approx(100 / 3))
+    assert got[23] == (23, 1, 1, 100.0)
+    assert got[0] == (0, 0, 0, None)
