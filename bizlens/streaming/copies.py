@@ -1,0 +1,43 @@
+"""Collapsing copies of a key inside each Arrow batch, before a keyed shuffle.
+
+Streaming deduplication has no map-side combine: every copy of a key travels
+to the one task that owns the key's state. If a single row is redelivered a
+huge number of times, that task alone handles all the copies. Keeping only
+the first row per key inside each Arrow batch of each input partition (a
+stateless, narrow step) leaves at most one copy per batch, so however hot a
+key is, the shuffle and the state task see a small number of copies. The
+exact deduplication across batches and partitions stays with the stateful
+operator that follows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def _first_row_per_key(key: str):
+    def collapse(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            n = batch.num_rows
+            if n < 2:
+                yield batch
+                continue
+            keyed = pa.table({"k": batch.column(key), "i": pa.array(np.arange(n))})
+            firsts = keyed.group_by("k", use_threads=False).aggregate([("i", "min")])
+            if firsts.num_rows == n:
+                yield batch
+                continue
+            yield batch.take(pa.array(np.sort(firsts.column("i_min").to_numpy())))
+    return collapse
+
+
+def collapse_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with repeated ``key`` values inside each Arrow batch reduced to their first row.
+
+    Rows with equal keys in different batches or partitions are all kept; the
+    result still needs an exact deduplication. NULL keys count as one key.
+    """
+    return df.mapInArrow(_first_row_per_key(key), df.schema)
