@@ -17,18 +17,28 @@ OUTPUT_CONF = "bizlens.output.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "bizlens",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and UTC time."""
+    """Create (or reuse) a session with adaptive execution and UTC time.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster's own
+    settings unless given. On a large cluster the shuffle partition count
+    should be generous (a few times the total cores, or more for very large
+    shuffles): adaptive execution merges small partitions after each shuffle
+    and splits skewed ones, but it never adds partitions.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
