@@ -221,3 +221,21 @@ def fraud_rate_by_hour(df: DataFrame, time_col: str = "trans_date_trans_time",
                     F.coalesce("frauds", F.lit(0)).cast("long").alias("frauds"),
                     (F.lit(100.0) * F.col("frauds") / F.col("transactions")).alias("fraud_pct"))
             .orderBy("hour"))
+
+
+def amount_by_label(df: DataFrame, amount: str = "amt", label: str = "is_fraud") -> DataFrame:
+    """Transactions, total, mean, smallest, largest and standard deviation of the amount per class.
+
+    All statistics are algebraic, so they are combined inside each task before
+    the shuffle; NaN amounts count as missing.
+    """
+    amt = F.when(~F.isnan(F.col(amount)), F.col(amount))
+    return (df.where(F.col(label).isNotNull())
+            .groupBy(label)
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.sum(amt).alias("total_amount"),
+                 F.avg(amt).alias("mean_amount"),
+                 F.min(amt).alias("min_amount"),
+                 F.max(amt).alias("max_amount"),
+                 F.stddev_samp(amt).alias("stddev_amount"))
+            .orderBy(label))

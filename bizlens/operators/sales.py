@@ -225,3 +225,41 @@ def category_revenue(lines: DataFrame, products: DataFrame, categories: DataFram
                  F.sum("units").cast("long").alias("units"),
                  F.sum("amount").cast("decimal(38,2)").alias("revenue"))
             .orderBy(F.asc_nulls_last("category_name")))
+
+
+def employee_sales(orders: DataFrame, lines: DataFrame, employees: DataFrame,
+                   discount_mode: str = "amount") -> DataFrame:
+    """Orders, order lines and exact revenue per shop employee who took the orders.
+
+    Lines are summed per order, orders per employee id (a few dozen groups,
+    combined inside each task), and only then are names looked up. Orders
+    without an employee, or with one not on file, form rows with NULL names
+    instead of vanishing; orders without lines count with no revenue.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        rows().alias("lines"), F.sum(line_amount(discount_mode)).alias("amount"))
+    per_employee = (orders.select("order_id", "employee_id")
+                    .join(per_order, "order_id", "left")
+                    .groupBy("employee_id")
+                    .agg(rows().alias("orders"),
+                         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("order_lines"),
+                         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+    names = employees.select("employee_id", "first_name", "last_name")
+    return (per_employee.join(names, "employee_id", "left")
+            .select("employee_id", "first_name", "last_name", "orders", "order_lines", "revenue"))
+
+
+def shipper_summary(orders: DataFrame) -> DataFrame:
+    """Per shipper: orders, shipped and late orders, mean freight and mean delay.
+
+    Means have two decimals, halves away from zero, computed from exact sums
+    (freight taken to the cent) and counts. Unshipped orders are neither late
+    nor part of the delay.
+    """
+    return orders.groupBy("ship_via").agg(
+        rows().alias("total_orders"),
+        F.count("shipped_date").alias("shipped_orders"),
+        F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late_orders"),
+        mean_half_up(F.sum(money("freight")), F.count("freight"), 2).cast("double").alias("average_freight"),
+        _mean_delay(_shipped_days()).alias("average_shipping_delay"),
+    )

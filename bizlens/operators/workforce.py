@@ -140,3 +140,25 @@ def salary_outside_band(staff: DataFrame, jobs: DataFrame) -> DataFrame:
             .select("employee_id", "first_name", "last_name", "job_id", "salary",
                     "min_salary", "max_salary", side.alias("side"))
             .where(F.col("side").isNotNull()))
+
+
+def manager_reports(staff: DataFrame, none_values=(0,)) -> DataFrame:
+    """Direct reports per manager id, with their mean salary and the manager's name.
+
+    Staff are counted per manager id first, so one manager with a great many
+    reports is reduced inside each task; the name lookup is then one row per
+    manager. A manager id not on file keeps its row with NULL names; 0 (none)
+    and NULL are not managers.
+    """
+    per_manager = (staff.where(F.col("manager_id").isNotNull()
+                               & ~F.col("manager_id").isin(list(none_values)))
+                   .groupBy("manager_id").agg(
+                       rows().alias("direct_reports"),
+                       F.count("salary").alias("paid_rows"),
+                       F.sum("salary").alias("salary_sum")))
+    names = staff.select(F.col("employee_id").alias("manager_id"), "first_name", "last_name")
+    return (per_manager.join(names, "manager_id", "left")
+            .select("manager_id", "first_name", "last_name",
+                    F.col("direct_reports").cast("long").alias("direct_reports"),
+                    mean_half_up(F.col("salary_sum"), F.col("paid_rows"), 2)
+                    .cast("decimal(12,2)").alias("average_report_salary")))

@@ -305,3 +305,16 @@ FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) g
 LEFT JOIN per_hour p ON p.hour = g.hour
 ORDER BY 1
 """
+
+
+def fraud_amount_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, total, mean, range and spread of the transaction amount per fraud class."""
+    return profiling.amount_by_label(_cards(spark, base_dir))
+
+
+AMOUNT_BY_LABEL_SQL = """
+SELECT is_fraud, count(*) AS transactions, sum(a) AS total_amount, avg(a) AS mean_amount,
+       min(a) AS min_amount, max(a) AS max_amount, stddev_samp(a) AS stddev_amount
+FROM (SELECT is_fraud, CASE WHEN isnan(amt) THEN NULL ELSE amt END AS a FROM card_txns)
+WHERE is_fraud IS NOT NULL GROUP BY is_fraud ORDER BY is_fraud
+"""

@@ -270,3 +270,46 @@ LEFT JOIN products p ON p.product_id = pp.product_id
 LEFT JOIN categories c ON c.category_id = p.category_id
 GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def sales_employee_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, order lines and exact revenue per shop employee who took them."""
+    return sales.employee_sales(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
+                                _t(spark, base_dir, "shop_employees"))
+
+
+EMPLOYEE_SALES_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, count(*) AS lines, sum({_LINE_AMOUNT_SQL}) AS amount
+  FROM order_lines GROUP BY order_id),
+per_employee AS (
+  SELECT o.employee_id, count(*) AS orders, CAST(coalesce(sum(p.lines), 0) AS BIGINT) AS order_lines,
+         coalesce(sum(p.amount), 0) AS revenue
+  FROM shop_orders o LEFT JOIN per_order p ON p.order_id = o.order_id
+  GROUP BY o.employee_id)
+SELECT pe.employee_id, e.first_name, e.last_name, pe.orders, pe.order_lines, pe.revenue
+FROM per_employee pe LEFT JOIN shop_employees e ON e.employee_id = pe.employee_id
+"""
+
+
+def sales_shipper_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, shipped and late orders, mean freight and mean delay per shipper."""
+    return sales.shipper_summary(_t(spark, base_dir, "shop_orders"))
+
+
+SHIPPER_SUMMARY_SQL = """
+WITH g AS (
+  SELECT ship_via, count(*) AS total_orders, count(shipped_date) AS shipped_orders,
+         count(*) FILTER (WHERE shipped_date > required_date) AS late_orders,
+         sum(CAST(CAST(CAST(freight AS DOUBLE) AS DECIMAL(12,2)) * 100 AS HUGEINT)) AS fs,
+         count(freight) AS fc,
+         sum(shipped_date - order_date) AS s,
+         count(*) FILTER (WHERE shipped_date IS NOT NULL AND order_date IS NOT NULL) AS c
+  FROM shop_orders GROUP BY ship_via)
+SELECT ship_via, total_orders, shipped_orders, late_orders,
+       CASE WHEN fc > 0 THEN CAST(sign(fs) * ((2 * abs(fs) + fc) // (2 * fc)) AS DOUBLE) / 100 END
+         AS average_freight,
+       CASE WHEN c > 0 THEN CAST(sign(s) * ((200 * abs(s) + c) // (2 * c)) AS DOUBLE) / 100 END
+         AS average_shipping_delay
+FROM g
+"""

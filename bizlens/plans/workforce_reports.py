@@ -156,3 +156,17 @@ SELECT s.employee_id, s.first_name, s.last_name, s.job_id, s.salary, j.min_salar
 FROM staff s JOIN jobs j ON j.job_id = s.job_id
 WHERE s.salary < j.min_salary OR s.salary > j.max_salary
 """
+
+
+def hr_manager_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct reports per manager, their mean salary and the manager's name."""
+    return workforce.manager_reports(_t(spark, base_dir, "staff"))
+
+
+MANAGER_REPORTS_SQL = f"""
+SELECT s.manager_id, m.first_name, m.last_name, count(*) AS direct_reports,
+       {_MEAN_CENTS} AS average_report_salary
+FROM staff s LEFT JOIN staff m ON m.employee_id = s.manager_id
+WHERE s.manager_id IS NOT NULL AND s.manager_id <> 0
+GROUP BY s.manager_id, m.first_name, m.last_name
+"""

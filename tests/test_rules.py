@@ -353,3 +353,46 @@ def test_fraud_rate_by_hour_shows_every_hour(spark):
     assert got[2] == (2, 3, 1, pytest.approx(100 / 3))
     assert got[23] == (23, 1, 1, 100.0)
     assert got[0] == (0, 0, 0, None)
+
+
+def test_employee_sales_keeps_unknown_and_missing_employees(spark):
+    orders = spark.createDataFrame(
+        [(1, 1), (2, 1), (3, None), (4, 77)], "order_id long, employee_id long")
+    lines = spark.createDataFrame([(1, 1, 2.0, 1, 0.0), (3, 1, 5.0, 2, 0.5), (9, 1, 100.0, 1, 0.0)], LINE)
+    employees = spark.createDataFrame(
+        [(1, "F", "L"), (2, "G", "M")], "employee_id long, first_name string, last_name string")
+    got = {r.employee_id: tuple(r)[1:] for r in sales.employee_sales(orders, lines, employees).collect()}
+    assert got == {1: ("F", "L", 2, 1, Decimal("2.00")),
+                   None: (None, None, 1, 1, Decimal("9.50")),
+                   77: (None, None, 1, 0, Decimal("0.00"))}
+
+
+def test_shipper_summary_means_from_cents(spark):
+    rows = [(1, "C", D(2024, 1, 1), D(2024, 1, 5), D(2024, 1, 3), 1.25, "X"),
+            (2, "C", D(2024, 1, 1), D(2024, 1, 5), D(2024, 1, 9), 2.0, "X"),
+            (3, "C", D(2024, 1, 1), D(2024, 1, 5), None, None, "X")]
+    orders = spark.createDataFrame(rows, ORDER).withColumn("ship_via", F.lit(1).cast("long"))
+    (r,) = sales.shipper_summary(orders).collect()
+    # freight (1.25 + 2.00) / 2 = 1.625 -> 1.63 (half away from zero); delay (2 + 8) / 2 = 5.0
+    assert tuple(r) == (1, 3, 2, 1, 1.63, 5.0)
+
+
+def test_manager_reports_skip_none_and_keep_unknown_managers(spark):
+    staff = _staff(spark, [
+        (1, "Boss", "One", None, None, "J", Decimal("300"), None, 1),
+        (2, "a", "x", None, None, "J", Decimal("100"), None, 1),
+        (3, "b", "y", None, None, "J", Decimal("100.01"), None, 1),
+        (4, "c", "z", None, None, "J", None, None, 1),
+        (5, "d", "w", None, None, "J", Decimal("50"), None, 1),
+    ]).withColumn("manager_id", F.when(F.col("employee_id").isin(2, 3, 4), 1)
+                  .when(F.col("employee_id") == 5, 99).otherwise(0).cast("long"))
+    got = {r.manager_id: tuple(r)[1:] for r in workforce.manager_reports(staff).collect()}
+    assert got == {1: ("Boss", "One", 3, Decimal("100.01")), 99: (None, None, 1, Decimal("50.00"))}
+
+
+def test_amount_by_label_ignores_nan_and_null_labels(spark):
+    df = spark.createDataFrame([(1.0, 0), (3.0, 0), (float("nan"), 0), (10.0, 1), (5.0, None)],
+                               "amt double, is_fraud int")
+    got = [tuple(r) for r in profiling.amount_by_label(df).collect()]
+    assert got[0][:6] == (0, 3, 4.0, 2.0, 1.0, 3.0) and got[0][6] == pytest.approx(2 ** 0.5)
+    assert got[1] == (1, 1, 10.0, 10.0, 10.0, 10.0, None)

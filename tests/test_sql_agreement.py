@@ -27,6 +27,8 @@ CASES = [
     (S.sales_country_report, S.COUNTRY_REPORT_SQL),
     (S.sales_monthly_revenue, S.MONTHLY_REVENUE_SQL),
     (S.sales_category_revenue, S.CATEGORY_REVENUE_SQL),
+    (S.sales_employee_sales, S.EMPLOYEE_SALES_SQL),
+    (S.sales_shipper_summary, S.SHIPPER_SUMMARY_SQL),
     (W.hr_department_salary_stats, W.DEPARTMENT_SALARY_STATS_SQL),
     (W.hr_job_salary_gap, W.JOB_SALARY_GAP_SQL),
     (W.hr_large_departments, W.LARGE_DEPARTMENTS_SQL),
@@ -38,6 +40,7 @@ CASES = [
     (W.hr_headcount_by_country, W.HEADCOUNT_BY_COUNTRY_SQL),
     (W.hr_total_compensation, W.TOTAL_COMPENSATION_SQL),
     (W.hr_salary_outside_band, W.SALARY_OUTSIDE_BAND_SQL),
+    (W.hr_manager_reports, W.MANAGER_REPORTS_SQL),
     (SN.hr_rewrite_phone_numbers, SN.REWRITE_PHONE_NUMBERS_SQL),
     (T.check_not_null, T.NOT_NULL_SQL),
     (T.check_value_domain, T.VALUE_DOMAIN_SQL),
@@ -58,6 +61,7 @@ CASES = [
     (C.fraud_counts_by_region, C.COUNTS_BY_REGION_SQL),
     (C.fraud_rate_by_segment, C.RATE_BY_SEGMENT_SQL),
     (C.fraud_rate_by_hour, C.RATE_BY_HOUR_SQL),
+    (C.fraud_amount_by_label, C.AMOUNT_BY_LABEL_SQL),
     (C.feature_drop_columns, C.DROP_COLUMNS_SQL),
     (C.feature_age, C.AGE_FEATURE_SQL),
     (C.feature_age_group, C.AGE_GROUP_FEATURE_SQL),
