@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import ensure_checkpoint_dir
+
 
 def running_totals(df: DataFrame, order, value_cols, partitions: int | None = None) -> DataFrame:
     """Adds ``cum_<c>``: the sum of ``c`` over all rows up to this one in ``order``.
@@ -21,6 +23,7 @@ def running_totals(df: DataFrame, order, value_cols, partitions: int | None = No
     make "up to this one" ambiguous.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order)
                .withColumn("_part", F.spark_partition_id())

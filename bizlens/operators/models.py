@@ -22,6 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import ensure_checkpoint_dir
+
 # A label column with more distinct values than this is not a class label.
 MAX_CLASSES = 100
 
@@ -91,6 +93,7 @@ def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int = 8, ma
     checkpointed to the session's checkpoint folder) so deep levels do not
     re-walk every tree for every row.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     rf = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label_d", numTrees=trees, maxDepth=max_depth,
         maxBins=max_bins, featureSubsetStrategy="sqrt", bootstrap=True, impurity="gini",

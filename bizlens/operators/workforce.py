@@ -79,7 +79,7 @@ def job_average_salary(jobs: DataFrame, staff: DataFrame, exclude: str = "IT_PRO
 
 
 def top_earners(staff: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
-    """Highest salaries first; NULL salaries rank first, as PostgreSQL sorts descending."""
+    """Highest salaries first; a NULL salary ranks first, as NULL sorts above every value."""
     joined = staff.select("employee_id", "first_name", "last_name", "job_id", "salary").join(
         jobs.select("job_id", "job_title"), "job_id")
     ranked = top_k(joined, [F.desc_nulls_first("salary"), F.asc("employee_id")], k)
