@@ -10,6 +10,7 @@ The package is split by role:
 * ``plans``     -- runnable jobs that read tables from a folder, run operators
   and write results; each takes ``(spark, base_dir)``.
 * ``streaming`` -- Structured Streaming jobs over arriving card transactions.
+* ``cli``       -- command-line runner for the plan jobs (``python -m bizlens``).
 """
 
 __version__ = "0.1.0"

@@ -90,9 +90,13 @@ def test_snapshot_leaves_source_and_moves_table(spark):
     src = spark.createDataFrame([(1, "555.123")], "employee_id long, phone_number string")
     path = publish_snapshot(spark, src.withColumn("phone_number", F.lit("x")), "snap_test", ("snaps", "t"))
     assert spark.table("snap_test").first().phone_number == "x"
+    before = spark.table("snap_test")
     path2 = publish_snapshot(spark, src, "snap_test", ("snaps", "t"))
     assert path2 != path and spark.table("snap_test").first().phone_number == "555.123"
     assert spark.read.parquet(path).first().phone_number == "x"
+    assert before.first().phone_number == "x"
+    path3 = publish_snapshot(spark, src.withColumn("extra", F.lit(1)), "snap_test", ("snaps", "t"))
+    assert path3 not in (path, path2) and spark.table("snap_test").columns == ["employee_id", "phone_number", "extra"]
 
 
 def _plan(df):
