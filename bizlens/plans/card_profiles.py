@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.ages import AGE_EDGES, AGE_LABELS
 from bizlens.functions.regions import STATE_REGIONS
 from bizlens.operators import features, profiling
-from bizlens.session import output_path
+from bizlens.session import new_run_path
 from bizlens.sources.schemas import CARD_TXNS
 from bizlens.sources.tables import CARD_TABLE, read_table
 
@@ -128,9 +128,9 @@ SUMMARY_SQL = "\nUNION ALL\n".join(
 
 
 def fraud_split_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fraud rows; the non-fraud rows are written as a second table."""
+    """Fraud rows; the non-fraud rows are written as a second table in a new folder."""
     frauds, others = profiling.split_by_label(_cards(spark, base_dir))
-    others.write.mode("overwrite").parquet(output_path(spark, "fraud_split", "non_fraud"))
+    others.write.mode("errorifexists").parquet(new_run_path(spark, "fraud_split", "non_fraud"))
     return frauds
 
 

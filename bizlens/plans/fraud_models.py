@@ -1,8 +1,9 @@
 """Fraud model jobs: class weights, logistic models, forest, scoring and the
 end-to-end detection job.
 
-The feature table is written once per job below the shared output folder and
-read back, which cuts the lineage before the many passes of model training and
+Each run writes into a new folder below the shared output folder (features,
+saved models, scored rows); nothing is overwritten. The feature table is
+written once per job and read back, which cuts the lineage before the many passes of model training and
 lets a lost executor recompute from the written table instead of the raw
 scan. Train and test rows are split by transaction time.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import evaluation, features, models
-from bizlens.session import output_path
+from bizlens.session import new_run_path
 from bizlens.sources.tables import CARD_TABLE, read_table
 
 
@@ -24,12 +25,12 @@ def build_feature_table(spark: SparkSession, base_dir: str, path: str):
     """Fit levels on train rows, write the matrix of all rows to ``path``; return (levels, table)."""
     cards = read_table(spark, base_dir, CARD_TABLE)
     levels = features.fit_levels(features.train_rows(cards))
-    features.matrix(cards, levels).write.mode("overwrite").parquet(path)
+    features.matrix(cards, levels).write.mode("errorifexists").parquet(path)
     return levels, models.as_training_input(spark.read.parquet(path))
 
 
-def _prepared(spark, base_dir, job):
-    levels, table = build_feature_table(spark, base_dir, output_path(spark, job, "features"))
+def _prepared(spark, base_dir, run_root):
+    levels, table = build_feature_table(spark, base_dir, f"{run_root}/features")
     train = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test")
     return levels, train, test
@@ -64,19 +65,19 @@ def _fit_logistic(spark, train, balanced: bool):
 
 def model_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic fraud model without intercept."""
-    levels, train, _ = _prepared(spark, base_dir, "model_logistic")
+    levels, train, _ = _prepared(spark, base_dir, new_run_path(spark, "model_logistic"))
     return models.coefficients(_fit_logistic(spark, train, False), levels.names(), spark)
 
 
 def model_logistic_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the class-balanced logistic fraud model."""
-    levels, train, _ = _prepared(spark, base_dir, "model_logistic_balanced")
+    levels, train, _ = _prepared(spark, base_dir, new_run_path(spark, "model_logistic_balanced"))
     return models.coefficients(_fit_logistic(spark, train, True), levels.names(), spark)
 
 
 def model_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear score and 0/1 prediction of the balanced logistic model for every test row."""
-    _, train, test = _prepared(spark, base_dir, "model_predict")
+    _, train, test = _prepared(spark, base_dir, new_run_path(spark, "model_predict"))
     model = _fit_logistic(spark, train, True)
     scored = models.predict(model, test, score="score")
     return scored.select("row_id", F.col("label").alias("is_fraud"), "score",
@@ -94,9 +95,10 @@ def _fit_forest(train, **kwargs):
 
 def model_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-balanced random forest; the fitted model is saved for later scoring."""
-    _, train, test = _prepared(spark, base_dir, "model_random_forest")
+    run_root = new_run_path(spark, "model_random_forest")
+    _, train, test = _prepared(spark, base_dir, run_root)
     forest = _fit_forest(train)
-    forest.write().overwrite().save(output_path(spark, "model_random_forest", "model"))
+    forest.write().save(f"{run_root}/model")
     scored = models.predict(forest, test)
     return scored.select("row_id", F.col("label").alias("is_fraud"), "prediction")
 
@@ -113,7 +115,8 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     The scored test rows (one prediction column per model) are written below
     the shared output folder; the comparison is computed from that table.
     """
-    _, train, test = _prepared(spark, base_dir, "fraud_detection_job")
+    run_root = new_run_path(spark, "fraud_detection_job")
+    _, train, test = _prepared(spark, base_dir, run_root)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weight, total = models.weight_expression(train)
@@ -129,12 +132,12 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     for name, model in fitted.items():
-        model.write().overwrite().save(output_path(spark, "fraud_detection_job", "models", name))
+        model.write().save(f"{run_root}/models/{name}")
     scored = test.select("row_id", "label", "features_vec")
     for name, model in fitted.items():
         scored = models.predict(model, scored, prediction=f"prediction_{name}")
-    path = output_path(spark, "fraud_detection_job", "scored")
-    scored.drop("features_vec").write.mode("overwrite").parquet(path)
+    path = f"{run_root}/scored"
+    scored.drop("features_vec").write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     return evaluation.compare_models(
         {name: written.select("label", F.col(f"prediction_{name}").alias("prediction"))

@@ -7,9 +7,15 @@ For every table the load job
 2. drops rows equal in every column to another row (``distinct``; partial
    aggregation collapses a large group of copies inside each task),
 3. sends every row whose key is NULL or still repeated to quarantine,
-4. writes the remaining rows as the typed table, replacing an earlier load,
+4. writes the remaining rows as the typed table,
 5. once all tables are written, flags loaded rows whose references match no
-   loaded parent (orphans stay loaded and are listed in a report).
+   loaded parent (orphans stay loaded and are listed in a report),
+6. publishes the loaded tables under their names in the catalog.
+
+Every run writes below a new folder and nothing is overwritten. The names
+move to the new tables only after every table, quarantine and orphan report
+has been written, so a load that fails half-way leaves the previous load in
+place, and repeating a load replaces it by name.
 
 Key conflicts are found by counting rows per key and joining the (usually
 few) repeated keys back; reference checks join against distinct parent keys.
@@ -26,7 +32,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.session import output_path
+from bizlens.session import new_run_path
+from bizlens.sources.catalog import point_table
 from bizlens.sources.schemas import PRIMARY_KEYS, SCHEMAS, SHOP_REFERENCES, WORKFORCE_REFERENCES
 from bizlens.sources.tables import SHOP_TABLES, WORKFORCE_TABLES, read_table
 
@@ -83,10 +90,10 @@ def load_table(df: DataFrame, name: str, root: str) -> None:
     try:
         loaded = flagged.where(~F.col("_bad")).select(*deduped.columns)
         conflicts = flagged.where(F.col("_bad")).select(*deduped.columns)
-        loaded.write.mode("overwrite").parquet(f"{root}/{name}")
+        loaded.write.mode("errorifexists").parquet(f"{root}/{name}")
         (conflicts.select(F.to_json(F.struct(*[F.col(k) for k in keys])).alias("key_value"),
                           _record(conflicts).alias("record"))
-         .write.mode("overwrite").parquet(f"{root}/_quarantine/table_name={name}"))
+         .write.mode("errorifexists").parquet(f"{root}/_quarantine/table_name={name}"))
     finally:
         flagged.unpersist()
 
@@ -99,16 +106,18 @@ def write_orphans(spark: SparkSession, name: str, refs, loaded: dict[str, DataFr
             F.col("_missing").alias("missing_references"), _record(loaded[name]).alias("record"))
     else:
         orphans = spark.createDataFrame([], "missing_references string, record string")
-    orphans.write.mode("overwrite").parquet(f"{root}/_orphans/table_name={name}")
+    orphans.write.mode("errorifexists").parquet(f"{root}/_orphans/table_name={name}")
 
 
-def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root: str) -> DataFrame:
+def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root: str,
+                publish: bool = False) -> DataFrame:
     """Load every table below ``root`` and return one summary row per table.
 
     ``references`` lists (child, column, parent, parent column, none values).
     Written: ``root/<table>`` (typed tables), ``root/_quarantine/table_name=<table>``
     and ``root/_orphans/table_name=<table>`` (row as JSON with its key or the
-    references it misses). Tables are independent until the reference check,
+    references it misses); ``root`` must not hold an earlier load. With
+    ``publish`` the catalog names then point at the loaded tables. Tables are independent until the reference check,
     so each phase runs the tables as concurrent Spark jobs.
     """
     _in_parallel(lambda name: load_table(raw[name], name, root), raw)
@@ -117,6 +126,9 @@ def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root
     for child, ccol, parent, pcol, none_values in references:
         by_child.setdefault(child, []).append((ccol, parent, pcol, tuple(none_values)))
     _in_parallel(lambda name: write_orphans(spark, name, by_child.get(name, []), loaded, root), raw)
+    if publish:
+        for name in raw:
+            point_table(spark, name, f"{root}/{name}")
     return load_summary(spark, raw, root)
 
 
@@ -144,13 +156,13 @@ SHOP_LOAD_REFERENCES = tuple((c, cc, p, pc, ()) for c, cc, p, pc in SHOP_REFEREN
 def shop_load_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the six shop tables; summary of rows read, loaded, dropped, quarantined and orphaned."""
     raw = {t: read_table(spark, base_dir, t) for t in SHOP_TABLES}
-    return load_tables(spark, raw, SHOP_LOAD_REFERENCES, output_path(spark, "shop"))
+    return load_tables(spark, raw, SHOP_LOAD_REFERENCES, new_run_path(spark, "shop"), publish=True)
 
 
 def workforce_load_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the five workforce tables; same summary as the shop load."""
     raw = {t: read_table(spark, base_dir, t) for t in WORKFORCE_TABLES}
-    return load_tables(spark, raw, WORKFORCE_REFERENCES, output_path(spark, "workforce"))
+    return load_tables(spark, raw, WORKFORCE_REFERENCES, new_run_path(spark, "workforce"), publish=True)
 
 
 def _load_sql(tables, references) -> str:

@@ -3,10 +3,9 @@
 Parquet files are never changed in place. An update writes the changed table
 to a fresh folder, leaving the source untouched, and then points the catalog
 table at the new folder, so readers of the table name see the new snapshot.
-An existing table is moved with ``ALTER TABLE ... SET LOCATION``, so the name
-never goes missing in between; DataFrames resolved earlier keep reading the
-snapshot they started with. A snapshot with other columns replaces the
-table's definition instead.
+An existing table is moved with ``ALTER TABLE ... SET LOCATION``
+(``point_table``), so the name never goes missing in between; DataFrames
+resolved earlier keep reading the snapshot they started with.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.operators import workforce
 from bizlens.session import new_run_path
+from bizlens.sources.catalog import point_table
 from bizlens.sources.tables import read_table
 
 STAFF_TABLE = "staff"
@@ -24,16 +24,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table: str, root_parts)
     """Write ``df`` to a new folder and make it the current version of ``table``."""
     path = new_run_path(spark, *root_parts)
     df.write.mode("errorifexists").parquet(path)
-    same_columns = (spark.catalog.tableExists(table)
-                    and [(f.name, f.dataType) for f in spark.table(table).schema.fields]
-                    == [(f.name, f.dataType) for f in df.schema.fields])
-    if same_columns:
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-        spark.catalog.createTable(table, path=path, source="parquet")
+    point_table(spark, table, path)
     return path
 
 

@@ -57,6 +57,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def ingest_card_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Read the CSV files and write them as the typed Parquet table ``target``."""
-    read_card_csv(spark, path).write.mode("overwrite").parquet(target)
+    """Read the CSV files and write them as the typed Parquet table ``target`` (a new folder)."""
+    read_card_csv(spark, path).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

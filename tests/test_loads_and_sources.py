@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bizlens.operators import checks, sales
@@ -41,10 +42,18 @@ def test_load_drops_repeats_quarantines_conflicts_and_counts_orphans(spark):
     assert got["products"] == (2, 2, 0, 0, 1)
     assert got["shop_orders"] == (3, 2, 0, 1, 2)
     assert got["order_lines"] == (6, 3, 1, 2, 2)
-    again = {r.table_name: tuple(r)[1:] for r in loads.load_tables(spark, raw, loads.SHOP_LOAD_REFERENCES, root).collect()}
-    assert again == got
     quarantine = spark.read.parquet(os.path.join(root, "_quarantine"))
     assert quarantine.where(F.col("table_name") == "order_lines").count() == 2
+    # A repeated load goes to a new folder; the earlier load is refused as a target and kept.
+    with pytest.raises(Exception):
+        loads.load_tables(spark, raw, loads.SHOP_LOAD_REFERENCES, root)
+    root2 = tempfile.mkdtemp(prefix="load-")
+    again = {r.table_name: tuple(r)[1:] for r in
+             loads.load_tables(spark, raw, loads.SHOP_LOAD_REFERENCES, root2, publish=True).collect()}
+    assert again == got
+    assert spark.read.parquet(os.path.join(root, "categories")).count() == 2
+    assert spark.table("order_lines").count() == 3
+    assert root2 in spark.table("order_lines").inputFiles()[0]
 
 
 def test_key_and_reference_checks(spark):
