@@ -3,7 +3,7 @@
 For every table the load job
 
 1. casts the raw columns to the declared schema (values are not trimmed or
-   re-cased),
+   re-cased); a declared column the raw table lacks takes its declared default,
 2. drops rows equal in every column to another row (``distinct``; partial
    aggregation collapses a large group of copies inside each task),
 3. sends every row whose key is NULL or still repeated to quarantine,
@@ -33,14 +33,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.session import new_run_path
-from bizlens.sources.catalog import point_table
-from bizlens.sources.schemas import PRIMARY_KEYS, SCHEMAS, SHOP_REFERENCES, WORKFORCE_REFERENCES
+from bizlens.sources.catalog import point_table, with_defaults
+from bizlens.sources.schemas import (
+    PRIMARY_KEYS,
+    SCHEMAS,
+    SHOP_REFERENCES,
+    WORKFORCE_REFERENCES,
+    defaults_of,
+)
 from bizlens.sources.tables import SHOP_TABLES, WORKFORCE_TABLES, read_table
 
 
-def typed(df: DataFrame, schema) -> DataFrame:
-    """The declared columns, in declared order, cast to their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def typed(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """The declared columns, in declared order, cast to their declared types.
+
+    A declared column the raw table lacks takes its declared default (NULL
+    unless one is declared); extra raw columns are dropped.
+    """
+    return with_defaults(df, schema, defaults)
 
 
 def _record(df: DataFrame):
@@ -85,7 +95,7 @@ def _in_parallel(fn, items):
 def load_table(df: DataFrame, name: str, root: str) -> None:
     """Write the typed, de-duplicated rows with a unique key, and quarantine the rest."""
     keys = PRIMARY_KEYS[name]
-    deduped = typed(df, SCHEMAS[name]).distinct()
+    deduped = typed(df, SCHEMAS[name], defaults_of(name)).distinct()
     flagged = flag_key_conflicts(deduped, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = flagged.where(~F.col("_bad")).select(*deduped.columns)

@@ -124,3 +124,26 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
     plan = _plan(sales_reports.sales_discontinued(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(discontinued), EqualTo(discontinued,1)]" in plan
     assert "ReadSchema: struct<product_id:bigint,product_name:string,discontinued:int>" in plan
+
+
+def test_load_fills_missing_columns_with_declared_defaults(spark):
+    countries = _raw(spark, "countries", [("US", "United States", 2)])
+    # Two raw batches that lack a declared column each.
+    locations = spark.createDataFrame([("1 Main St", "10001", "New York", "NY", "US"),
+                                       ("2 High St", None, "Boston", None, "US")],
+                                      "street_address string, postal_code string, city string, "
+                                      "state_province string, country_id string")
+    departments = _raw(spark, "departments", [])
+    jobs = spark.createDataFrame([("AD_VP", "Vice President", "9000")],
+                                 "job_id string, job_title string, min_salary string")
+    staff = _raw(spark, "staff", [])
+    raw = {"countries": countries, "locations": locations, "departments": departments,
+           "jobs": jobs, "staff": staff}
+    root = tempfile.mkdtemp(prefix="load-")
+    got = {r.table_name: tuple(r)[1:] for r in
+           loads.load_tables(spark, raw, loads.WORKFORCE_REFERENCES, root).collect()}
+    # Both locations take the declared default key 0, so they conflict and are quarantined.
+    assert got["locations"] == (2, 0, 0, 2, 0)
+    (job,) = spark.read.parquet(os.path.join(root, "jobs")).collect()
+    assert job.min_salary == 9000 and job.max_salary is None
+    assert spark.read.parquet(os.path.join(root, "jobs")).columns == SCHEMAS["jobs"].fieldNames()
