@@ -45,6 +45,24 @@ def test_mean_half_up_two_decimals(spark):
     assert got == [Decimal("0.03"), Decimal("1.24"), None]
 
 
+def test_rounding_helpers_match_decimal_arithmetic_on_random_values(spark):
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP
+    rng = random.Random(11)
+    cases = []
+    for _ in range(3000):
+        total = Decimal(rng.randint(-10**9, 10**9)) / 100
+        count = rng.choice([1, 2, 3, 4, 7, 8, 40, rng.randint(1, 10**6)])
+        cases.append((total, count))
+    cases += [(Decimal("0.05"), 2), (Decimal("-0.05"), 2), (Decimal("0.00"), 5), (Decimal("2.50"), 1)]
+    df = spark.createDataFrame(cases, "s decimal(12,2), c long")
+    got = df.select("s", "c", mean_half_up(F.col("s"), F.col("c"), 2).alias("mean"),
+                    half_even_long(F.col("s")).alias("even")).collect()
+    for r in got:
+        exact = r.s / Decimal(r.c)
+        assert r.mean == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), (r.s, r.c)
+        assert r.even == int(r.s.quantize(Decimal("1"), rounding=ROUND_HALF_EVEN)), r.s
+
+
 def test_shipping_delay_skips_unshipped_and_late_needs_a_date(spark):
     orders = spark.createDataFrame([
         (1, "A", D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 2), 1.0, "X"),
