@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.cumulative import running_totals
 from bizlens.functions.reshape import rows_from_structs
+from bizlens.session import ensure_checkpoint_dir
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -44,18 +45,27 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
         for k, (a, p) in enumerate(cells)])
 
 
-def _class_totals(scored: DataFrame, label: str, score: str) -> tuple[int, int]:
-    row = (scored.where(F.col(score).isNotNull())
-           .agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"))
-           .first())
+def _per_score(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """Rows of each class per distinct score, checkpointed: the one pass over the scored rows.
+
+    Everything after this reads the per-score table, which has one row per
+    distinct score, however many rows were scored.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    return (scored.where(F.col(score).isNotNull())
+            .groupBy(F.col(score).cast("double").alias("threshold"))
+            .agg(F.count_if(F.col(label) == 1).alias("pos"),
+                 F.count_if(F.col(label) == 0).alias("neg"))
+            .checkpoint())
+
+
+def _class_totals(per_score: DataFrame) -> tuple[int, int]:
+    row = per_score.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("p"),
+                        F.coalesce(F.sum("neg"), F.lit(0)).alias("n")).first()
     return int(row["p"]), int(row["n"])
 
 
-def _points(scored: DataFrame, label: str, score: str) -> DataFrame:
-    per_score = (scored.where(F.col(score).isNotNull())
-                 .groupBy(F.col(score).cast("double").alias("threshold"))
-                 .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                      F.count_if(F.col(label) == 0).alias("neg")))
+def _points(per_score: DataFrame) -> DataFrame:
     return running_totals(per_score, [F.desc("threshold")], ["pos", "neg"])
 
 
@@ -65,8 +75,9 @@ def _rate(count, total: int):
 
 def roc_curve(scored: DataFrame, score: str = "prediction", label: str = "label") -> DataFrame:
     """False- and true-positive rate at each distinct score t (rows scoring >= t), plus the origin."""
-    p, n = _class_totals(scored, label, score)
-    pts = _points(scored, label, score).select(
+    per_score = _per_score(scored, label, score)
+    p, n = _class_totals(per_score)
+    pts = _points(per_score).select(
         "threshold", _rate(F.col("cum_neg"), n).alias("fpr"), _rate(F.col("cum_pos"), p).alias("tpr"))
     origin = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return origin.unionByName(pts)
@@ -78,12 +89,12 @@ def auc(scored: DataFrame, score: str = "prediction", label: str = "label") -> D
     Each curve point adds the trapezoid back to the previous point, whose
     cumulative counts are the current ones minus this score's own counts.
     """
-    p, n = _class_totals(scored, label, score)
+    per_score = _per_score(scored, label, score)
+    p, n = _class_totals(per_score)
     if p == 0 or n == 0:
         return scored.sparkSession.createDataFrame([(None,)], "auc double")
-    pts = _points(scored, label, score)
     area = (F.col("neg") / F.lit(float(n))) * (F.col("cum_pos") * 2 - F.col("pos")) / F.lit(2.0 * p)
-    return pts.agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("auc"))
+    return _points(per_score).agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("auc"))
 
 
 def model_summary(scored: DataFrame, model: str, label: str = "label", prediction: str = "prediction",
