@@ -11,14 +11,14 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Region name -> state codes, as used by the fraud analysis.
+# Region name -> state codes of the fraud analysis, in the order it lists them.
 STATE_REGIONS = {
-    "Far West": ["AK", "CA", "HI", "OR", "WA"],
-    "Midwest": ["IA", "IL", "IN", "KS", "MI", "MN", "MO", "ND", "NE", "OH", "SD", "WI"],
-    "Northeast": ["CT", "MA", "ME", "NH", "NJ", "NY", "PA", "RI", "VT"],
-    "Rocky Mountains": ["CO", "ID", "MT", "NM", "UT", "WY"],
-    "South": ["AL", "AR", "DC", "DE", "FL", "GA", "KY", "LA", "MD", "MS", "NC", "OK",
-              "SC", "TN", "TX", "VA", "WV"],
+    "Northeast": ["ME", "NH", "VT", "MA", "RI", "CT", "NY", "NJ", "PA"],
+    "Midwest": ["OH", "IN", "IL", "MI", "WI", "MN", "IA", "MO", "ND", "SD", "NE", "KS"],
+    "South": ["DE", "MD", "DC", "VA", "WV", "NC", "SC", "GA", "FL", "AL", "MS", "TN", "KY",
+              "AR", "LA", "OK", "TX"],
+    "Rocky Mountains": ["MT", "WY", "CO", "NM", "ID", "UT"],
+    "Far West": ["WA", "OR", "CA", "HI", "AK"],
 }
 
 
