@@ -132,18 +132,41 @@ def cardinality_estimate(df: DataFrame, cols=("job", "merchant", "cc_num"),
         for i, c in enumerate(cols)])
 
 
+def _distinct_key(df: DataFrame, name: str) -> Column:
+    """The value as text that is equal exactly when the values are equal.
+
+    NaN counts as missing (NULL) and -0.0 as 0.0, as in Spark's own grouping.
+    """
+    v = _present(df, name)
+    if isinstance(df.schema[name].dataType, FLOATING):
+        v = F.when(v == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(v)
+    return v.cast("string")
+
+
 def summary(df: DataFrame) -> DataFrame:
-    """Position, numeric flag, missing count and exact distinct count of every column."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        v = _present(df, c)
-        aggs += [F.count_if(v.isNull()).alias(f"n{i}"), F.count_distinct(v).alias(f"d{i}")]
-    stats = df.agg(*aggs)
-    return rows_from_structs(stats, [
-        F.struct(F.lit(pos).cast("int").alias("position"), F.lit(name).alias("column_name"),
-                 F.lit(numeric).alias("is_numeric"), F.col(f"n{pos - 1}").alias("null_count"),
-                 F.col(f"d{pos - 1}").alias("distinct_count"))
-        for pos, name, numeric in columns(df)])
+    """Position, numeric flag, missing count and exact distinct count of every column.
+
+    Every row is stacked into narrow (position, value) pairs, counted per
+    distinct pair (combined inside each task before the shuffle), then per
+    position. That is one pass over the table and, for the exact distinct
+    counts, one shuffle of the distinct values, without widening every row
+    once per column as several distinct aggregates in one ``agg`` would.
+    """
+    cols = columns(df)
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(pos).alias("position"), _distinct_key(df, name).alias("v"))
+        for pos, name, _ in cols])))
+    per_value = pairs.groupBy("position", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("position").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("v").alias("distinct_count"))
+    names = F.array(*[F.lit(name) for _, name, _ in cols])
+    numeric = F.array(*[F.lit(flag) for _, _, flag in cols])
+    return per_column.select(
+        F.col("position").cast("int").alias("position"),
+        F.element_at(names, F.col("position")).alias("column_name"),
+        F.element_at(numeric, F.col("position")).alias("is_numeric"),
+        "null_count", "distinct_count")
 
 
 def split_by_label(df: DataFrame, label: str = "is_fraud") -> tuple[DataFrame, DataFrame]:

@@ -414,3 +414,13 @@ def test_amount_by_label_ignores_nan_and_null_labels(spark):
     got = [tuple(r) for r in profiling.amount_by_label(df).collect()]
     assert got[0][:6] == (0, 3, 4.0, 2.0, 1.0, 3.0) and got[0][6] == pytest.approx(2 ** 0.5)
     assert got[1] == (1, 1, 10.0, 10.0, 10.0, 10.0, None)
+
+
+def test_summary_counts_distinct_values_exactly(spark):
+    df = spark.createDataFrame(
+        [(1, 0.0, "a", None), (2, -0.0, "a", None), (3, float("nan"), None, None), (3, None, "b", None),
+         (4, 1.5, "", None)],
+        "k long, x double, s string, e int")
+    got = {r.column_name: (r.position, r.is_numeric, r.null_count, r.distinct_count)
+           for r in profiling.summary(df).collect()}
+    assert got == {"k": (1, True, 0, 4), "x": (2, True, 2, 2), "s": (3, False, 1, 3), "e": (4, True, 5, 0)}
