@@ -17,14 +17,17 @@ AGE_LABELS = ("14-18", "18-35", "35-60", "60+")
 
 
 def transaction_year(ts: Column) -> Column:
+    """Calendar year of the transaction time."""
     return F.year(ts)
 
 
 def age_in_years(ts: Column, dob: Column) -> Column:
+    """Transaction year minus birth year; NULL when either is NULL."""
     return (F.year(ts) - F.year(dob)).cast("int")
 
 
 def age_group(age: Column, edges=AGE_EDGES, labels=AGE_LABELS) -> Column:
+    """The band label for ages in (lo, hi] of consecutive edges; NULL outside all bands."""
     expr = None
     for lo, hi, label in zip(edges[:-1], edges[1:], labels):
         cond = (age > lo) & (age <= hi)

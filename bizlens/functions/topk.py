@@ -12,4 +12,5 @@ from pyspark.sql import DataFrame
 
 
 def top_k(df: DataFrame, order, k: int) -> DataFrame:
+    """The first k rows of ``df`` in ``order`` (which must be a total order)."""
     return df.orderBy(*order).limit(k)

@@ -28,6 +28,7 @@ def preview(df: DataFrame, order_by: str = "row_id", k: int = 10) -> DataFrame:
 
 
 def columns(df: DataFrame) -> list[tuple[int, str, bool]]:
+    """(1-based position, name, is numeric) of every column."""
     return [(i + 1, f.name, isinstance(f.dataType, NUMERIC)) for i, f in enumerate(df.schema.fields)]
 
 
@@ -38,6 +39,7 @@ def column_table(df: DataFrame) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns, in column order."""
     return [name for _, name, numeric in columns(df) if numeric]
 
 
@@ -189,14 +191,17 @@ def counts_by(df: DataFrame, column: str, label: str = "is_fraud") -> DataFrame:
 
 
 def counts_by_category(df: DataFrame) -> DataFrame:
+    """Rows per (fraud class, category), largest first within a class."""
     return counts_by(df, "category").orderBy("is_fraud", F.desc("counts"), "category")
 
 
 def counts_by_gender(df: DataFrame) -> DataFrame:
+    """Rows per (fraud class, gender as stored)."""
     return counts_by(df, "gender")
 
 
 def counts_by_region(df: DataFrame) -> DataFrame:
+    """Rows per (fraud class, region); unmapped states are left out."""
     return counts_by(with_segments(df), "region")
 
 

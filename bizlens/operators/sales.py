@@ -42,11 +42,13 @@ def line_amount(discount_mode: str = "amount"):
 
 
 def orders_by_country(orders: DataFrame) -> DataFrame:
+    """Orders per shipping country as stored (case and blanks matter, NULL is a group), largest first."""
     return (orders.groupBy("ship_country").agg(rows().alias("total_orders"))
             .orderBy(F.desc("total_orders"), F.asc_nulls_last("ship_country")))
 
 
 def orders_by_year(orders: DataFrame) -> DataFrame:
+    """Orders per calendar year of the order date, oldest first, the NULL year last."""
     return (orders.groupBy(F.year("order_date").alias("year")).agg(rows().alias("total_orders"))
             .orderBy(F.asc_nulls_last("year")))
 
@@ -68,15 +70,18 @@ def _mean_delay(days):
 
 
 def shipping_delay(orders: DataFrame) -> DataFrame:
+    """Mean days from order to shipment over shipped orders, two decimals, halves away from zero."""
     return orders.agg(_mean_delay(_shipped_days()).alias("average_shipping_delay"))
 
 
 def late_orders(orders: DataFrame) -> DataFrame:
+    """Orders shipped strictly after their required date; an unshipped order is not late."""
     return orders.agg(
         F.count_if(F.col("shipped_date") > F.col("required_date")).alias("total_late_orders"))
 
 
 def products_per_category(categories: DataFrame, products: DataFrame) -> DataFrame:
+    """Products per category name (ids sharing a name merge), name order; empty categories and unknown ids drop out."""
     per_id = (products.where(F.col("category_id").isNotNull())
               .groupBy("category_id").agg(rows().alias("n")))
     return (per_id.join(categories.select("category_id", "category_name"), "category_id")
@@ -85,11 +90,13 @@ def products_per_category(categories: DataFrame, products: DataFrame) -> DataFra
 
 
 def low_stock(products: DataFrame) -> DataFrame:
+    """Products whose stock is at or below the reorder level, discontinued ones included."""
     return (products.where(F.col("units_in_stock") <= F.col("reorder_level"))
             .select("product_id", "product_name", "units_in_stock", "reorder_level"))
 
 
 def discontinued(products: DataFrame) -> DataFrame:
+    """Products whose discontinued flag is 1."""
     return products.where(F.col("discontinued") == 1).select("product_id", "product_name")
 
 
@@ -101,6 +108,7 @@ def top_freight(orders: DataFrame, k: int = 5) -> DataFrame:
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers whose id appears on no order; NULL customer ids on orders match nobody."""
     ordering = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (customers.join(ordering, "customer_id", "left_anti")
             .select("customer_id", "company_name", "country"))
@@ -155,10 +163,12 @@ def repeat_orders(orders: DataFrame, days: int = 4, chunk: int = 10_000) -> Data
 
 
 def first_order_by_country(orders: DataFrame) -> DataFrame:
+    """Earliest order date per shipping country as stored."""
     return orders.groupBy("ship_country").agg(F.min("order_date").alias("first_order_date"))
 
 
 def top_products(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The k products (by id and name) with the most units sold; ties go to the lower id."""
     per_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     sold = (per_product.join(products.select("product_id", "product_name"), "product_id")
             .groupBy("product_id", "product_name")

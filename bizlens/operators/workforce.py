@@ -45,6 +45,7 @@ def _mean_salary():
 
 
 def department_salary_stats(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Highest, lowest, total and mean salary per department name; staff of unknown departments drop out."""
     per_dept = _pay_by(staff, "department_id").join(
         departments.select("department_id", "department_name"), "department_id")
     return _merge_pay(per_dept, "department_name").select(
@@ -57,12 +58,14 @@ def department_salary_stats(staff: DataFrame, departments: DataFrame) -> DataFra
 
 
 def job_salary_gap(jobs: DataFrame) -> DataFrame:
+    """Width of each job's declared pay band (max minus min); NULL when a bound is NULL."""
     return jobs.select(
         "job_title",
         (F.col("max_salary") - F.col("min_salary")).cast("decimal(7,0)").alias("gap_in_salaries"))
 
 
 def large_departments(staff: DataFrame, departments: DataFrame, more_than: int = 10) -> DataFrame:
+    """Mean salary and headcount of department names with strictly more than ``more_than`` staff."""
     per_dept = _pay_by(staff, "department_id").join(
         departments.select("department_id", "department_name"), "department_id")
     return (_merge_pay(per_dept, "department_name")
@@ -72,6 +75,7 @@ def large_departments(staff: DataFrame, departments: DataFrame, more_than: int =
 
 
 def job_average_salary(jobs: DataFrame, staff: DataFrame, exclude: str = "IT_PROG") -> DataFrame:
+    """Mean salary per job title, leaving out the job id ``exclude``."""
     kept = staff.where(F.col("job_id") != exclude)
     per_job = _pay_by(kept, "job_id").join(
         jobs.where(F.col("job_id") != exclude).select("job_id", "job_title"), "job_id")
@@ -87,10 +91,12 @@ def top_earners(staff: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def names_by_initial(staff: DataFrame, initials=("A", "C", "M")) -> DataFrame:
+    """First names starting with one of ``initials``; case-sensitive, repeats kept."""
     return staff.where(F.substring("first_name", 1, 1).isin(list(initials))).select("first_name")
 
 
 def names_by_letter_position(staff: DataFrame, letter: str = "c", min_pos: int = 3) -> DataFrame:
+    """Last names whose first ``letter`` (case-sensitive) is at 1-based position ``min_pos`` or later."""
     return staff.where(F.instr("last_name", letter) >= min_pos).select("last_name")
 
 
@@ -100,6 +106,7 @@ def rewrite_phone_numbers(staff: DataFrame, old: str = "123", new: str = "888")
 
 
 def longest_serving(staff: DataFrame, k: int = 10) -> DataFrame:
+    """The k earliest hires; a NULL hire date ranks last, ties go to the lower employee id."""
     ranked = top_k(staff.select("employee_id", "first_name", "last_name", "hire_date"),
                    [F.asc_nulls_last("hire_date"), F.asc("employee_id")], k)
     return ranked.select("first_name", "last_name", "hire_date")
@@ -107,6 +114,7 @@ def longest_serving(staff: DataFrame, k: int = 10) -> DataFrame:
 
 def headcount_by_country(countries: DataFrame, locations: DataFrame, departments: DataFrame,
                          staff: DataFrame) -> DataFrame:
+    """Staff per country name through department, location and country; broken links drop out."""
     per_dept = staff.groupBy("department_id").agg(rows().alias("n"))
     place = (departments.select("department_id", "location_id")
              .join(locations.select("location_id", "country_id"), "location_id")
@@ -116,6 +124,7 @@ def headcount_by_country(countries: DataFrame, locations: DataFrame, departments
 
 
 def total_compensation(staff: DataFrame) -> DataFrame:
+    """Commission (rate x salary) and salary plus commission, exact; a NULL rate gives NULL for both."""
     commission = (F.col("commission_pct") * F.col("salary")).cast("decimal(11,4)")
     return staff.select(
         "first_name", "last_name", "salary",

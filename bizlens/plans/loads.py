@@ -143,6 +143,7 @@ def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root
 
 
 def load_summary(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Rows read, loaded, dropped as repeats, quarantined and orphaned, per table."""
     def tagged(df, name, tag):
         return df.select(F.lit(name).alias("table_name"), F.lit(tag).alias("tag"))
 

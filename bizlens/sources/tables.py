@@ -22,6 +22,7 @@ CARD_TABLE = "card_txns"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -31,4 +32,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
+    """Read several raw tables, by name."""
     return {name: read_table(spark, base_dir, name) for name in names}
