@@ -31,21 +31,25 @@ MAX_LEVELS = 10_000
 
 
 def drop_columns(df: DataFrame, cols=DROPPED_COLUMNS) -> DataFrame:
+    """The table without identifiers, weak numeric columns and wide text columns."""
     return df.drop(*cols)
 
 
 def with_age(df: DataFrame) -> DataFrame:
+    """Adds the transaction year and the age in whole years (birthdays ignored)."""
     return (df.withColumn("trans_year", transaction_year(F.col(TIME_COL)))
             .withColumn("age", age_in_years(F.col(TIME_COL), F.col("dob"))))
 
 
 def with_age_group(df: DataFrame) -> DataFrame:
+    """Adds the right-closed age band (and the age if missing)."""
     if "age" not in df.columns:
         df = df.withColumn("age", age_in_years(F.col(TIME_COL), F.col("dob")))
     return df.withColumn("age_group", age_group(F.col("age")))
 
 
 def with_region(df: DataFrame, mapping=None) -> DataFrame:
+    """Adds the US region of the state code; NULL when unmapped."""
     return df.withColumn("region", region_of(F.col("state"), mapping))
 
 
@@ -59,18 +63,22 @@ def _cutoff(df: DataFrame) -> Column:
 
 
 def is_train(df: DataFrame) -> Column:
+    """True for rows before the train/test cut-off."""
     return F.col(TIME_COL) < _cutoff(df)
 
 
 def is_test(df: DataFrame) -> Column:
+    """True for rows at or after the train/test cut-off."""
     return F.col(TIME_COL) >= _cutoff(df)
 
 
 def train_rows(df: DataFrame) -> DataFrame:
+    """Rows before the cut-off, repeats kept."""
     return df.where(is_train(df))
 
 
 def test_rows(df: DataFrame) -> DataFrame:
+    """Rows at or after the cut-off, repeats kept."""
     return df.where(is_test(df))
 
 
@@ -122,11 +130,13 @@ def fit_levels(train: DataFrame, cols=ENCODED_COLUMNS) -> Levels:
 
 
 def level_table(spark, levels: Levels) -> DataFrame:
+    """One row per kept level: column, level, feature name and feature position."""
     schema = "column_name string, level string, feature_name string, position int"
     return spark.createDataFrame(levels.features(), schema)
 
 
 def indicator_columns(levels: Levels) -> list[Column]:
+    """One 0/1 column per kept level; NULL, unseen and dropped levels give 0."""
     return [F.when(F.col(col) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
             for col, level, name, _ in levels.features()]
 
@@ -136,12 +146,24 @@ def feature_array(levels: Levels) -> Column:
     return F.array(F.col("amt").cast("double"), *indicator_columns(levels))
 
 
+def _split(d: DataFrame) -> Column:
+    return F.when(is_train(d), F.lit("train")).when(is_test(d), F.lit("test")).alias("split")
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """row_id, split, label, amt and the four encoded text columns of every row.
+
+    This is what the model jobs write: a handful of narrow columns per row
+    instead of the dense indicator array, which is rebuilt as a (mostly sparse)
+    vector when the models read the table.
+    """
+    d = derive(df)
+    return d.select("row_id", _split(d), F.col("is_fraud").alias("label"),
+                    F.col("amt").cast("double").alias("amt"), *ENCODED_COLUMNS)
+
+
 def matrix(df: DataFrame, levels: Levels) -> DataFrame:
     """row_id, split, label and features for every row."""
     d = derive(df)
-    return d.select(
-        "row_id",
-        F.when(is_train(d), F.lit("train")).when(is_test(d), F.lit("test")).alias("split"),
-        F.col("is_fraud").alias("label"),
-        feature_array(levels).alias("features"),
-    )
+    return d.select("row_id", _split(d), F.col("is_fraud").alias("label"),
+                    feature_array(levels).alias("features"))

@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.operators import features
 from bizlens.session import ensure_checkpoint_dir
 
 # A label column with more distinct values than this is not a class label.
@@ -29,6 +30,7 @@ MAX_CLASSES = 100
 
 
 def class_counts(train: DataFrame, label: str = "label") -> DataFrame:
+    """Training rows per class."""
     return train.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))
 
 
@@ -59,6 +61,18 @@ def weight_expression(train: DataFrame, label: str = "label") -> tuple[Column, i
     return expr, total
 
 
+def assemble(df: DataFrame, levels, label: str = "label") -> DataFrame:
+    """amt and the 0/1 indicators of ``levels`` as an MLlib vector, the label as double.
+
+    ``df`` holds amt and the encoded text columns (``features.compact``), so the
+    stored table stays narrow; the dense vector is built on read, in the JVM.
+    Dense rather than sparse: with a few dozen features MLlib's blocked
+    solvers fit dense vectors faster (measured on the card data).
+    """
+    return (df.withColumn("features_vec", array_to_vector(features.feature_array(levels)))
+            .withColumn("label_d", F.col(label).cast("double")))
+
+
 def as_training_input(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
     """Features as an MLlib vector and the label as double."""
     return df.withColumn("features_vec", array_to_vector(F.col(features))) \
@@ -105,6 +119,7 @@ def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int = 8, ma
 
 
 def coefficients(model: LogisticRegressionModel, names: list[str], spark) -> DataFrame:
+    """The fitted coefficients as (feature name, coefficient) rows."""
     values = [float(v) for v in model.coefficients.toArray()]
     return spark.createDataFrame(list(zip(names, values)), "feature_name string, coefficient double")
 

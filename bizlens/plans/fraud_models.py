@@ -22,11 +22,16 @@ from bizlens.sources.tables import CARD_TABLE, read_table
 
 
 def build_feature_table(spark: SparkSession, base_dir: str, path: str):
-    """Fit levels on train rows, write the matrix of all rows to ``path``; return (levels, table)."""
+    """Fit levels on train rows, write the compact model input of all rows to ``path``.
+
+    Returns (levels, table with ``features_vec`` and ``label_d``). The written
+    table holds amt and the four encoded text columns; the indicator vector is
+    assembled when the table is read.
+    """
     cards = read_table(spark, base_dir, CARD_TABLE)
     levels = features.fit_levels(features.train_rows(cards))
-    features.matrix(cards, levels).write.mode("errorifexists").parquet(path)
-    return levels, models.as_training_input(spark.read.parquet(path))
+    features.compact(cards).write.mode("errorifexists").parquet(path)
+    return levels, models.assemble(spark.read.parquet(path), levels)
 
 
 def _prepared(spark, base_dir, run_root):

@@ -76,3 +76,23 @@ def test_too_many_classes_refused(spark):
     df = spark.range(models.MAX_CLASSES + 5).withColumnRenamed("id", "label")
     with pytest.raises(ValueError):
         models.weight_expression(df)
+
+
+def test_compact_table_gives_the_same_vectors_as_the_matrix(spark, data_root):
+    import os
+
+    from pyspark.ml.functions import vector_to_array
+
+    from bizlens.operators import features
+    from bizlens.sources.tables import read_table
+
+    cards = read_table(spark, os.path.join(data_root, "odd"), "card_txns")
+    levels = features.fit_levels(features.train_rows(cards))
+    dense = {r.row_id: (r.split, r.label, tuple(r.features))
+             for r in features.matrix(cards, levels).collect()}
+    compact = features.compact(cards)
+    assert set(compact.columns) == {"row_id", "split", "label", "amt", "category", "gender", "region", "age_group"}
+    assembled = models.assemble(compact, levels).select(
+        "row_id", "split", "label", vector_to_array("features_vec").alias("v"))
+    got = {r.row_id: (r.split, r.label, tuple(r.v)) for r in assembled.collect()}
+    assert got == dense
