@@ -108,9 +108,11 @@ def _in_parallel(fn, items):
 def load_table(df: DataFrame, name: str, root: str) -> None:
     """Write the typed, de-duplicated rows with a unique key, and quarantine the rest."""
     keys = PRIMARY_KEYS[name]
-    deduped = typed(df, SCHEMAS[name], defaults_of(name)).distinct()
-    flagged = flag_key_conflicts(deduped, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    # The de-duplicated rows feed the key count, the loaded rows and the
+    # quarantine; keeping them avoids repeating the distinct for each.
+    deduped = typed(df, SCHEMAS[name], defaults_of(name)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        flagged = flag_key_conflicts(deduped, keys)
         loaded = flagged.where(~F.col("_bad")).select(*deduped.columns)
         conflicts = flagged.where(F.col("_bad")).select(*deduped.columns)
         loaded.write.mode("errorifexists").parquet(f"{root}/{name}")
@@ -118,7 +120,7 @@ def load_table(df: DataFrame, name: str, root: str) -> None:
                           _record(conflicts).alias("record"))
          .write.mode("errorifexists").parquet(f"{root}/_quarantine/table_name={name}"))
     finally:
-        flagged.unpersist()
+        deduped.unpersist()
 
 
 def write_orphans(spark: SparkSession, name: str, refs, loaded: dict[str, DataFrame], root: str) -> None:
@@ -140,8 +142,9 @@ def load_tables(spark: SparkSession, raw: dict[str, DataFrame], references, root
     Written: ``root/<table>`` (typed tables), ``root/_quarantine/table_name=<table>``
     and ``root/_orphans/table_name=<table>`` (row as JSON with its key or the
     references it misses); ``root`` must not hold an earlier load. With
-    ``publish`` the catalog names then point at the loaded tables. Tables are independent until the reference check,
-    so each phase runs the tables as concurrent Spark jobs.
+    ``publish`` the catalog names then point at the loaded tables. Tables are
+    independent until the reference check, so each phase runs the tables as
+    concurrent Spark jobs.
     """
     _in_parallel(lambda name: load_table(raw[name], name, root), raw)
     loaded = {name: spark.read.parquet(f"{root}/{name}") for name in raw}
