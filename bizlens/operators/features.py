@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.ages import AGE_LABELS, age_group, age_in_years, transaction_year
 from bizlens.functions.regions import region_of
+from bizlens.session import ensure_checkpoint_dir
 
 # Columns removed before modelling: identifiers, weak numerics and wide text.
 DROPPED_COLUMNS = ("row_id", "cc_num", "merchant", "first", "last", "street", "city", "zip",
@@ -105,12 +106,16 @@ def fit_levels(train: DataFrame, cols=ENCODED_COLUMNS) -> Levels:
     """Distinct non-NULL values of each column on training rows, first one dropped.
 
     Text levels sort by code point, age bands by band order. The distinct
-    values are computed by Spark; only the short level lists reach the driver.
+    (column, value) pairs are computed in one pass over the rows and
+    checkpointed; their count per column is checked before the short level
+    lists are brought to the driver.
     """
     derived = derive(train) if not set(cols) <= set(train.columns) else train
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
+    ensure_checkpoint_dir(train.sparkSession)
     distinct = (derived.select(F.inline(pairs)).where(F.col("v").isNotNull())
-                .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
+                .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+                .checkpoint())
     per_column = distinct.groupBy("c").agg(F.count(F.lit(1)).alias("k"))
     too_wide = [r["c"] for r in per_column.where(F.col("k") > MAX_LEVELS).collect()]
     if too_wide:
