@@ -118,10 +118,9 @@ def correlation(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def cardinality(df: DataFrame, cols=("job", "merchant")) -> DataFrame:
     """Exact number of distinct non-NULL values per listed column."""
-    counts = df.agg(*[F.count_distinct(c).alias(f"_{i}") for i, c in enumerate(cols)])
-    return rows_from_structs(counts, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("distinct_count"))
-        for i, c in enumerate(cols)])
+    counts = _stacked_counts(df, list(cols))
+    names = F.array(*[F.lit(c) for c in cols])
+    return counts.select(F.element_at(names, F.col("position")).alias("column_name"), "distinct_count")
 
 
 def cardinality_estimate(df: DataFrame, cols=("job", "merchant", "cc_num"),
@@ -148,23 +147,28 @@ def _distinct_key(df: DataFrame, name: str) -> Column:
     return v.cast("string")
 
 
-def summary(df: DataFrame) -> DataFrame:
-    """Position, numeric flag, missing count and exact distinct count of every column.
+def _stacked_counts(df: DataFrame, names: list[str]) -> DataFrame:
+    """position (1-based in ``names``), null_count and distinct_count of each column.
 
     Every row is stacked into narrow (position, value) pairs, counted per
     distinct pair (combined inside each task before the shuffle), then per
-    position. That is one pass over the table and, for the exact distinct
-    counts, one shuffle of the distinct values, without widening every row
-    once per column as several distinct aggregates in one ``agg`` would.
+    position: one pass over the table and one shuffle of the distinct values,
+    without widening every row once per column as several distinct
+    aggregates in one ``agg`` would.
     """
-    cols = columns(df)
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(pos).alias("position"), _distinct_key(df, name).alias("v"))
-        for pos, name, _ in cols])))
+        for pos, name in enumerate(names, start=1)])))
     per_value = pairs.groupBy("position", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("position").agg(
+    return per_value.groupBy("position").agg(
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count("v").alias("distinct_count"))
+
+
+def summary(df: DataFrame) -> DataFrame:
+    """Position, numeric flag, missing count and exact distinct count of every column."""
+    cols = columns(df)
+    per_column = _stacked_counts(df, [name for _, name, _ in cols])
     names = F.array(*[F.lit(name) for _, name, _ in cols])
     numeric = F.array(*[F.lit(flag) for _, _, flag in cols])
     return per_column.select(
