@@ -83,28 +83,50 @@ def roc_curve(scored: DataFrame, score: str = "prediction", label: str = "label"
     return origin.unionByName(pts)
 
 
-def auc(scored: DataFrame, score: str = "prediction", label: str = "label") -> DataFrame:
-    """Trapezoid area under the ROC curve; NULL when a class is absent.
+def _auc_of(per_score: DataFrame) -> DataFrame:
+    """Trapezoid area from counts per distinct score; NULL when a class is absent.
 
     Each curve point adds the trapezoid back to the previous point, whose
     cumulative counts are the current ones minus this score's own counts.
     """
-    per_score = _per_score(scored, label, score)
     p, n = _class_totals(per_score)
     if p == 0 or n == 0:
-        return scored.sparkSession.createDataFrame([(None,)], "auc double")
+        return per_score.sparkSession.createDataFrame([(None,)], "auc double")
     area = (F.col("neg") / F.lit(float(n))) * (F.col("cum_pos") * 2 - F.col("pos")) / F.lit(2.0 * p)
     return _points(per_score).agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("auc"))
 
 
+def auc(scored: DataFrame, score: str = "prediction", label: str = "label") -> DataFrame:
+    """Trapezoid area under the ROC curve; NULL when a class is absent."""
+    return _auc_of(_per_score(scored, label, score))
+
+
+def _share(part, whole):
+    return F.when(whole > 0, part / whole)
+
+
 def model_summary(scored: DataFrame, model: str, label: str = "label", prediction: str = "prediction",
                   score: str | None = None) -> DataFrame:
-    """accuracy, false positives, false negatives and AUC of one scored predictor."""
-    counts = scored.agg(
-        F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"),
-        F.count_if((F.col(label) == 0) & (F.col(prediction) == 1)).alias("false_positives"),
-        F.count_if((F.col(label) == 1) & (F.col(prediction) == 0)).alias("false_negatives"))
-    area = auc(scored, score or prediction, label).first()["auc"]
+    """accuracy, false positives, false negatives and AUC of one scored predictor.
+
+    The scored rows are read once, into a checkpointed table of row counts per
+    (score, label, prediction); the counters and the curve come from it.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    cells = (scored.groupBy(F.col(score or prediction).cast("double").alias("threshold"),
+                            F.col(label).alias("_label"), F.col(prediction).alias("_prediction"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .checkpoint())
+    lab, pred, n = F.col("_label"), F.col("_prediction"), F.col("n")
+    counts = cells.agg(
+        _share(F.sum(F.when(lab == pred, n).otherwise(0)).cast("double"),
+               F.sum(F.when(lab.isNotNull() & pred.isNotNull(), n).otherwise(0))).alias("accuracy"),
+        F.coalesce(F.sum(F.when((lab == 0) & (pred == 1), n)), F.lit(0)).cast("long").alias("false_positives"),
+        F.coalesce(F.sum(F.when((lab == 1) & (pred == 0), n)), F.lit(0)).cast("long").alias("false_negatives"))
+    per_score = (cells.where(F.col("threshold").isNotNull()).groupBy("threshold")
+                 .agg(F.coalesce(F.sum(F.when(lab == 1, n)), F.lit(0)).cast("long").alias("pos"),
+                      F.coalesce(F.sum(F.when(lab == 0, n)), F.lit(0)).cast("long").alias("neg")))
+    area = _auc_of(per_score).first()["auc"]
     return counts.select(F.lit(model).alias("model"), "accuracy", "false_positives", "false_negatives",
                          F.lit(area).cast("double").alias("auc"))
 

@@ -424,3 +424,25 @@ def test_summary_counts_distinct_values_exactly(spark):
     got = {r.column_name: (r.position, r.is_numeric, r.null_count, r.distinct_count)
            for r in profiling.summary(df).collect()}
     assert got == {"k": (1, True, 0, 4), "x": (2, True, 2, 2), "s": (3, False, 1, 3), "e": (4, True, 5, 0)}
+
+
+def test_model_summary_matches_brute_force_with_nulls(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(2000):
+        label = rng.choice([0, 0, 0, 1, None])
+        s = round(rng.random(), 2) if rng.random() > 0.05 else None
+        pred = (None if s is None else int(s > 0.6)) if rng.random() > 0.02 else None
+        rows.append((label, pred, s))
+    df = spark.createDataFrame(rows, "label int, prediction int, s double")
+    (got,) = evaluation.model_summary(df, "m", score="s").collect()
+    both = [(l, p) for l, p, _ in rows if l is not None and p is not None]
+    assert got.accuracy == pytest.approx(sum(l == p for l, p in both) / len(both))
+    assert got.false_positives == sum(1 for l, p, _ in rows if l == 0 and p == 1)
+    assert got.false_negatives == sum(1 for l, p, _ in rows if l == 1 and p == 0)
+    scored = [(l, s) for l, _, s in rows if s is not None and l in (0, 1)]
+    pos = [s for l, s in scored if l == 1]
+    neg = [s for l, s in scored if l == 0]
+    # AUC as the probability that a positive outscores a negative, ties counting half.
+    want = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert got.auc == pytest.approx(want, rel=1e-9)
