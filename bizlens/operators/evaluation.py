@@ -106,16 +106,19 @@ def _share(part, whole):
 
 
 def model_summary(scored: DataFrame, model: str, label: str = "label", prediction: str = "prediction",
-                  score: str | None = None) -> DataFrame:
+                  score: str | None = None, weight: str | None = None) -> DataFrame:
     """accuracy, false positives, false negatives and AUC of one scored predictor.
 
     The scored rows are read once, into a checkpointed table of row counts per
-    (score, label, prediction); the counters and the curve come from it.
+    (score, label, prediction); the counters and the curve come from it. With
+    ``weight`` each row stands for that many scored rows (rows already
+    counted per cell).
     """
     ensure_checkpoint_dir(scored.sparkSession)
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
     cells = (scored.groupBy(F.col(score or prediction).cast("double").alias("threshold"),
                             F.col(label).alias("_label"), F.col(prediction).alias("_prediction"))
-             .agg(F.count(F.lit(1)).alias("n"))
+             .agg(rows.cast("long").alias("n"))
              .checkpoint())
     lab, pred, n = F.col("_label"), F.col("_prediction"), F.col("n")
     counts = cells.agg(
@@ -136,3 +139,19 @@ def compare_models(scored_by_model: dict[str, DataFrame], label: str = "label",
     """One row per named scored frame, side by side."""
     return reduce(lambda a, b: a.unionByName(b),
                   [model_summary(df, name, label, prediction) for name, df in scored_by_model.items()])
+
+
+def compare_predictions(scored: DataFrame, predictions: dict[str, str], label: str = "label") -> DataFrame:
+    """One row per model for a table holding every model's 0/1 prediction column.
+
+    The table is read once: rows are counted per (label, every prediction),
+    at most 3 x 3^k cells for k models with 0, 1 or NULL, and each model is
+    summarised from those weighted cells.
+    """
+    cols = list(predictions.values())
+    cells = scored.groupBy(label, *cols).agg(F.count(F.lit(1)).alias("_rows"))
+    if len(cols) > 1:
+        ensure_checkpoint_dir(scored.sparkSession)
+        cells = cells.checkpoint()
+    return reduce(lambda a, b: a.unionByName(b),
+                  [model_summary(cells, name, label, col, weight="_rows") for name, col in predictions.items()])

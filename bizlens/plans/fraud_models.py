@@ -118,7 +118,8 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     persisted training rows.
 
     The scored test rows (one prediction column per model) are written below
-    the shared output folder; the comparison is computed from that table.
+    the shared output folder; the comparison is computed from that table in
+    one pass (rows counted per label and predictions).
     """
     run_root = new_run_path(spark, "fraud_detection_job")
     _, train, test = _prepared(spark, base_dir, run_root)
@@ -144,6 +145,4 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_root}/scored"
     scored.drop("features_vec").write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    return evaluation.compare_models(
-        {name: written.select("label", F.col(f"prediction_{name}").alias("prediction"))
-         for name in MODEL_NAMES})
+    return evaluation.compare_predictions(written, {name: f"prediction_{name}" for name in MODEL_NAMES})

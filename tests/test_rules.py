@@ -446,3 +446,19 @@ def test_model_summary_matches_brute_force_with_nulls(spark):
     # AUC as the probability that a positive outscores a negative, ties counting half.
     want = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert got.auc == pytest.approx(want, rel=1e-9)
+
+
+def test_one_pass_comparison_equals_per_model_comparison(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([0, 1, 1, None]), rng.choice([0, 1, None]), rng.choice([0, 1]), rng.choice([0, 1]))
+            for _ in range(1500)]
+    df = spark.createDataFrame(rows, "label int, a int, b int, c int")
+    one_pass = {r.model: tuple(r)[1:] for r in
+                evaluation.compare_predictions(df, {"a": "a", "b": "b", "c": "c"}).collect()}
+    separate = {r.model: tuple(r)[1:] for r in evaluation.compare_models(
+        {m: df.select("label", F.col(m).alias("prediction")) for m in "abc"}).collect()}
+    assert one_pass.keys() == separate.keys()
+    for m in one_pass:
+        assert one_pass[m][1:3] == separate[m][1:3]
+        assert one_pass[m][0] == pytest.approx(separate[m][0])
+        assert one_pass[m][3] == pytest.approx(separate[m][3])
