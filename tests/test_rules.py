@@ -462,3 +462,12 @@ def test_one_pass_comparison_equals_per_model_comparison(spark):
         assert one_pass[m][1:3] == separate[m][1:3]
         assert one_pass[m][0] == pytest.approx(separate[m][0])
         assert one_pass[m][3] == pytest.approx(separate[m][3])
+
+
+def test_confusion_cells_sum_to_the_scored_rows(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([0, 1]), rng.choice([0, 1])) for _ in range(777)] + [(None, 1), (1, None)]
+    df = spark.createDataFrame(rows, "label int, prediction int")
+    cells = evaluation.confusion_matrix(df).collect()
+    assert len(cells) == 4
+    assert sum(r.counts for r in cells) == 777
