@@ -140,6 +140,14 @@ def level_table(spark, levels: Levels) -> DataFrame:
     return spark.createDataFrame(levels.features(), schema)
 
 
+def levels_from_table(level_rows, cols=ENCODED_COLUMNS) -> Levels:
+    """The ``Levels`` written by ``level_table`` (rows with column, level and position)."""
+    kept: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+    for row in level_rows:
+        kept[row["column_name"]].append((row["position"], row["level"]))
+    return Levels(tuple((c, tuple(level for _, level in sorted(kept[c]))) for c in cols))
+
+
 def indicator_columns(levels: Levels) -> list[Column]:
     """One 0/1 column per kept level; NULL, unseen and dropped levels give 0."""
     return [F.when(F.col(col) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)

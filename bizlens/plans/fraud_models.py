@@ -13,11 +13,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import evaluation, features, models
-from bizlens.session import new_run_path
+from bizlens.session import new_run_path, output_path
 from bizlens.sources.tables import CARD_TABLE, read_table
 
 
@@ -98,12 +99,53 @@ def _fit_forest(train, **kwargs):
         train.unpersist()
 
 
+REGISTRY = "model_registry"
+
+
+def save_levels(spark: SparkSession, levels, run_root: str) -> str:
+    """Write the one-hot levels a run's models were trained with; returns the folder."""
+    path = f"{run_root}/levels"
+    features.level_table(spark, levels).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def save_model(spark: SparkSession, name: str, model, model_path: str, levels_path: str) -> None:
+    """Save a fitted model and register it, with its levels, as the latest ``name``.
+
+    The registry is an append-only table below the shared output folder with
+    the model name, model folder, levels folder and time of saving.
+    """
+    model.write().save(model_path)
+    (spark.createDataFrame([(name, model_path, levels_path)],
+                           "model string, model_path string, levels_path string")
+     .withColumn("saved_at", F.current_timestamp())
+     .write.mode("append").parquet(output_path(spark, REGISTRY)))
+
+
+def latest_model(spark: SparkSession, name: str):
+    """(model folder, levels) of the most recently saved model called ``name``."""
+    rows = (spark.read.parquet(output_path(spark, REGISTRY)).where(F.col("model") == name)
+            .orderBy(F.desc("saved_at")).limit(1).collect())
+    if not rows:
+        raise LookupError(f"no saved model called {name!r}")
+    levels = features.levels_from_table(spark.read.parquet(rows[0]["levels_path"]).collect())
+    return rows[0]["model_path"], levels
+
+
+def score_with_latest_forest(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    """row_id and 0/1 fraud prediction of the latest saved forest for new card transactions."""
+    path, levels = latest_model(spark, "random_forest")
+    forest = RandomForestClassificationModel.load(path)
+    rows = models.assemble(features.compact(cards), levels)
+    return models.predict(forest, rows).select("row_id", "prediction")
+
+
 def model_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class-balanced random forest; the fitted model is saved for later scoring."""
+    """Class-balanced random forest; the fitted model is saved and registered for later scoring."""
     run_root = new_run_path(spark, "model_random_forest")
-    _, train, test = _prepared(spark, base_dir, run_root)
+    levels, train, test = _prepared(spark, base_dir, run_root)
     forest = _fit_forest(train)
-    forest.write().save(f"{run_root}/model")
+    save_model(spark, "random_forest", forest, f"{run_root}/model", save_levels(spark, levels, run_root))
     scored = models.predict(forest, test)
     return scored.select("row_id", F.col("label").alias("is_fraud"), "prediction")
 
@@ -122,7 +164,7 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     one pass (rows counted per label and predictions).
     """
     run_root = new_run_path(spark, "fraud_detection_job")
-    _, train, test = _prepared(spark, base_dir, run_root)
+    levels, train, test = _prepared(spark, base_dir, run_root)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weight, total = models.weight_expression(train)
@@ -137,8 +179,9 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
             fitted = {name: futures[name].result() for name in MODEL_NAMES}
     finally:
         train.unpersist()
+    levels_path = save_levels(spark, levels, run_root)
     for name, model in fitted.items():
-        model.write().save(f"{run_root}/models/{name}")
+        save_model(spark, name, model, f"{run_root}/models/{name}", levels_path)
     scored = test.select("row_id", "label", "features_vec")
     for name, model in fitted.items():
         scored = models.predict(model, scored, prediction=f"prediction_{name}")

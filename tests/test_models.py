@@ -96,3 +96,21 @@ def test_compact_table_gives_the_same_vectors_as_the_matrix(spark, data_root):
         "row_id", "split", "label", vector_to_array("features_vec").alias("v"))
     got = {r.row_id: (r.split, r.label, tuple(r.v)) for r in assembled.collect()}
     assert got == dense
+
+
+def test_saved_forest_scores_later_rows_like_the_fit(spark, data_root):
+    import os
+
+    from bizlens.operators import features
+    from bizlens.plans import fraud_models
+    from bizlens.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.001")
+    fitted = {r.row_id: r.prediction for r in fraud_models.model_random_forest(spark, base).collect()}
+    later = features.test_rows(read_table(spark, base, "card_txns"))
+    rescored = {r.row_id: r.prediction for r in fraud_models.score_with_latest_forest(spark, later).collect()}
+    assert rescored == fitted
+    _, levels = fraud_models.latest_model(spark, "random_forest")
+    assert levels == features.fit_levels(features.train_rows(read_table(spark, base, "card_txns")))
+    with pytest.raises(LookupError):
+        fraud_models.latest_model(spark, "no_such_model")
