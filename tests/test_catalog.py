@@ -20,7 +20,8 @@ def test_append_fills_absent_columns_and_keeps_explicit_nulls(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), name)
     catalog.create_table(spark, name, SCHEMAS["staff"], path)
     assert spark.table(name).count() == 0
-    # Raw text batch without employee_id and department_id; one explicit NULL salary.
+    # Made-up staff rows for the test: a raw text batch without employee_id and
+    # department_id, with one explicit NULL salary.
     batch = spark.createDataFrame(
         [("Ann", "Lee", "ALEE", "515.123.4567", "2020-01-05", "IT_PROG", "4800.00", None, None, "x"),
          ("Bo", "Kim", "BKIM", None, "2021-02-28", "SA_REP", None, "0.25", "100", "y")],
