@@ -471,3 +471,21 @@ def test_confusion_cells_sum_to_the_scored_rows(spark):
     cells = evaluation.confusion_matrix(df).collect()
     assert len(cells) == 4
     assert sum(r.counts for r in cells) == 777
+
+
+def test_repeat_orders_property_against_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    day = st.one_of(st.none(), st.integers(0, 12).map(lambda k: D(2024, 2, 25) + dt.timedelta(days=k)))
+    order = st.tuples(st.sampled_from(["A", "B", None]), day)
+
+    @settings(max_examples=15, deadline=None, derandomize=True)
+    @given(st.lists(order, max_size=40), st.integers(0, 5), st.integers(1, 4))
+    def check(rows, days, chunk):
+        orders = spark.createDataFrame([(i, c, d, None, None, 1.0, "X") for i, (c, d) in enumerate(rows)], ORDER)
+        got = sorted(((r.customer_id, r.order_date, r.next_order_date)
+                      for r in sales.repeat_orders(orders, days=days, chunk=chunk).collect()), key=str)
+        assert got == _brute_repeat_pairs(rows, days)
+
+    check()
