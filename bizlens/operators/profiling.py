@@ -274,3 +274,41 @@ def amount_by_label(df: DataFrame, amount: str = "amt", label: str = "is_fraud")
                  F.max(amt).alias("max_amount"),
                  F.stddev_samp(amt).alias("stddev_amount"))
             .orderBy(label))
+
+
+# Upper bounds of the amount bands (the last band is open-ended).
+AMOUNT_BAND_EDGES = (10, 50, 100, 250, 500, 1000)
+
+
+def band_labels(edges=AMOUNT_BAND_EDGES) -> list[str]:
+    """Labels of the amount bands: "0-10", "10-50", ..., "1000+"."""
+    lows = (0,) + tuple(edges)
+    return [f"{lo}-{hi}" for lo, hi in zip(lows, edges)] + [f"{edges[-1]}+"]
+
+
+def fraud_rate_by_amount_band(df: DataFrame, edges=AMOUNT_BAND_EDGES, amount: str = "amt",
+                              label: str = "is_fraud") -> DataFrame:
+    """Transactions, frauds and fraud percentage per amount band, every band shown.
+
+    Bands are [0, e1), [e1, e2), ... and [last, inf); a negative, NULL or NaN
+    amount belongs to no band. Rows are counted per band (a handful of groups,
+    combined inside each task) and placed on the full band list.
+    """
+    labels = band_labels(edges)
+    amt = F.col(amount)
+    band = F.when(amt.isNull() | F.isnan(amt) | (amt < 0), F.lit(None))
+    for hi, name in zip(edges, labels):
+        band = band.when(amt < hi, F.lit(name))
+    band = band.otherwise(F.lit(labels[-1]))
+    per_band = (df.select(band.alias("amount_band"), label).where(F.col("amount_band").isNotNull())
+                .groupBy("amount_band")
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     F.count_if(F.col(label) == 1).alias("frauds")))
+    grid = df.sparkSession.createDataFrame(list(enumerate(labels)), "band_order int, amount_band string")
+    return (grid.join(per_band, "amount_band", "left")
+            .select("amount_band",
+                    F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+                    F.coalesce("frauds", F.lit(0)).cast("long").alias("frauds"),
+                    (F.lit(100.0) * F.col("frauds") / F.col("transactions")).alias("fraud_pct"),
+                    "band_order")
+            .orderBy("band_order").drop("band_order"))

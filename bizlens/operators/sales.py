@@ -273,3 +273,28 @@ def shipper_summary(orders: DataFrame) -> DataFrame:
         mean_half_up(F.sum(money("freight")), F.count("freight"), 2).cast("double").alias("average_freight"),
         _mean_delay(_shipped_days()).alias("average_shipping_delay"),
     )
+
+
+def customer_recency(customers: DataFrame, orders: DataFrame, lines: DataFrame,
+                     discount_mode: str = "amount") -> DataFrame:
+    """Per customer on file: first and last order date, orders and exact spend.
+
+    Lines are summed per order and orders per customer before the customers
+    are joined, so a hot account is reduced inside each task. Customers who
+    never ordered keep their row with NULL dates, 0 orders and 0 spend; orders
+    of customers not on file are left out.
+    """
+    per_order = lines.groupBy("order_id").agg(F.sum(line_amount(discount_mode)).alias("amount"))
+    per_customer = (orders.select("order_id", "customer_id", "order_date")
+                    .where(F.col("customer_id").isNotNull())
+                    .join(per_order, "order_id", "left")
+                    .groupBy("customer_id")
+                    .agg(F.min("order_date").alias("first_order_date"),
+                         F.max("order_date").alias("last_order_date"),
+                         rows().alias("orders"),
+                         F.sum("amount").alias("spend")))
+    return (customers.select("customer_id", "company_name")
+            .join(per_customer, "customer_id", "left")
+            .select("customer_id", "company_name", "first_order_date", "last_order_date",
+                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+                    F.coalesce("spend", F.lit(0)).cast("decimal(38,2)").alias("spend")))

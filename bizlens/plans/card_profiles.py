@@ -318,3 +318,31 @@ SELECT is_fraud, count(*) AS transactions, sum(a) AS total_amount, avg(a) AS mea
 FROM (SELECT is_fraud, CASE WHEN isnan(amt) THEN NULL ELSE amt END AS a FROM card_txns)
 WHERE is_fraud IS NOT NULL GROUP BY is_fraud ORDER BY is_fraud
 """
+
+
+def fraud_rate_by_amount_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud percentage per amount band, every band shown."""
+    return profiling.fraud_rate_by_amount_band(_cards(spark, base_dir))
+
+
+def _amount_band_sql():
+    edges = profiling.AMOUNT_BAND_EDGES
+    labels = profiling.band_labels(edges)
+    whens = " ".join(f"WHEN amt < {hi} THEN '{name}'" for hi, name in zip(edges, labels))
+    grid = " UNION ALL ".join(f"SELECT {i} AS o, '{name}' AS amount_band" for i, name in enumerate(labels))
+    return f"""
+WITH b AS (
+  SELECT CASE WHEN amt IS NULL OR isnan(amt) OR amt < 0 THEN NULL {whens} ELSE '{labels[-1]}' END AS amount_band,
+         is_fraud
+  FROM card_txns),
+per_band AS (
+  SELECT amount_band, count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS f
+  FROM b WHERE amount_band IS NOT NULL GROUP BY amount_band)
+SELECT g.amount_band, coalesce(p.n, 0) AS transactions, coalesce(p.f, 0) AS frauds,
+       CASE WHEN p.n > 0 THEN 100.0::DOUBLE * p.f / p.n END AS fraud_pct
+FROM ({grid}) g LEFT JOIN per_band p ON p.amount_band = g.amount_band
+ORDER BY g.o
+"""
+
+
+RATE_BY_AMOUNT_BAND_SQL = _amount_band_sql()

@@ -313,3 +313,23 @@ SELECT ship_via, total_orders, shipped_orders, late_orders,
          AS average_shipping_delay
 FROM g
 """
+
+
+def sales_customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last order date, orders and exact spend per customer on file."""
+    return sales.customer_recency(_t(spark, base_dir, "shop_customers"), _t(spark, base_dir, "shop_orders"),
+                                  _t(spark, base_dir, "order_lines"))
+
+
+CUSTOMER_RECENCY_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, sum({_LINE_AMOUNT_SQL}) AS amount FROM order_lines GROUP BY order_id),
+per_customer AS (
+  SELECT o.customer_id, min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+         count(*) AS orders, sum(p.amount) AS spend
+  FROM shop_orders o LEFT JOIN per_order p ON p.order_id = o.order_id
+  WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id)
+SELECT c.customer_id, c.company_name, pc.first_order_date, pc.last_order_date,
+       CAST(coalesce(pc.orders, 0) AS BIGINT) AS orders, coalesce(pc.spend, 0) AS spend
+FROM shop_customers c LEFT JOIN per_customer pc ON pc.customer_id = c.customer_id
+"""

@@ -489,3 +489,26 @@ def test_repeat_orders_property_against_brute_force(spark):
         assert got == _brute_repeat_pairs(rows, days)
 
     check()
+
+
+def test_customer_recency_keeps_customers_without_orders(spark):
+    customers = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "customer_id string, company_name string")
+    orders = spark.createDataFrame([
+        (1, "A", D(2024, 3, 1), None, None, 1.0, "X"), (2, "A", D(2024, 1, 9), None, None, 1.0, "X"),
+        (3, "Z", D(2024, 2, 2), None, None, 1.0, "X"), (4, None, D(2024, 2, 2), None, None, 1.0, "X"),
+    ], ORDER)
+    lines = spark.createDataFrame([(1, 1, 2.5, 2, 0.0), (3, 1, 9.0, 1, 0.0)], LINE)
+    got = {r.customer_id: tuple(r)[1:] for r in sales.customer_recency(customers, orders, lines).collect()}
+    assert got == {"A": ("Alpha", D(2024, 1, 9), D(2024, 3, 1), 2, Decimal("5.00")),
+                   "B": ("Beta", None, None, 0, Decimal("0.00"))}
+
+
+def test_fraud_rate_by_amount_band_edges_and_empty_bands(spark):
+    df = spark.createDataFrame([(0.0, 0), (9.99, 1), (10.0, 0), (1000.0, 1), (5e6, 1), (-1.0, 1),
+                                (float("nan"), 1), (None, 1)], "amt double, is_fraud int")
+    got = [tuple(r) for r in profiling.fraud_rate_by_amount_band(df).collect()]
+    assert [r[0] for r in got] == profiling.band_labels()
+    assert got[0] == ("0-10", 2, 1, 50.0)
+    assert got[1] == ("10-50", 1, 0, 0.0)
+    assert got[2] == ("50-100", 0, 0, None)
+    assert got[-1] == ("1000+", 2, 2, 100.0)

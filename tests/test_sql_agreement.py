@@ -29,6 +29,7 @@ CASES = [
     (S.sales_category_revenue, S.CATEGORY_REVENUE_SQL),
     (S.sales_employee_sales, S.EMPLOYEE_SALES_SQL),
     (S.sales_shipper_summary, S.SHIPPER_SUMMARY_SQL),
+    (S.sales_customer_recency, S.CUSTOMER_RECENCY_SQL),
     (W.hr_department_salary_stats, W.DEPARTMENT_SALARY_STATS_SQL),
     (W.hr_job_salary_gap, W.JOB_SALARY_GAP_SQL),
     (W.hr_large_departments, W.LARGE_DEPARTMENTS_SQL),
@@ -62,6 +63,7 @@ CASES = [
     (C.fraud_rate_by_segment, C.RATE_BY_SEGMENT_SQL),
     (C.fraud_rate_by_hour, C.RATE_BY_HOUR_SQL),
     (C.fraud_amount_by_label, C.AMOUNT_BY_LABEL_SQL),
+    (C.fraud_rate_by_amount_band, C.RATE_BY_AMOUNT_BAND_SQL),
     (C.feature_drop_columns, C.DROP_COLUMNS_SQL),
     (C.feature_age, C.AGE_FEATURE_SQL),
     (C.feature_age_group, C.AGE_GROUP_FEATURE_SQL),
