@@ -5,7 +5,8 @@ import os
 import pytest
 
 from bizlens.plans import (card_profiles as C, fraud_models as M, loads as L, sales_reports as S,
-                           snapshots as SN, streams as ST, table_checks as T, workforce_reports as W)
+                           snapshots as SN, streams as ST, table_checks as T, table_writes as TW,
+                           workforce_reports as W)
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -49,6 +50,7 @@ CASES = [
     (T.check_foreign_key, T.FOREIGN_KEY_SQL),
     (L.shop_load_tables, L.SHOP_LOAD_SQL),
     (L.workforce_load_tables, L.WORKFORCE_LOAD_SQL),
+    (TW.table_append, TW.TABLE_APPEND_SQL),
     (C.profile_preview, C.PREVIEW_SQL),
     (C.profile_columns, C.COLUMNS_SQL),
     (C.profile_null_counts, C.NULL_COUNTS_SQL),
