@@ -171,3 +171,17 @@ def manager_reports(staff: DataFrame, none_values=(0,)) -> DataFrame:
                     F.col("direct_reports").cast("long").alias("direct_reports"),
                     mean_half_up(F.col("salary_sum"), F.col("paid_rows"), 2)
                     .cast("decimal(12,2)").alias("average_report_salary")))
+
+
+def hires_by_year(staff: DataFrame) -> DataFrame:
+    """Staff hired per calendar year of the hire date, with their exact mean salary.
+
+    One group per year (a few dozen), combined inside each task; NULL salaries
+    are left out of the mean, a NULL hire date forms its own year, placed last.
+    """
+    return (staff.groupBy(F.year("hire_date").alias("hire_year"))
+            .agg(rows().alias("hires"), F.count("salary").alias("paid_rows"),
+                 F.sum("salary").alias("salary_sum"))
+            .select("hire_year", F.col("hires").cast("long").alias("hires"),
+                    _mean_salary().alias("average_salary"))
+            .orderBy(F.asc_nulls_last("hire_year")))

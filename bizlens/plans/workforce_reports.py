@@ -170,3 +170,14 @@ FROM staff s LEFT JOIN staff m ON m.employee_id = s.manager_id
 WHERE s.manager_id IS NOT NULL AND s.manager_id <> 0
 GROUP BY s.manager_id, m.first_name, m.last_name
 """
+
+
+def hr_hires_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff hired per calendar year, with the mean salary of those hires."""
+    return workforce.hires_by_year(_t(spark, base_dir, "staff"))
+
+
+HIRES_BY_YEAR_SQL = f"""
+SELECT CAST(year(s.hire_date) AS INTEGER) AS hire_year, count(*) AS hires, {_MEAN_CENTS} AS average_salary
+FROM staff s GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

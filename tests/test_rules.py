@@ -512,3 +512,15 @@ def test_fraud_rate_by_amount_band_edges_and_empty_bands(spark):
     assert got[1] == ("10-50", 1, 0, 0.0)
     assert got[2] == ("50-100", 0, 0, None)
     assert got[-1] == ("1000+", 2, 2, 100.0)
+
+
+def test_hires_by_year_mean_skips_null_salaries(spark):
+    staff = _staff(spark, [
+        (1, "a", "x", None, D(2020, 1, 5), "J", Decimal("100.00"), None, 1),
+        (2, "b", "y", None, D(2020, 12, 31), "J", Decimal("100.01"), None, 1),
+        (3, "c", "z", None, D(2020, 6, 1), "J", None, None, 1),
+        (4, "d", "w", None, D(2021, 3, 3), "J", None, None, 1),
+        (5, "e", "v", None, None, "J", Decimal("50"), None, 1),
+    ])
+    got = [tuple(r) for r in workforce.hires_by_year(staff).collect()]
+    assert got == [(2020, 3, Decimal("100.01")), (2021, 1, None), (None, 1, Decimal("50.00"))]

@@ -43,6 +43,7 @@ CASES = [
     (W.hr_total_compensation, W.TOTAL_COMPENSATION_SQL),
     (W.hr_salary_outside_band, W.SALARY_OUTSIDE_BAND_SQL),
     (W.hr_manager_reports, W.MANAGER_REPORTS_SQL),
+    (W.hr_hires_by_year, W.HIRES_BY_YEAR_SQL),
     (SN.hr_rewrite_phone_numbers, SN.REWRITE_PHONE_NUMBERS_SQL),
     (T.check_not_null, T.NOT_NULL_SQL),
     (T.check_value_domain, T.VALUE_DOMAIN_SQL),
