@@ -157,7 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = 18, least: f
     nothing. Repeated documents are searched one by one, repeated items count once.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.sparkSession.createDataFrame([], f"doc_id {id_type}, {LEAKS}")
+    schema = f"doc_id {id_type}, {LEAKS}"
+    names = [field.split()[0] for field in schema.split(", ")]
+    found = docs.sparkSession.createDataFrame([], schema)
     for finder in _finders(benchmark, radius, least):
 
         def search(batches, finder=finder):
@@ -167,9 +169,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = 18, least: f
                         text, item, first, size, similarity = zip(*leaks)
                         owners = part.column("doc_id").take(pa.array(text))
                         columns = [owners, *(pa.array(x, pa.int64()) for x in (item, first, size)), pa.array(similarity)]
-                        yield pa.RecordBatch.from_arrays(columns, names=found.columns)
+                        yield pa.RecordBatch.from_arrays(columns, names=names)
 
-        found = found.union(docs.select("doc_id", "text").mapInArrow(search, found.schema))
+        found = found.union(docs.select("doc_id", "text").mapInArrow(search, schema))
     return found
 
 
