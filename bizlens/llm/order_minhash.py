@@ -75,36 +75,37 @@ def sketches(texts, count: int, kept: int) -> tuple[np.ndarray, np.ndarray]:
     return result, n_words
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Words to insert, delete or replace between ``a`` and ``b``; ``band`` + 1 if more.
+def edit_distance(a: list, b: list, band: int) -> int:
+    """Words to insert, delete or replace between ``a`` and ``b``; more than ``band`` if it is larger.
 
-    Only diagonals within the band are followed: for each number of edits, the
-    furthest place on each diagonal.
+    Only cells within ``band`` of the diagonal are computed. A column of them is
+    kept as bits, one for each step up or down between neighbouring cells, so
+    that a whole column takes a few integer operations.
     """
-    goal = len(b) - len(a)
-    if abs(goal) > band:
+    if abs(len(a) - len(b)) > band:
         return band + 1
-    breaks: dict[int, np.ndarray] = {}
-
-    def slide(diagonal: int, place: int) -> int:
-        """The next place on the diagonal where the words differ or a text ends."""
-        if diagonal not in breaks:
-            low, high = max(0, -diagonal), min(len(a), len(b) - diagonal)
-            differ = np.flatnonzero(a[low:high] != b[low + diagonal : high + diagonal]) + low
-            breaks[diagonal] = np.append(differ, high)
-        return int(breaks[diagonal][np.searchsorted(breaks[diagonal], place)])
-
-    reached = {0: slide(0, 0)}
-    for edits in range(band + 1):
-        if reached.get(goal) == len(a):
-            return edits
-        new = {}
-        for diagonal in range(max(-edits - 1, -len(a)), min(edits + 1, len(b)) + 1):
-            place = max(reached.get(diagonal, -9) + 1, reached.get(diagonal - 1, -9), reached.get(diagonal + 1, -9) + 1)
-            if place >= max(0, -diagonal):
-                new[diagonal] = slide(diagonal, min(place, len(a), len(b) - diagonal))
-        reached = new
-    return band + 1
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = [None] * band + a[start:], [None] * band + b[start:]  # equal beginnings cost nothing
+    places: dict = {}
+    for place, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << place
+    width = 2 * band + 2
+    full, top = (1 << width) - 1, 1 << (width - 1)
+    up, down, distance = full ^ ((1 << (width - band - 1)) - 1), 0, band
+    for column, word in enumerate(b, 1):
+        shift = column + band - width
+        equal = places.get(word, 0)
+        equal = (equal >> shift if shift > 0 else equal << -shift) & full
+        flat = ((((equal & up) + up) ^ up) | equal | down) & full
+        rises, falls = (down | ~(flat | up)) & full, flat & up
+        below = column + band - len(a)
+        if below <= 0:
+            distance += not flat & top
+        else:
+            distance += bool(rises & top >> below) - bool(falls & top >> below)
+        flat >>= 1
+        up, down = (falls | ~(flat | rises)) & full, flat & rises
+    return distance
 
 
 def similar(a: str, b: str, least: float) -> bool:
@@ -116,7 +117,7 @@ def similar(a: str, b: str, least: float) -> bool:
     # Words that only one text has need an edit each, wherever they stand.
     _, text_of = np.unique(words, return_inverse=True)
     common = np.minimum(*(np.bincount(part, minlength=len(words)) for part in (text_of[: len(one)], text_of[len(one) :]))).sum()
-    return longer - common <= band and edit_distance(one, two, band) <= band
+    return longer - common <= band and edit_distance(one.tolist(), two.tolist(), band) <= band
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
