@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from bizlens.operators import features
 from bizlens.session import ensure_checkpoint_dir
 
-# A label column with more distinct values than this is not a class label.
-MAX_CLASSES = 100
-
-
 def class_counts(train: DataFrame, label: str = "label") -> DataFrame:
     """Training rows per class."""
     return train.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))
@@ -47,17 +43,16 @@ def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
 def weight_expression(train: DataFrame, label: str = "label") -> tuple[Column, int]:
     """A column expression giving each row its class weight, and the train row count.
 
-    The class counts are one row per class; they are brought to the driver
-    (refusing an unreasonable number of classes) and become literals.
+    The label is 0 or 1; rows with any other label get no weight. One row with
+    both counts comes to the driver and becomes literals.
     """
-    rows = class_counts(train, label).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    total = sum(r["class_rows"] for r in rows)
+    found = train.agg(*[F.count_if(F.col(label) == c).alias(f"_{c}") for c in (0, 1)]).first()
+    rows = [(c, found[f"_{c}"]) for c in (0, 1) if found[f"_{c}"]]
+    total = sum(n for _, n in rows)
     expr = F.lit(None).cast("double")
-    for r in rows:
-        w = total / (len(rows) * r["class_rows"])
-        expr = F.when(F.col(label) == F.lit(r[label]), F.lit(w)).otherwise(expr)
+    for c, n in rows:
+        w = total / (len(rows) * n)
+        expr = F.when(F.col(label) == F.lit(c), F.lit(w)).otherwise(expr)
     return expr, total
 
 
@@ -92,7 +87,10 @@ def fit_logistic(train: DataFrame, C: float = 1.0, weight_col: str | None = None
         regParam=1.0 / (C * float(total_weight)), maxIter=max_iter, tol=tol)
     if weight_col:
         lr = lr.setWeightCol(weight_col)
-    return lr.fit(train)
+    model = lr.fit(train)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} iterations")
+    return model
 
 
 def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int = 8, max_bins: int = 32,

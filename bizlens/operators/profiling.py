@@ -60,18 +60,16 @@ def missing_counts(df: DataFrame) -> DataFrame:
         for i, c in enumerate(df.columns)])
 
 
-def _shifted(df: DataFrame, cols: list[str], sample_rows: int = 10_000) -> dict[str, Column]:
+def _shifted(df: DataFrame, cols: list[str]) -> dict[str, Column]:
     """Each column minus a value of its own magnitude, as double.
 
     Correlation does not change under a shift, but co-moments of values with a
     large common offset (card numbers near 4e15) lose most of their digits in
-    floating point. Any nearby constant will do, so the shift is the minimum
-    over the first ``sample_rows`` rows (a small read, not a pass over the
-    table), brought to the driver as one row; a column with no value there is
-    not shifted. Integral columns are shifted exactly before the cast.
+    floating point. The shift is the column's minimum over the whole table, so
+    it doesn't depend on the order of rows; the minima come to the driver as one
+    row. Integral columns are shifted exactly before the cast.
     """
-    lows = (df.limit(sample_rows)
-            .agg(*[F.min(_present(df, c)).alias(f"_{i}") for i, c in enumerate(cols)]).first())
+    lows = df.agg(*[F.min(_present(df, c)).alias(f"_{i}") for i, c in enumerate(cols)]).first()
     out = {}
     for i, c in enumerate(cols):
         low = lows[f"_{i}"]

@@ -1,7 +1,7 @@
 """Session construction and the shared output folder.
 
 Jobs that write tables need a folder every executor can reach. On a cluster
-that is the folder named by ``spark.checkpoint.dir``; ``bizlens.output.dir``
+that is the folder named by ``spark.checkpoint.dir``; ``spark.bizlens.output.dir``
 overrides it. Only a local-mode session without either setting gets a fresh
 temporary folder, so tests and laptops work without configuration.
 """
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "bizlens.output.dir"
+OUTPUT_CONF = "spark.bizlens.output.dir"
 
 
 def build_session(

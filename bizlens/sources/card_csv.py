@@ -3,11 +3,14 @@
 The files have a header row whose first field is blank (the exporting tool
 writes an unnamed row index there). Columns are matched by header name, the
 blank one becoming ``row_id``, and parsed straight into the declared types;
-no type is inferred. Empty fields become NULL and text is not trimmed.
+no type is inferred. Empty fields become NULL and text is not trimmed. Quotes
+inside a quoted field are doubled, and such a field may hold line breaks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,38 +25,53 @@ CSV_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header; only the first line is read."""
-    return spark.read.options(header="true", inferSchema="false").csv(path).columns
+    return spark.read.options(header="true", inferSchema="false", escape='"').csv(path).columns
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``path``, grouped by their column names."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        found.setdefault(tuple(header_names(spark, file)), []).append(file)
+    return found
 
 
 def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TXNS,
                   blank_header: str = "row_id") -> DataFrame:
-    """Read CSV files with the declared schema, columns matched by header name."""
+    """Read CSV files with the declared schema, columns matched by each file's own header."""
     declared = {f.name: f for f in schema.fields}
-    names = [blank_header if n in ("", "_c0") else n for n in header_names(spark, path)]
-    missing = set(declared) - set(names)
-    if missing:
-        raise ValueError(f"CSV header lacks declared columns: {sorted(missing)}")
-    in_file_order = T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
-    df = spark.read.options(**CSV_OPTIONS).schema(in_file_order).csv(path)
-    return df.select(*[f.name for f in schema.fields])
+    tables = []
+    for header, files in files_by_header(spark, path).items():
+        names = [blank_header if n in ("", "_c0") else n for n in header]
+        missing = set(declared) - set(names)
+        if missing:
+            raise ValueError(f"CSV header lacks declared columns: {sorted(missing)}")
+        in_file_order = T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
+        df = spark.read.options(**CSV_OPTIONS).schema(in_file_order).csv(files)
+        tables.append(df.select(*[f.name for f in schema.fields]))
+    return reduce(DataFrame.union, tables)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str = "", sampling_ratio: float = 1.0) -> DataFrame:
+             null_value: str = "", sampling_ratio: float = 1.0, blank_header: str = "row_id") -> DataFrame:
     """Read CSV files with a header, with a declared schema or, without one, inferred types.
 
     Inference reads the data once more before the real scan (``sampling_ratio``
-    limits that pass); a declared schema avoids it and is what the jobs use.
+    limits that pass); a declared schema avoids it and is what the jobs use. A
+    first column without a name is called ``blank_header``.
     """
-    reader = spark.read.options(header="true", nullValue=null_value, mode="FAILFAST")
+    reader = spark.read.options(header="true", nullValue=null_value, mode="FAILFAST", escape='"', multiLine="true")
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
+    scanned = reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
+    return scanned.withColumnRenamed("_c0", blank_header)
 
 
 def ingest_card_csv(spark: SparkSession, path: str, target: str) -> DataFrame:

@@ -15,8 +15,10 @@ def spark():
         shuffle_partitions=8,
         extra={
             "spark.checkpoint.dir": scratch + "/checkpoints",
-            "bizlens.output.dir": scratch + "/tables",
+            "spark.bizlens.output.dir": scratch + "/tables",
             "spark.driver.memory": "4g",
+            # Plans are searched for table paths, which must not be cut short.
+            "spark.sql.maxMetadataStringLength": "10000",
         },
     )
     yield session

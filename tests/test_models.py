@@ -72,10 +72,11 @@ def test_predict_score_sign_gives_prediction(spark):
     assert all((r.score > 0) == (r.prediction == 1) for r in scored if abs(r.score) > 1e-9)
 
 
-def test_too_many_classes_refused(spark):
-    df = spark.range(models.MAX_CLASSES + 5).withColumnRenamed("id", "label")
-    with pytest.raises(ValueError):
-        models.weight_expression(df)
+def test_weights_balance_the_two_classes_and_skip_other_labels(spark):
+    df = spark.createDataFrame([(0,), (0,), (0,), (1,), (7,), (None,)], "label int")
+    weight, total = models.weight_expression(df)
+    got = {r.label: r.w for r in df.withColumn("w", weight).collect()}
+    assert total == 4 and got == {0: 4 / 6, 1: 2.0, 7: None, None: None}
 
 
 def test_compact_table_gives_the_same_vectors_as_the_matrix(spark, data_root):

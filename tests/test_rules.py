@@ -524,3 +524,15 @@ def test_hires_by_year_mean_skips_null_salaries(spark):
     ])
     got = [tuple(r) for r in workforce.hires_by_year(staff).collect()]
     assert got == [(2020, 3, Decimal("100.01")), (2021, 1, None), (None, 1, Decimal("50.00"))]
+
+
+def test_correlation_does_not_depend_on_row_order(spark):
+    from bizlens.operators import profiling
+
+    blank = spark.range(11_000).selectExpr("CAST(NULL AS BIGINT) AS card", "CAST(id AS DOUBLE) AS amt")
+    cards = spark.range(500).selectExpr("4000000000000000 + id * id AS card", "CAST(id % 7 AS DOUBLE) AS amt")
+    first, last = (
+        {(r.column_x, r.column_y): r.correlation for r in profiling.correlation(df.coalesce(1)).collect()}
+        for df in (blank.union(cards), cards.union(blank))
+    )
+    assert first == pytest.approx(last, abs=1e-12)
