@@ -81,6 +81,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, gram: int = 24) ->
         one = np.empty(len(order), np.int64)
         one[order] = order[new][np.cumsum(new) - 1] if len(order) else order
         chosen = order[new]
+        # Equal strings have equal anchors: a stretch alone with its anchor has nothing to be compared with.
+        smallest = np.full(len(data), repeats.LAST_ID)
+        differs = np.concatenate([[True], anchors[chosen][1:] != anchors[chosen][:-1], [True]])
+        alone = (differs[1:] & differs[:-1])[: len(chosen)]
+        single = chosen[alone]
+        smallest[repeats.expand(starts[single], sizes[single])] = np.repeat(owners[single], sizes[single])
+        chosen = chosen[~alone]
         total = np.cumsum(sizes[chosen] + 1)
         own = anchors[chosen]
         cuts, filled = [0], 0
@@ -88,7 +95,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, gram: int = 24) ->
             if total[at - 1] - filled >= SHARD_BYTES:
                 cuts.append(int(at))
                 filled = total[at - 1]
-        smallest = np.full(len(data), repeats.LAST_ID)
         for a, b in zip(cuts, [*cuts[1:], len(chosen)]):
             some = chosen[a:b]
             if len(some):
