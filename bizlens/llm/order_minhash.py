@@ -108,16 +108,50 @@ def edit_distance(a: list, b: list, band: int) -> int:
     return distance
 
 
+def _shared(one: np.ndarray, two: np.ndarray) -> int:
+    """How many values two arrays have in common, repeated ones counted as often as both have them."""
+    values, place = np.unique(np.concatenate([one, two]), return_inverse=True)
+    counts = [np.bincount(part, minlength=len(values)) for part in (place[: len(one)], place[len(one) :])]
+    return int(np.minimum(*counts).sum())
+
+
+def _chained_edits(one: np.ndarray, two: np.ndarray, band: int) -> int:
+    """Edits of one alignment that follows shared shingles in order: an upper bound of the distance."""
+    _, at, to = np.intersect1d(arrays.window_hashes(one, SHINGLE), arrays.window_hashes(two, SHINGLE), return_indices=True)
+    near = np.flatnonzero(np.abs(at - to) <= band)
+    near = near[np.argsort(at[near])]
+    at, to = at[near], to[near]
+    rising = np.ones(len(to), bool)
+    rising[1:] = to[1:] > np.maximum.accumulate(to)[:-1]
+    at, to = at[rising], to[rising]
+    if not len(at):
+        return max(len(one), len(two))
+    step, other = np.diff(at), np.diff(to)
+    # Shingles that overlap on different diagonals only vouch for their first word.
+    known = np.where((step == other) | (np.minimum(step, other) >= SHINGLE), SHINGLE, 1)
+    between = np.maximum(np.maximum(step, other) - known, 0).sum()
+    return int(between + max(at[0], to[0]) + max(len(one) - at[-1], len(two) - to[-1]) - SHINGLE)
+
+
 def similar(a: str, b: str, least: float) -> bool:
-    """Whether two texts align with edits to at most ``1 - least`` of the longer one's words."""
+    """Whether two texts align with edits to at most ``1 - least`` of the longer one's words.
+
+    Bounds from shared words and shingles decide most pairs; the others are aligned.
+    """
     words, bounds = _word_hashes(*arrays.text_arrays(pa.array([a, b])))
     one, two = words[: bounds[1]], words[bounds[1] :]
     longer = max(len(one), len(two))
     band = int((1 - least) * longer + 1e-9)
-    # Words that only one text has need an edit each, wherever they stand.
-    _, text_of = np.unique(words, return_inverse=True)
-    common = np.minimum(*(np.bincount(part, minlength=len(words)) for part in (text_of[: len(one)], text_of[len(one) :]))).sum()
-    return longer - common <= band and edit_distance(one.tolist(), two.tolist(), band) <= band
+    if longer - min(len(one), len(two)) > band:
+        return False
+    if _chained_edits(one, two, band) <= band:
+        return True
+    # An edit changes at most one word and two pairs of neighbouring words.
+    if longer - _shared(one, two) > band:
+        return False
+    if longer - 1 - _shared(arrays.window_hashes(one, 2), arrays.window_hashes(two, 2)) > 2 * band:
+        return False
+    return edit_distance(one.tolist(), two.tolist(), band) <= band
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
@@ -174,6 +208,23 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a``, ``b`` of document ids whose texts are similar."""
+
+    def verify(batches):
+        for batch in batches:
+            sides = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
+            keep = [a is not None and b is not None and similar(a, b, least) for a, b in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    # Many pairs can share their smaller id. It is joined last, when rows hold a
+    # text, so that adaptive execution sees the real size of such a group.
+    whole = docs.select("doc_id", "text")
+    compared = pairs.join(whole.toDF("b", "text_b"), "b").join(whole.toDF("a", "text_a"), "a")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {id_type}, b {id_type}").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int = 20, kept: int = 2) -> DataFrame:
     """``doc_id``, ``copy_of`` and ``class_id`` of every document.
 
@@ -185,22 +236,20 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int = 20,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _distinct_texts(docs, count, kept).checkpoint()
-    whole = docs.select("doc_id", "text")
-    compared = (
-        _candidates(texts)
-        .join(whole.toDF("a", "text_a"), "a")
-        .join(whole.toDF("b", "text_b"), "b")
-        .select("a", "b", "text_a", "text_b")
+    pairs = _candidates(texts).checkpoint()
+    # A large group is mostly tied together by links to its smallest member;
+    # pairs that share such a link need no comparison of their own.
+    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _verified(docs, nearest, least).checkpoint()
+    hub = lambda side: links.select(F.col("b").alias(side), F.col("a").alias(f"hub_{side}"))
+    others = (
+        pairs.join(nearest, ["a", "b"], "left_anti")
+        .join(hub("a"), "a", "left")
+        .join(hub("b"), "b", "left")
+        .where(F.coalesce("hub_a", "a") != F.coalesce("hub_b", "b"))
+        .select("a", "b")
     )
-
-    def verify(batches):
-        for batch in batches:
-            sides = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            keep = [a is not None and b is not None and similar(a, b, least) for a, b in sides]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    roots = smallest_members(compared.mapInArrow(verify, f"a {id_type}, b {id_type}"))
+    roots = smallest_members(links.union(_verified(docs, others, least)))
     classes = texts.join(roots, texts["doc_id"] == roots["id"], "left").select(
         "digest", F.col("doc_id").alias("copy_of"), F.coalesce("root", "doc_id").alias("class_id")
     )
