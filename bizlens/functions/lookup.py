@@ -1,13 +1,10 @@
 """Marking the rows of a large table whose key is in a set that is usually small.
 
 Load checks look for keys that repeat or reference nothing; on sound data
-there are none or a few. The key set is computed from distinct keys, cut off
-with a reliable checkpoint and counted, and the large table is then
-
-* not joined at all when the set is empty,
-* joined against a broadcast copy when the set has at most
-  ``max_broadcast_rows`` keys, so its rows are not shuffled,
-* joined with a shuffle join beyond that (adaptive execution splits a hot key).
+there are none or a few. The key set is computed from distinct keys and written
+as a table of its own, so that Spark knows its real size when it plans the join
+with the rows: a small set is broadcast and the rows stay where they are, a
+large one is joined by a shuffle in which adaptive execution splits a hot key.
 """
 
 from __future__ import annotations
@@ -17,28 +14,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.session import ensure_checkpoint_dir
-
-# Broadcast a key set only up to this many keys (ids and short codes: tens of MB).
-MAX_BROADCAST_ROWS = 1_000_000
+from bizlens.session import new_run_path
 
 
-def mark_keys(big: DataFrame, keys: DataFrame, big_cols, flag: str,
-              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def mark_keys(big: DataFrame, keys: DataFrame, big_cols, flag: str) -> DataFrame:
     """``big`` with boolean ``flag``: whether its ``big_cols`` equal a row of ``keys``.
 
     ``keys`` has one column per entry of ``big_cols``, in the same order. NULL
     never matches.
     """
     big_cols = list(big_cols)
-    ensure_checkpoint_dir(big.sparkSession)
+    spark = big.sparkSession
     names = [f"_key{i}" for i in range(len(big_cols))]
-    found = keys.toDF(*names).distinct().checkpoint()
-    n = found.count()
-    if n == 0:
-        return big.withColumn(flag, F.lit(False))
-    marked = found.withColumn(flag, F.lit(True))
-    side = F.broadcast(marked) if n <= max_broadcast_rows else marked
-    cond = reduce(lambda a, b: a & b, [big[c] == side[k] for c, k in zip(big_cols, names)])
-    return (big.join(side, cond, "left").drop(*names)
+    path = new_run_path(spark, "keys")
+    keys.toDF(*names).distinct().write.parquet(path)
+    marked = spark.read.parquet(path).withColumn(flag, F.lit(True))
+    cond = reduce(lambda a, b: a & b, [big[c] == marked[k] for c, k in zip(big_cols, names)])
+    return (big.join(marked, cond, "left").drop(*names)
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))

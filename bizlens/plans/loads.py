@@ -18,10 +18,8 @@ has been written, so a load that fails half-way leaves the previous load in
 place, and repeating a load replaces it by name.
 
 Key conflicts are found from key counts, and orphans from distinct child
-values without a parent; only those (usually few) keys are joined back to the
-rows: not at all when there are none, through a broadcast when they are few
-(a counted set), and through a shuffle join beyond that, which adaptive
-execution splits if one key is hot.
+values without a parent; only those (usually few) keys are written as a table
+and joined back to the rows. Spark plans that join by the table's real size.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.lookup import MAX_BROADCAST_ROWS, mark_keys
+from bizlens.functions.lookup import mark_keys
 from bizlens.session import new_run_path
 from bizlens.sources.catalog import point_table, with_defaults
 from bizlens.sources.schemas import (
@@ -59,28 +57,26 @@ def _record(df: DataFrame):
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
-def flag_key_conflicts(deduped: DataFrame, keys, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def flag_key_conflicts(deduped: DataFrame, keys) -> DataFrame:
     """Adds ``_bad``: true where the key is NULL or occurs in more than one row.
 
     Repeated keys are found from key counts alone; only they meet the rows
-    (see ``mark_keys``), so a table without conflicts is not joined at all.
+    (see ``mark_keys``).
     """
     keys = list(keys)
     repeated = (deduped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*keys))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return (mark_keys(deduped, repeated, keys, "_repeated", max_broadcast_rows)
+    return (mark_keys(deduped, repeated, keys, "_repeated")
             .withColumn("_bad", null_key | F.col("_repeated"))
             .select(*deduped.columns, "_bad"))
 
 
-def flag_orphans(child: DataFrame, refs, parents: dict[str, DataFrame],
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def flag_orphans(child: DataFrame, refs, parents: dict[str, DataFrame]) -> DataFrame:
     """Adds ``_missing``: the references of the row that match no parent (NULL if none).
 
     For each reference the distinct child values without a parent are found
-    first (an anti join of distinct keys); only those values meet the child
-    rows, so a table whose references all resolve is not joined at all.
+    first (an anti join of distinct keys); only those values meet the child rows.
     """
     out = child
     names = []
@@ -90,7 +86,7 @@ def flag_orphans(child: DataFrame, refs, parents: dict[str, DataFrame],
             values = values.where(~F.col(ccol).isin(list(none_values)))
         parent_keys = parents[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
         missing = values.distinct().join(parent_keys, F.col(ccol) == F.col("_pk"), "left_anti")
-        out = mark_keys(out, missing, [ccol], f"_miss{i}", max_broadcast_rows)
+        out = mark_keys(out, missing, [ccol], f"_miss{i}")
         names.append(F.when(F.col(f"_miss{i}"), F.lit(f"{ccol}->{parent}.{pcol}")))
     missing_refs = F.concat_ws(",", *names)
     return (out.withColumn("_missing", F.when(missing_refs != "", missing_refs))

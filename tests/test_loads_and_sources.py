@@ -152,7 +152,7 @@ def test_load_fills_missing_columns_with_declared_defaults(spark):
 def test_csv_files_keep_their_own_column_order_and_quoting(spark, tmp_path):
     from pyspark.sql import types as T
 
-    schema = T.StructType().add("row_id", "bigint").add("merchant", "string").add("category", "string")
+    schema = T.StructType().add("row_id", "long").add("merchant", "string").add("category", "string")
     (tmp_path / "a.csv").write_text(',merchant,category\n1,"A ""B"", C","two\nlines"\n')
     (tmp_path / "b.csv").write_text(',category,merchant\n2,food,back\\slash\n')
     got = sorted(tuple(r) for r in read_card_csv(spark, str(tmp_path), schema).collect())

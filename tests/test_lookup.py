@@ -1,4 +1,4 @@
-"""Marking rows by a small key set: the same flags whether skipped, broadcast or shuffled."""
+"""Marking rows by a key set: the same flags however Spark joins the set."""
 
 import pytest
 
@@ -15,28 +15,25 @@ def big(spark):
     return spark.createDataFrame(rows, "k long, s string, v long")
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_broadcast_and_shuffle_paths_agree(spark, big, limit):
+@pytest.mark.parametrize("threshold,join", [("10MB", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_join_follows_the_size_of_the_key_set(spark, big, threshold, join):
     keys = spark.createDataFrame([(3, "s0"), (3, "s1"), (49, "s2"), (None, "s0"), (3, "s0")],
                                  "k long, s string")
-    # Spark's own automatic broadcasts are off, as for large tables, so only
-    # the explicit broadcast of a counted key set can appear.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, threshold)
     try:
-        got = mark_keys(big, keys, ["k", "s"], "hit", max_broadcast_rows=limit)
+        got = mark_keys(big, keys, ["k", "s"], "hit")
         want = {r.v for r in big.collect() if r.k is not None and (r.k, r.s) in {(3, "s0"), (3, "s1"), (49, "s2")}}
         rows = got.collect()
         assert len(rows) == 1000
         assert {r.v for r in rows if r.hit} == want
-        assert ("BroadcastExchange" in _plan(got)) == (limit > 0)
+        assert join in _plan(got)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        for name in settings:
+            spark.conf.unset(name)
 
 
-def test_empty_key_set_skips_the_join(spark, big):
-    keys = spark.createDataFrame([], "k long")
-    got = mark_keys(big, keys, ["k"], "hit")
+def test_empty_key_set_marks_nothing(spark, big):
+    got = mark_keys(big, spark.createDataFrame([], "k long"), ["k"], "hit")
     assert got.where("hit").count() == 0 and got.count() == 1000
-    assert "Join" not in _plan(got)

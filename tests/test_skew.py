@@ -100,12 +100,15 @@ def _ancestors_of_scan(plan: str, table_marker: str):
 
 
 def _large_table_plan(spark, df) -> str:
-    """The physical plan with broadcasts off, as when every table is large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """The physical plan with broadcasts off, as when every table is large, and paths in full."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def test_plan_check_detects_a_raw_shuffle(spark, tmp_path):
