@@ -83,6 +83,20 @@ def roc_curve(scored: DataFrame, score: str = "prediction", label: str = "label"
     return origin.unionByName(pts)
 
 
+def precision_recall_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Rows flagged, frauds caught, precision and recall at each distinct score t (rows scoring >= t)."""
+    ensure_checkpoint_dir(scored.sparkSession)
+    per_score = (scored.where(F.col(score).isNotNull())
+                 .groupBy(F.col(score).cast("double").alias("threshold"))
+                 .agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col(label) == 1).alias("pos"))
+                 .checkpoint())
+    frauds = per_score.agg(F.sum("pos")).first()[0] or 0
+    flagged, caught = F.col("cum_all").cast("long"), F.col("cum_pos").cast("long")
+    return running_totals(per_score, [F.desc("threshold")], ["all", "pos"]).select(
+        "threshold", flagged.alias("flagged"), caught.alias("frauds_caught"),
+        (caught / flagged).alias("precision"), _rate(caught, frauds).alias("recall"))
+
+
 def _auc_of(per_score: DataFrame) -> DataFrame:
     """Trapezoid area from counts per distinct score; NULL when a class is absent.
 

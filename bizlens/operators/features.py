@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.ages import AGE_LABELS, age_group, age_in_years, transaction_year
 from bizlens.functions.regions import region_of
-from bizlens.session import ensure_checkpoint_dir
 
 # Columns removed before modelling: identifiers, weak numerics and wide text.
 DROPPED_COLUMNS = ("row_id", "cc_num", "merchant", "first", "last", "street", "city", "zip",
@@ -27,9 +26,6 @@ ENCODED_COLUMNS = ("category", "gender", "region", "age_group")
 TEST_FROM = dt.datetime(2026, 1, 1)
 TIME_COL = "trans_date_trans_time"
 
-# A one-hot column with more levels than this is refused rather than encoded.
-MAX_LEVELS = 10_000
-
 
 def drop_columns(df: DataFrame, cols=DROPPED_COLUMNS) -> DataFrame:
     """The table without identifiers, weak numeric columns and wide text columns."""
@@ -106,22 +102,14 @@ def fit_levels(train: DataFrame, cols=ENCODED_COLUMNS) -> Levels:
     """Distinct non-NULL values of each column on training rows, first one dropped.
 
     Text levels sort by code point, age bands by band order. The distinct
-    (column, value) pairs are computed in one pass over the rows and
-    checkpointed; their count per column is checked before the short level
-    lists are brought to the driver.
+    (column, value) pairs are computed in one pass over the rows. They come to
+    the driver because each is a feature of its own, as the columns of a table
+    do: encode columns that stand for categories, not names or ids.
     """
     derived = derive(train) if not set(cols) <= set(train.columns) else train
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    ensure_checkpoint_dir(train.sparkSession)
-    distinct = (derived.select(F.inline(pairs)).where(F.col("v").isNotNull())
-                .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-                .checkpoint())
-    per_column = distinct.groupBy("c").agg(F.count(F.lit(1)).alias("k"))
-    too_wide = [r["c"] for r in per_column.where(F.col("k") > MAX_LEVELS).collect()]
-    if too_wide:
-        raise ValueError(f"too many levels to one-hot encode: {too_wide}")
     found: dict[str, list[str]] = {c: [] for c in cols}
-    for row in distinct.select("c", "v").collect():
+    for row in derived.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().collect():
         found[row["c"]].append(row["v"])
     ordered = []
     for c in cols:

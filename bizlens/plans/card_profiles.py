@@ -14,6 +14,7 @@ from bizlens.functions.ages import AGE_EDGES, AGE_LABELS
 from bizlens.functions.regions import STATE_REGIONS
 from bizlens.operators import features, profiling
 from bizlens.session import new_run_path
+from bizlens.sources.catalog import point_table
 from bizlens.sources.schemas import CARD_TXNS
 from bizlens.sources.tables import CARD_TABLE, read_table
 
@@ -127,10 +128,16 @@ SUMMARY_SQL = "\nUNION ALL\n".join(
     for i, f in enumerate(CARD_TXNS.fields))
 
 
+#: Catalog name of the non-fraud rows of the last split.
+GENUINE_TABLE = "genuine_card_txns"
+
+
 def fraud_split_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fraud rows; the non-fraud rows are written as a second table in a new folder."""
+    """Fraud rows; the non-fraud rows become the catalog table ``genuine_card_txns``."""
     frauds, others = profiling.split_by_label(_cards(spark, base_dir))
-    others.write.mode("errorifexists").parquet(new_run_path(spark, "fraud_split", "non_fraud"))
+    path = new_run_path(spark, "fraud_split", "non_fraud")
+    others.write.mode("errorifexists").parquet(path)
+    point_table(spark, GENUINE_TABLE, path)
     return frauds
 
 

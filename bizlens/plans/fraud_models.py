@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators import evaluation, features, models
 from bizlens.session import new_run_path, output_path
+from bizlens.sources.catalog import point_table
 from bizlens.sources.tables import CARD_TABLE, read_table
 
 
@@ -26,12 +27,12 @@ def build_feature_table(spark: SparkSession, base_dir: str, path: str):
     """Fit levels on train rows, write the compact model input of all rows to ``path``.
 
     Returns (levels, table with ``features_vec`` and ``label_d``). The written
-    table holds amt and the four encoded text columns; the indicator vector is
-    assembled when the table is read.
+    table holds amt and the four encoded text columns in one folder for train
+    and one for test rows; the indicator vector is assembled when it is read.
     """
     cards = read_table(spark, base_dir, CARD_TABLE)
     levels = features.fit_levels(features.train_rows(cards))
-    features.compact(cards).write.mode("errorifexists").parquet(path)
+    features.compact(cards).write.mode("errorifexists").partitionBy("split").parquet(path)
     return levels, models.assemble(spark.read.parquet(path), levels)
 
 
@@ -151,6 +152,8 @@ def model_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MODEL_NAMES = ("logistic", "logistic_balanced", "random_forest")
+#: Catalog name of the test rows as the last detection job scored them.
+SCORED_TABLE = "scored_card_txns"
 
 
 def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,8 +162,8 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     The three models are fitted as concurrent Spark jobs over the same
     persisted training rows.
 
-    The scored test rows (one prediction column per model) are written below
-    the shared output folder; the comparison is computed from that table in
+    The scored test rows (one prediction column per model) become the
+    catalog table ``scored_card_txns``; the comparison is computed from it in
     one pass (rows counted per label and predictions).
     """
     run_root = new_run_path(spark, "fraud_detection_job")
@@ -187,5 +190,5 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
         scored = models.predict(model, scored, prediction=f"prediction_{name}")
     path = f"{run_root}/scored"
     scored.drop("features_vec").write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
+    written = point_table(spark, SCORED_TABLE, path)
     return evaluation.compare_predictions(written, {name: f"prediction_{name}" for name in MODEL_NAMES})

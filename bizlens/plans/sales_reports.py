@@ -25,7 +25,7 @@ def sales_orders_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ORDERS_BY_COUNTRY_SQL = """
 SELECT ship_country, count(*) AS total_orders
-FROM shop_orders GROUP BY ship_country ORDER BY total_orders DESC
+FROM shop_orders GROUP BY ship_country ORDER BY total_orders DESC, ship_country
 """
 
 

@@ -115,3 +115,37 @@ def test_saved_forest_scores_later_rows_like_the_fit(spark, data_root):
     assert levels == features.fit_levels(features.train_rows(read_table(spark, base, "card_txns")))
     with pytest.raises(LookupError):
         fraud_models.latest_model(spark, "no_such_model")
+
+
+def test_logistic_job_matches_newton_on_its_feature_matrix(spark, data_root):
+    import os
+
+    from bizlens.plans import card_profiles, fraud_models
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = [r for r in card_profiles.feature_matrix(spark, base).collect() if r.split == "train"]
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    weights = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    for job, w in ((fraud_models.model_logistic, np.ones(len(y))), (fraud_models.model_logistic_balanced, weights)):
+        got = [r.coefficient for r in job(spark, base).collect()]
+        assert np.allclose(got, _newton(x, y, w), atol=1e-4)
+
+
+def test_detection_report_counts_the_scores_it_publishes(spark, data_root):
+    import os
+
+    from bizlens.operators import features
+    from bizlens.plans import fraud_models
+    from bizlens.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.01")
+    report = fraud_models.fraud_detection_job(spark, base).collect()
+    assert sorted(r.model for r in report) == sorted(fraud_models.MODEL_NAMES)
+    scored = spark.table(fraud_models.SCORED_TABLE).toPandas()
+    assert len(scored) == features.test_rows(read_table(spark, base, "card_txns")).count()
+    for r in report:
+        predicted = scored[f"prediction_{r.model}"]
+        assert predicted.isin([0, 1]).all()
+        assert r.false_positives == ((predicted == 1) & (scored.label == 0)).sum()
+        assert r.false_negatives == ((predicted == 0) & (scored.label == 1)).sum()
+        assert abs(r.accuracy - (1 - (r.false_positives + r.false_negatives) / len(scored))) < 1e-12

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from bizlens.plans import (card_profiles as C, fraud_models as M, loads as L, sales_reports as S,
+from bizlens.plans import (card_profiles as C, fraud_models as M, loads as L, pattern_reports as P, sales_reports as S,
                            snapshots as SN, streams as ST, table_checks as T, table_writes as TW,
                            workforce_reports as W)
 from tests.compare import assert_same, duck
@@ -73,6 +73,9 @@ CASES = [
     (C.feature_region, C.REGION_FEATURE_SQL),
     (C.feature_one_hot, C.ONE_HOT_SQL),
     (M.model_class_weights, M.CLASS_WEIGHTS_SQL),
+    (P.sales_basket_pairs, P.BASKET_PAIRS_SQL),
+    (P.sales_cohort_retention, P.COHORT_RETENTION_SQL),
+    (P.fraud_common_purchase_point, P.COMMON_PURCHASE_POINT_SQL),
     (ST.card_txns_incremental_load, ST.INCREMENTAL_LOAD_SQL),
     (ST.fraud_daily_counts_stream, ST.DAILY_COUNTS_SQL),
 ]
@@ -94,6 +97,20 @@ def test_matches_sql(spark, data_root, connections, folder, job, sql):
     assert_same(job(spark, os.path.join(data_root, folder)), connections[folder], sql)
 
 
+ORDERED = ("sales_orders_by_country", "sales_orders_by_year", "sales_order_totals", "sales_products_per_category",
+           "fraud_counts_by_category")
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ORDERED], ids=lambda c: getattr(c, "__name__", ""))
+def test_rows_come_in_the_stated_order(spark, data_root, connections, job, sql):
+    assert_same(job(spark, os.path.join(data_root, "sf0.01")), connections["sf0.01"], sql, ordered=True)
+
+
+def test_split_publishes_the_genuine_rows(spark, data_root, connections):
+    C.fraud_split_by_label(spark, os.path.join(data_root, "odd"))
+    assert_same(spark.table(C.GENUINE_TABLE), connections["odd"], "SELECT * FROM card_txns WHERE is_fraud = 0")
+
+
 def test_feature_matrix_matches_sql(spark, data_root, connections):
     base = os.path.join(data_root, "sf0.01")
     got = sorted((r.row_id, r.split, r.label, tuple(r.features))
