@@ -71,7 +71,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, gram: int = 24) ->
         return windows.first, counts, windows.anchors, hashes, sizes, data
 
     def answer(anchors, owners, sizes, data):
+        """Windows with a smaller owner; a bucket is compared in pieces, each with all stretches of its anchors."""
         sizes = sizes.astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        piece = arrays.mix(anchors) % np.uint64(1 + len(data) // SHARD_BYTES)
+        found = [(np.zeros(0, np.int32),) * 2]
+        for number in np.unique(piece):
+            at = np.flatnonzero(piece == number)
+            item, offset = compare(anchors[at], owners[at], sizes[at], data[repeats.expand(starts[at], sizes[at])])
+            found.append((at[item].astype(np.int32), offset.astype(np.int32)))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def compare(anchors, owners, sizes, data):
         starts = np.cumsum(sizes) - sizes
         hashes = arrays.span_hashes(arrays.prefix_sums(arrays.byte_symbols(data)), starts, starts + sizes)
         # Equal stretches are sorted once, for their smallest owner.
