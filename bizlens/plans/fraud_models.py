@@ -11,6 +11,7 @@ scan. Train and test rows are split by transaction time.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -192,3 +193,39 @@ def fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     scored.drop("features_vec").write.mode("errorifexists").parquet(path)
     written = point_table(spark, SCORED_TABLE, path)
     return evaluation.compare_predictions(written, {name: f"prediction_{name}" for name in MODEL_NAMES})
+
+
+def fraud_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the balanced logistic model before each calendar quarter and test it on that quarter.
+
+    Levels, weights and coefficients come from earlier rows only. Quarters not
+    preceded by rows of both classes have no model. The features are written
+    once, one folder for each quarter, so each fit reads only what lies before.
+    """
+    path = new_run_path(spark, "fraud_model_backtest")
+    (features.derive(read_table(spark, base_dir, CARD_TABLE))
+     .select(F.trunc(features.TIME_COL, "quarter").alias("quarter"), F.col("is_fraud").alias("label"),
+             F.col("amt").cast("double").alias("amt"), *features.ENCODED_COLUMNS)
+     .write.mode("errorifexists").partitionBy("quarter").parquet(path))
+    table = spark.read.schema("label int, amt double, category string, gender string, region string, "
+                              "age_group string, quarter date").parquet(path)
+    firsts = table.groupBy("label").agg(F.min("quarter").alias("first")).where("label IN (0, 1)").collect()
+    quarters = [r.quarter for r in table.where("quarter IS NOT NULL").select("quarter").distinct().collect()]
+    tested = [q for q in sorted(quarters) if len(firsts) == 2 and all(r["first"] < q for r in firsts)]
+
+    def test(quarter) -> DataFrame:
+        train = table.where(F.col("quarter") < F.lit(quarter))
+        levels = features.fit_levels(train)
+        model = _fit_logistic(spark, models.assemble(train, levels), True)
+        rows = models.assemble(table.where(F.col("quarter") == F.lit(quarter)), levels)
+        flagged, label = F.col("score") > 0, F.col("label")
+        return models.predict(model, rows, score="score").agg(
+            F.lit(quarter).alias("quarter"), F.lit(train.count()).cast("bigint").alias("train_rows"),
+            F.count(F.lit(1)).alias("test_rows"), F.count_if(label == 1).alias("frauds"),
+            F.count_if((label == 1) & flagged).alias("frauds_caught"),
+            F.count_if((label == 0) & flagged).alias("false_positives"))
+
+    none = spark.createDataFrame([], "quarter date, train_rows bigint, test_rows bigint, frauds bigint, "
+                                     "frauds_caught bigint, false_positives bigint")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.union, pool.map(test, tested), none)

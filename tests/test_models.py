@@ -149,3 +149,31 @@ def test_detection_report_counts_the_scores_it_publishes(spark, data_root):
         assert r.false_positives == ((predicted == 1) & (scored.label == 0)).sum()
         assert r.false_negatives == ((predicted == 0) & (scored.label == 1)).sum()
         assert abs(r.accuracy - (1 - (r.false_positives + r.false_negatives) / len(scored))) < 1e-12
+
+
+def test_backtest_matches_newton_in_each_quarter(spark, data_root):
+    import os
+
+    from bizlens.functions.ages import AGE_LABELS
+    from bizlens.operators import features
+    from bizlens.plans import fraud_models
+    from bizlens.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = features.derive(read_table(spark, base, "card_txns")).select(
+        F.trunc(features.TIME_COL, "quarter").alias("quarter"), "is_fraud", "amt", *features.ENCODED_COLUMNS).toPandas()
+    got = {r.quarter: r for r in fraud_models.fraud_model_backtest(spark, base).collect()}
+    assert set(got) == {q for q in rows.quarter.unique() if rows[rows.quarter < q].is_fraud.nunique() == 2}
+    for quarter, r in got.items():
+        train, test = rows[rows.quarter < quarter], rows[rows.quarter == quarter]
+        found = {c: sorted(train[c].dropna().unique()) for c in features.ENCODED_COLUMNS}
+        found["age_group"].sort(key=list(AGE_LABELS).index)
+        vectors = lambda part: np.column_stack(
+            [part.amt, *((part[c] == v).astype(float) for c in found for v in found[c][1:])])
+        y = train.is_fraud.to_numpy()
+        weights = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+        score = vectors(test) @ _newton(vectors(train), y, weights)
+        fraud = test.is_fraud.to_numpy() == 1
+        assert (r.train_rows, r.test_rows, r.frauds) == (len(train), len(test), fraud.sum())
+        assert (fraud & (score > 1e-3)).sum() <= r.frauds_caught <= (fraud & (score > -1e-3)).sum()
+        assert (~fraud & (score > 1e-3)).sum() <= r.false_positives <= (~fraud & (score > -1e-3)).sum()
