@@ -4,7 +4,9 @@ A sketch takes the few smallest hashes of a document's word shingles, each
 labelled with its occurrence, and keeps them in the order of the text, so that
 it agrees for texts that share shingles in the same order. Documents with an
 equal sketch are compared with two others of its bucket, by an alignment of
-their words within a band around the diagonal.
+their words within a band around the diagonal. Where that leaves several classes
+in a bucket, as among pages of one template, its documents meet again on their
+rarest shingles.
 """
 
 from __future__ import annotations
@@ -42,31 +44,43 @@ def _labelled(shingles: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return arrays.mix(shingles)
 
 
+def _text_shingles(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labelled shingles of all texts, the text each belongs to, and the number of words of each text."""
+    words, bounds = _word_hashes(*arrays.text_arrays(texts))
+    n_words = np.diff(bounds)
+    owner = np.repeat(np.arange(len(n_words)), np.maximum(n_words - SHINGLE + 1, 0))
+    if not len(owner):
+        return np.zeros(0, np.uint64), owner, n_words
+    fits = np.flatnonzero(arrays.starts_within(bounds, SHINGLE))
+    return _labelled(arrays.window_hashes(words, SHINGLE)[fits], owner), owner, n_words
+
+
 def sketches(texts, count: int, kept: int) -> tuple[np.ndarray, np.ndarray]:
     """``count`` sketches per text of ``kept`` shingles each, and the number of words.
 
     Texts with fewer than five words have sketches of 0.
     """
-    words, bounds = _word_hashes(*arrays.text_arrays(texts))
-    n_words = np.diff(bounds)
+    values, owner, n_words = _text_shingles(texts)
     result = np.zeros((len(n_words), count), np.uint64)
-    fits = np.flatnonzero(arrays.starts_within(bounds, SHINGLE))
-    if not len(fits):
+    if not len(values):
         return result, n_words
-    owner = np.repeat(np.arange(len(n_words)), np.maximum(n_words - SHINGLE + 1, 0))
-    values = _labelled(arrays.window_hashes(words, SHINGLE)[fits], owner)
     sizes = np.bincount(owner, minlength=len(n_words))
     filled = np.flatnonzero(sizes)
     sizes = sizes[filled]
     heads = np.cumsum(sizes) - sizes
-    for number in range(count):
-        drawn = arrays.mix(values * np.uint64(2 * number + 0x9E3779B1))
+    # Each drawn hash ends in its own place, so that the smallest one tells where it stands.
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    place = np.arange(len(values), dtype=np.uint64)
+    factors = arrays.mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    drawn = np.empty_like(values)
+    for number, factor in enumerate(factors):
+        np.multiply(values, factor, out=drawn)
+        drawn &= ~low
+        drawn |= place
         places = np.zeros((len(filled), kept), np.int64)
         for rank in range(kept):
-            least = np.minimum.reduceat(drawn, heads)
-            hit = np.flatnonzero(drawn == np.repeat(least, sizes))
-            places[:, rank] = hit[np.searchsorted(hit, heads)]
-            drawn[hit] = _TOP
+            places[:, rank] = np.minimum.reduceat(drawn, heads) & low
+            drawn[places[:, rank]] |= ~low
         places.sort(axis=1)
         key = np.full(len(filled), number + 1, np.uint64)
         for rank in range(kept):
@@ -160,52 +174,132 @@ def _with_digest(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", digest.alias("digest"))
 
 
-def _distinct_texts(docs: DataFrame, count: int, kept: int) -> DataFrame:
-    """Of each text with words: ``digest``, smallest ``doc_id``, ``n_words`` and sketches."""
+def _shared_buckets(docs: DataFrame, count: int, kept: int) -> DataFrame:
+    """``key``, ``n_words`` and ``doc_id`` of the texts in buckets of two or more different texts.
+
+    Equal texts appear once, under their smallest id. Most sketches occur only
+    once, so buckets are sorted and cut down in one pass over a single shuffle.
+    """
 
     def sketch(batches):
         for batch in batches:
             for part in arrays.slices(batch):
                 keys, n_words = sketches(part.column("text"), count, kept)
-                flat = pa.array(keys.view(np.int64).ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, count), pa.int32()), flat)
-                columns = [part.column("digest"), part.column("doc_id"), pa.array(n_words), lists]
-                yield pa.RecordBatch.from_arrays(columns, names=["digest", "doc_id", "n_words", "keys"])
+                row = np.repeat(np.flatnonzero(keys[:, 0]), count)
+                columns = [pa.array(keys[keys[:, 0] != 0].view(np.int64).ravel()), part.column("hash").take(pa.array(row))]
+                columns += [pa.array(n_words[row]), part.column("doc_id").take(pa.array(row))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "hash", "n_words", "doc_id"])
+
+    def shared(batches):
+        last, met = None, False  # The last text so far, and whether its bucket holds one before it.
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            keys, texts = rows.column("key").to_numpy(), rows.column("hash").to_numpy()
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])])
+            rows, keys = rows.filter(pa.array(new)).combine_chunks(), keys[new]
+            same = keys[1:] == keys[:-1]
+            before = np.concatenate([[met], same])
+            keep = before[:-1] | same
+            last, met = rows.slice(len(keys) - 1).to_batches()[0], bool(before[-1])
+            yield from rows.slice(0, len(keys) - 1).filter(pa.array(keep)).select(names).to_batches()
+        if met:
+            yield last.select(names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"digest string, doc_id {id_type}, n_words bigint, keys array<bigint>"
-    sketched = _with_digest(docs).where("digest IS NOT NULL").mapInArrow(sketch, schema)
-    first = F.min(F.struct("doc_id", "n_words", "keys")).alias("text")
-    return sketched.groupBy("digest").agg(first).select("digest", "text.*")
+    names = ["key", "n_words", "doc_id"]
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    buckets = texts.mapInArrow(sketch, f"key bigint, hash bigint, n_words bigint, doc_id {id_type}")
+    ordered = buckets.repartition("key").sortWithinPartitions("key", "hash", "doc_id")
+    return ordered.mapInArrow(shared, f"key bigint, n_words bigint, doc_id {id_type}")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(buckets: DataFrame) -> DataFrame:
     """Pairs to compare: in each bucket, every document with the first and with its neighbour.
 
     Neighbours are next in length, which near copies almost share. Buckets are
     cut by ranges of their rows, so a large one is spread over many tasks.
+    ``crowded`` tells whether the pair shares a bucket with a third document.
     """
-    buckets = texts.select(F.explode("keys").alias("key"), "n_words", "doc_id").where("key <> 0")
-    firsts = buckets.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = buckets.join(firsts.drop("size"), "key")
+    firsts = buckets.groupBy("key").agg(F.min("doc_id").alias("first"), (F.count("*") > 2).alias("crowded"))
+    shared = buckets.join(firsts, "key")
 
     def neighbours(batches):
         last_key = last_id = None
         for batch in batches:
-            keys, ids = batch.column("key").to_pylist(), batch.column("doc_id").to_pylist()
+            columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "first", "crowded")]
             pairs = []
-            for key, doc_id, first in zip(keys, ids, batch.column("first").to_pylist()):
-                pairs.append((first, doc_id))
+            for key, doc_id, first, crowded in zip(*columns):
+                pairs.append((first, doc_id, crowded))
                 if key == last_key:
-                    pairs.append((last_id, doc_id))
+                    pairs.append((last_id, doc_id, crowded))
                 last_key, last_id = key, doc_id
-            kind = batch.column("doc_id").type
-            yield pa.RecordBatch.from_arrays([pa.array(side, kind) for side in zip(*pairs)], names=["a", "b"])
+            kinds = [batch.column("doc_id").type] * 2 + [pa.bool_()]
+            sides = zip(*pairs) if pairs else [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(*side) for side in zip(sides, kinds)], names=["a", "b", "crowded"])
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    id_type = buckets.schema["doc_id"].dataType.simpleString()
     ranged = shared.repartitionByRange("key", "n_words", "doc_id").sortWithinPartitions("key", "n_words", "doc_id")
-    pairs = ranged.mapInArrow(neighbours, f"a {id_type}, b {id_type}")
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = ranged.mapInArrow(neighbours, f"a {id_type}, b {id_type}, crowded boolean").where("a <> b")
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "crowded")
+    return ordered.groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
+
+
+def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of the documents in crowded buckets that hold several classes.
+
+    Every member of a bucket is paired with its first one, so such a bucket
+    shows as a pair of two classes.
+    """
+    of = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+    known = pairs.where("crowded").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    known = known.select("a", "b", F.coalesce("root_a", "a").alias("class_a"), F.coalesce("root_b", "b").alias("class_b"))
+    both = known.union(known.select("b", "a", "class_b", "class_a")).toDF("node", "doc_id", "class_node", "class_id")
+    mixed = both.where("class_node <> class_id").select("node").distinct()
+    return both.join(mixed, "node", "left_semi").select("doc_id", "class_id").distinct()
+
+
+def _rare_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of different classes that share one of their rarest shingles.
+
+    Two texts whose shingles are ``least`` similar differ in at most ``1 - least``
+    of either one's shingles. If all texts order their shingles alike, one more
+    than that from the front must hold a common one. With rare shingles in front,
+    text of a template brings no pages together unless it makes them similar.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches):
+        for batch in batches:
+            for part in arrays.slices(batch):
+                values, owner, _ = _text_shingles(part.column("text"))
+                columns = [part.column(name).take(pa.array(owner)) for name in ("doc_id", "class_id")]
+                size = np.bincount(owner, minlength=part.num_rows)[owner]
+                columns = [pa.array(values.view(np.int64)), *columns, pa.array(size, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc_id", "class_id", "size"])
+
+    rows = texts.mapInArrow(cut, f"shingle bigint, doc_id {id_type}, class_id {id_type}, size bigint")
+    mixed = F.min("class_id") != F.max("class_id")
+    known = rows.groupBy("shingle").agg(F.count("*").alias("holders"), mixed.alias("mixed")).where("holders > 1")
+    ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle", "mixed")))
+    # Shingles of one text only come first; they use up places but can't meet others.
+    places = F.expr(f"cast(size - ceil({least!r}D * size - 1e-9D) + 1 - (size - size(shingles)) as int)")
+    front = (
+        rows.join(known, "shingle")
+        .groupBy("doc_id", "class_id", "size")
+        .agg(ordered.alias("shingles"))
+        .select("doc_id", "class_id", "size", F.explode(F.slice("shingles", 1, F.greatest(places, F.lit(0)))).alias("front"))
+        .where("front.mixed")
+        .select("front.shingle", "doc_id", "class_id", "size")
+        .checkpoint()
+    )
+    # Classes are matched before documents, so that members of one class never meet.
+    classes = front.select("shingle", F.col("class_id").alias("class_b")).distinct()
+    others = front.toDF("shingle", "b", "class_b", "size_b")
+    met = front.join(classes, "shingle").where("class_id < class_b").join(others, ["shingle", "class_b"])
+    met = met.where(F.least("size", "size_b") >= F.lit(least) * F.greatest("size", "size_b") - 1e-9)
+    return met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -235,8 +329,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int = 20,
     id are one document with several texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = _distinct_texts(docs, count, kept).checkpoint()
-    pairs = _candidates(texts).checkpoint()
+    pairs = _candidates(_shared_buckets(docs, count, kept).checkpoint()).checkpoint()
     # A large group is mostly tied together by links to its smallest member;
     # pairs that share such a link need no comparison of their own.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -250,6 +343,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int = 20,
         .select("a", "b")
     )
     roots = smallest_members(links.union(_verified(docs, others, least)))
+    unsettled = _unsettled(pairs, roots).checkpoint()
+    if not unsettled.isEmpty():
+        left = docs.select("doc_id", "text").join(unsettled, "doc_id").checkpoint()
+        roots = smallest_members(roots.union(_verified(left, _rare_pairs(left, least), least)))
+    texts = _with_digest(docs).where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     classes = texts.join(roots, texts["doc_id"] == roots["id"], "left").select(
         "digest", F.col("doc_id").alias("copy_of"), F.coalesce("root", "doc_id").alias("class_id")
     )
