@@ -11,6 +11,8 @@ rarest shingles.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,6 +57,17 @@ def _text_shingles(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _labelled(arrays.window_hashes(words, SHINGLE)[fits], owner), owner, n_words
 
 
+def sketch_count(least: float, kept: int, missed: float = 0.01) -> int:
+    """Sketches needed so that about ``missed`` of the pairs just ``least`` similar share none.
+
+    Changed words scattered over a text spoil the most shingles: one survives
+    only if all its words do.
+    """
+    intact = least**SHINGLE
+    equal = (intact / (2 - intact)) ** kept
+    return 1 if equal >= 1 - missed else math.ceil(math.log(missed) / math.log(1 - equal))
+
+
 def sketches(texts, count: int, kept: int) -> tuple[np.ndarray, np.ndarray]:
     """``count`` sketches per text of ``kept`` shingles each, and the number of words.
 
@@ -319,17 +332,18 @@ def _verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {id_type}, b {id_type}").distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int = 20, kept: int = 2) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int | None = None, kept: int = 2) -> DataFrame:
     """``doc_id``, ``copy_of`` and ``class_id`` of every document.
 
     ``copy_of`` is the smallest id with exactly the same text; ``class_id`` the
     smallest id among all documents connected by near-duplicate links. Exact
     copies are compared once. Texts without words, NULL included, are classes of
     their own; texts below five words have only exact copies. Rows that share an
-    id are one document with several texts.
+    id are one document with several texts. ``count`` sketches are drawn from each
+    text, by default as many as ``least`` needs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    pairs = _candidates(_shared_buckets(docs, count, kept).checkpoint()).checkpoint()
+    pairs = _candidates(_shared_buckets(docs, count or sketch_count(least, kept), kept).checkpoint()).checkpoint()
     # A large group is mostly tied together by links to its smallest member;
     # pairs that share such a link need no comparison of their own.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")

@@ -27,3 +27,10 @@ def test_copies_among_pages_of_one_template_stay_together(spark):
     pages = [shell[:76] + [f"own{page}x{i}" for i in range(48)] + shell[76:] for page in range(100)]
     copies = [_changed(page, range(80, 120, 10)) for page in pages]
     assert _split(spark, pages, copies, count=8) == ([], 100)
+
+
+def test_copies_with_a_fifth_of_their_words_changed_are_found(spark):
+    draw = random.Random(2)
+    texts = [[f"own{text}x{i}" for i in range(300)] for text in range(60)]
+    split, _ = _split(spark, texts, [_changed(words, draw.sample(range(300), 60)) for words in texts])
+    assert len(split) <= 2
