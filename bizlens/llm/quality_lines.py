@@ -37,14 +37,17 @@ class LineRules:
 
     ``symbol_share``: symbols per word from which a line fails; ``shout_share``:
     share of '!' per word; ``bar_share``: share of '|' separators per word that
-    marks navigation; ``min_words``: fewer words fail unless the line ends like a
-    sentence; ``max_lost``: share of word characters a document may lose.
+    marks navigation; ``phrase_share``: share of a line's words in boilerplate
+    phrases from which it fails, so that a long text may mention one;
+    ``min_words``: fewer words fail unless the line ends like a sentence;
+    ``max_lost``: share of word characters a document may lose.
     ``min_document_words`` and ``max_repeat_percent`` reject whole documents.
     """
 
     symbol_share: float = 0.3
     shout_share: float = 0.5
     bar_share: float = 0.25
+    phrase_share: float = 0.1
     min_words: int = 4
     max_lost: float = 0.5
     min_document_words: int = 20
@@ -96,13 +99,16 @@ def _measure(texts, rules: LineRules) -> tuple[dict[str, np.ndarray], list[str]]
     tail = np.zeros(len(lines.starts), np.uint8)
     tail[filled] = data[words.ends[first_word[filled] + line_words[filled] - 1] - 1]
     bad |= (line_words < rules.min_words) & ~arrays.byte_table(b".!?:;\"')")[tail]
+    in_phrases = np.zeros(len(lines.starts), np.int64)
     lowered = data.tobytes().lower()
     for phrase in BOILERPLATE:
         at = lowered.find(phrase.encode())
         while at >= 0:
             line = np.searchsorted(lines.starts, at, "right") - 1
-            bad[line] |= at + len(phrase) <= lines.ends[line]
+            if at + len(phrase) <= lines.ends[line]:
+                in_phrases[line] += len(phrase.split())
             at = lowered.find(phrase.encode(), at + 1)
+    bad |= (in_phrases > 0) & (in_phrases >= rules.phrase_share * line_words)
     bad &= line_words > 0
 
     word_chars = np.diff(letters[offsets])
