@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
-A document is read through windows as long as each benchmark item. Windows and
-items get SimHash fingerprints of their five-word shingles. Fingerprints are
+A document is read through windows as long as each benchmark item; one that is
+shorter than the item is a single window. Windows and items get SimHash fingerprints of their five-word shingles. Fingerprints are
 cut into one block more than the radius, so two within the radius agree on at
 least one block; items found by a block are then compared exactly, by the
 weighted Jaccard similarity of their shingles.
@@ -110,27 +110,26 @@ class LeakFinder:
             best: dict[int, tuple] = {}
             for size in sorted(set().union(*(self.sizes_of[s] for s in set(shingles[cluster].tolist())))):
                 low, high = max(start, cluster[0] - size + 1), min(stop, cluster[-1] + size)
-                if high - low < size:
-                    continue
+                width = min(size, high - low)  # Less than the item only if the whole document is.
                 here = np.zeros(high - low + 1, np.int64)
                 here[cluster - low + 1] = 1
                 held = np.cumsum(here)
-                wanted = np.flatnonzero(held[size:] - held[:-size] >= self.least * size)
+                wanted = np.flatnonzero(held[width:] - held[:-width] >= self.least * size)
                 if not len(wanted):
                     continue
-                first, last = int(wanted[0]), int(wanted[-1]) + size
-                prints = _fingerprints(shingles[low + first : low + last], size)
+                first, last = int(wanted[0]), int(wanted[-1]) + width
+                prints = _fingerprints(shingles[low + first : low + last], width)
                 group, index = self.by_size[size]
                 for window in wanted.tolist():
                     near = index.near(prints[window - first])
                     if not len(near):
                         continue
-                    own = Counter(shingles[low + window : low + window + size].tolist())
+                    own = Counter(shingles[low + window : low + window + width].tolist())
                     for item in (group[number] for number in near):
                         both = (own & item.counts).total()
-                        similarity = both / (2 * size - both)
+                        similarity = both / (size + width - both)
                         if similarity >= self.least and similarity > best.get(item.item_id, (0,))[0]:
-                            best[item.item_id] = similarity, int(low + window - start), size + SHINGLE - 1
+                            best[item.item_id] = similarity, int(low + window - start), width + SHINGLE - 1
             found += [(text, item, first, size, similarity) for item, (similarity, first, size) in best.items()]
         strongest: dict[tuple, tuple] = {}
         for leak in found:
