@@ -16,9 +16,6 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Bytes of text handled at once inside a task; longer single texts are handled alone.
 SLICE_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
 
 def text_arrays(column) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its texts; NULL counts as empty."""
@@ -88,43 +85,92 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Spans of any length are hashed modulo this prime. Sums modulo a power of two agree
+#: for long sequences that follow a doubling pattern, such as abbabaab...
+_PRIME = np.uint64((1 << 61) - 1)
+_LOW31, _LOW30 = np.uint64((1 << 31) - 1), np.uint64((1 << 30) - 1)
+_SHIFT31, _SHIFT30, _SHIFT61 = np.uint64(31), np.uint64(30), np.uint64(61)
+_ROOT = 0x1E3779B97F4A7C15
+#: Symbols summed at once, so that all steps stay in the processor's cache.
+_PIECE = 1 << 13
+_powers: dict[int, np.ndarray] = {}
 
 
-def _power(kind: str, size: int) -> np.ndarray:
-    if len(_powers[kind]) < size:
-        base = _BASE if kind == "up" else _BASE_INVERSE
-        steps = np.full(max(size, 1 << 16), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:size]
+def _shifted(values: np.ndarray) -> np.ndarray:
+    """``values`` times 2^31, below 2^62 and right modulo the prime."""
+    return (values >> _SHIFT30) + ((values & _LOW30) << _SHIFT31)
+
+
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """The remainder of ``values`` modulo the prime."""
+    values = (values & _PRIME) + (values >> _SHIFT61)
+    return np.minimum(values, values - _PRIME)  # Below the prime, the difference wraps around and is larger.
+
+
+def _times(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Products of remainders modulo the prime."""
+    high_one, low_one, high_two, low_two = one >> _SHIFT31, one & _LOW31, two >> _SHIFT31, two & _LOW31
+    total = _shifted(high_one * low_two + low_one * high_two)
+    total += high_one * high_two * np.uint64(2)
+    return _reduced(_reduced(total) + low_one * low_two)
+
+
+def _power(base: int, size: int) -> np.ndarray:
+    """At least ``size`` powers of ``base`` modulo the prime, from the zeroth."""
+    table = _powers.get(base, np.ones(1, np.uint64))
+    while len(table) < size:
+        table = np.concatenate([table, _times(table, np.full(1, pow(base, len(table), int(_PRIME)), np.uint64))])
+    _powers[base] = table
+    return table[:size]
 
 
 def prefix_sums(symbols: np.ndarray) -> np.ndarray:
-    """Sums from which ``span_hashes`` reads the hash of any span of ``symbols``."""
+    """Sums from which ``span_hashes`` reads the hash of any span; symbols lie between 1 and 2^31."""
+    power = _power(_ROOT, len(symbols))
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * _power("up", len(symbols)), out=sums[1:])
+    for start in range(0, len(symbols), _PIECE):
+        factor, symbol = power[start : start + _PIECE], symbols[start : start + _PIECE]
+        terms = _shifted((factor >> _SHIFT31) * symbol)
+        terms += (factor & _LOW31) * symbol
+        terms = (terms & _PRIME) + (terms >> _SHIFT61)
+        total = _shifted(np.cumsum(terms >> _SHIFT31))
+        total += np.cumsum(terms & _LOW31) + sums[start]
+        sums[start + 1 : start + 1 + len(total)] = _reduced(total)
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans; equal spans have equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
+    back = _power(pow(_ROOT, -1, int(_PRIME)), len(sums))
+    return mix(_times(_reduced(sums[ends] + _PRIME - sums[starts]), back[starts]))
 
 
 def byte_symbols(data: np.ndarray) -> np.ndarray:
-    """A 64-bit symbol for each byte."""
-    return _SYMBOLS[data]
+    """A symbol for each byte."""
+    return data.astype(np.uint64) + np.uint64(1)
+
+
+_BASE = 0x9E3779B97F4A7C15
+_steps: dict[int, np.ndarray] = {}
+
+
+def _step(base: int, size: int) -> np.ndarray:
+    """At least ``size`` powers of ``base`` modulo 2^64, from the zeroth."""
+    if len(_steps.get(base, ())) < size:
+        steps = np.full(max(size, 1 << 16), base, np.uint64)
+        steps[0] = 1
+        _steps[base] = np.cumprod(steps)
+    return _steps[base][:size]
 
 
 def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every ``size`` consecutive symbols, by first position."""
+    """Hash of every ``size`` consecutive symbols, by first position; for windows of at most a few hundred."""
     count = len(symbols) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    sums = prefix_sums(symbols)
-    return mix((sums[size:] - sums[:count]) * _power("down", count))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * _step(_BASE, len(symbols)), out=sums[1:])
+    return mix((sums[size:] - sums[:count]) * _step(pow(_BASE, -1, 1 << 64), count))
 
 
 def starts_within(bounds: np.ndarray, size: int) -> np.ndarray:

@@ -12,12 +12,14 @@ from bizlens.llm import (
     bpe,
     byte_repeats,
     decontaminate,
+    fingerprint_grid,
     hash_tree,
     licenses,
     order_minhash,
     phrase_repeats,
     quality_lines,
     secret_index,
+    vector_codes,
     warc,
 )
 from bizlens.session import new_run_path
@@ -99,3 +101,13 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the decoded text."""
     tokens = bpe.read_tokens(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     return bpe.token_digests(read_table(spark, base_dir, "documents"), tokens)
+
+
+def vector_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte code and coding error of each embedding."""
+    return vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings")).drop("label")
+
+
+def near_copy_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the component of near copies it belongs to."""
+    return fingerprint_grid.near_copies(read_table(spark, base_dir, "documents"))
