@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bizlens.session import ensure_checkpoint_dir
 
+#: Links that one task handles. Most link tables are small; more tasks than they need only write more files.
+TASK_LINKS = 1 << 20
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each larger neighbour of a node to the smallest node around it."""
@@ -37,5 +40,6 @@ def smallest_members(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links
-        before = state
-        links = _small_star(_large_star(links).distinct()).distinct().checkpoint()
+        before, tasks = state, 1 + state[0] // TASK_LINKS
+        links = _large_star(links.coalesce(tasks)).coalesce(tasks).distinct().coalesce(tasks)
+        links = _small_star(links).coalesce(tasks).distinct().coalesce(tasks).checkpoint()

@@ -23,6 +23,8 @@ from bizlens.llm.components import smallest_members
 from bizlens.session import ensure_checkpoint_dir
 
 SHINGLE = 5
+#: Counters by which shingles are ordered from rare to common.
+COUNTERS = 1 << 20
 _TOP = np.uint64((1 << 64) - 1)
 
 
@@ -142,6 +144,11 @@ def _shared(one: np.ndarray, two: np.ndarray) -> int:
     return int(np.minimum(*counts).sum())
 
 
+def _alike(one: int, two: int, least: float) -> bool:
+    """Whether texts of so many words can align with edits to ``1 - least`` of the longer one's words."""
+    return abs(one - two) <= int((1 - least) * max(one, two) + 1e-9)
+
+
 def _chained_edits(one: np.ndarray, two: np.ndarray, band: int) -> int:
     """Edits of one alignment that follows shared shingles in order: an upper bound of the distance."""
     _, at, to = np.intersect1d(arrays.window_hashes(one, SHINGLE), arrays.window_hashes(two, SHINGLE), return_indices=True)
@@ -169,7 +176,7 @@ def similar(a: str, b: str, least: float) -> bool:
     one, two = words[: bounds[1]], words[bounds[1] :]
     longer = max(len(one), len(two))
     band = int((1 - least) * longer + 1e-9)
-    if longer - min(len(one), len(two)) > band:
+    if not _alike(len(one), len(two), least):
         return False
     if _chained_edits(one, two, band) <= band:
         return True
@@ -228,35 +235,38 @@ def _shared_buckets(docs: DataFrame, count: int, kept: int) -> DataFrame:
     return ordered.mapInArrow(shared, f"key bigint, n_words bigint, doc_id {id_type}")
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
+def _candidates(buckets: DataFrame, least: float) -> DataFrame:
     """Pairs to compare: in each bucket, every document with the first and with its neighbour.
 
     Neighbours are next in length, which near copies almost share. Buckets are
     cut by ranges of their rows, so a large one is spread over many tasks.
-    ``crowded`` tells whether the pair shares a bucket with a third document.
+    ``crowded`` tells whether the pair shares a bucket with a third document,
+    ``alike`` whether the numbers of words allow the texts to be ``least`` similar.
     """
-    firsts = buckets.groupBy("key").agg(F.min("doc_id").alias("first"), (F.count("*") > 2).alias("crowded"))
-    shared = buckets.join(firsts, "key")
+    first = F.min(F.struct("doc_id", F.col("n_words").alias("words")))
+    firsts = buckets.groupBy("key").agg(first.alias("first"), (F.count("*") > 2).alias("crowded"))
+    shared = buckets.join(firsts, "key").select("key", "n_words", "doc_id", "first.*", "crowded")
+    shared = shared.toDF("key", "n_words", "doc_id", "first", "first_words", "crowded")
 
     def neighbours(batches):
-        last_key = last_id = None
+        last_key = last_id = last_words = None
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "first", "crowded")]
+            columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "n_words", "first", "first_words", "crowded")]
             pairs = []
-            for key, doc_id, first, crowded in zip(*columns):
-                pairs.append((first, doc_id, crowded))
+            for key, doc_id, n_words, first, first_words, crowded in zip(*columns):
+                pairs.append((first, doc_id, crowded, _alike(first_words, n_words, least)))
                 if key == last_key:
-                    pairs.append((last_id, doc_id, crowded))
-                last_key, last_id = key, doc_id
-            kinds = [batch.column("doc_id").type] * 2 + [pa.bool_()]
-            sides = zip(*pairs) if pairs else [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(*side) for side in zip(sides, kinds)], names=["a", "b", "crowded"])
+                    pairs.append((last_id, doc_id, crowded, _alike(last_words, n_words, least)))
+                last_key, last_id, last_words = key, doc_id, n_words
+            kinds = [batch.column("doc_id").type] * 2 + [pa.bool_()] * 2
+            sides = zip(*pairs) if pairs else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(*side) for side in zip(sides, kinds)], names=["a", "b", "crowded", "alike"])
 
     id_type = buckets.schema["doc_id"].dataType.simpleString()
     ranged = shared.repartitionByRange("key", "n_words", "doc_id").sortWithinPartitions("key", "n_words", "doc_id")
-    pairs = ranged.mapInArrow(neighbours, f"a {id_type}, b {id_type}, crowded boolean").where("a <> b")
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "crowded")
-    return ordered.groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
+    pairs = ranged.mapInArrow(neighbours, f"a {id_type}, b {id_type}, crowded boolean, alike boolean").where("a <> b")
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "crowded", "alike")
+    return ordered.groupBy("a", "b").agg(F.max("crowded").alias("crowded"), F.max("alike").alias("alike"))
 
 
 def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -273,40 +283,58 @@ def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return both.join(mixed, "node", "left_semi").select("doc_id", "class_id").distinct()
 
 
+def _crowding(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall into each of ``COUNTERS`` counters.
+
+    Each task counts its own texts first. What reaches the session has the size
+    of the counters, however many texts there are.
+    """
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in arrays.slices(batch):
+                values, _, _ = _text_shingles(part.column("text"))
+                total += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counted = counted.toArrow()
+    crowding = np.zeros(COUNTERS, np.int64)
+    crowding[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    return crowding
+
+
 def _rare_pairs(texts: DataFrame, least: float) -> DataFrame:
     """Pairs of different classes that share one of their rarest shingles.
 
     Two texts whose shingles are ``least`` similar differ in at most ``1 - least``
     of either one's shingles. If all texts order their shingles alike, one more
     than that from the front must hold a common one. With rare shingles in front,
-    text of a template brings no pages together unless it makes them similar.
+    text of a template brings no pages together unless it makes them similar. The
+    order follows from counters that shingles share: a rare shingle may look
+    common, which costs comparisons but loses nothing.
     """
+    spark = texts.sparkSession
+    crowding = spark.sparkContext.broadcast(_crowding(texts))
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
         for batch in batches:
             for part in arrays.slices(batch):
                 values, owner, _ = _text_shingles(part.column("text"))
-                columns = [part.column(name).take(pa.array(owner)) for name in ("doc_id", "class_id")]
-                size = np.bincount(owner, minlength=part.num_rows)[owner]
-                columns = [pa.array(values.view(np.int64)), *columns, pa.array(size, pa.int64())]
+                order = np.lexsort((values, crowding.value[(values % np.uint64(COUNTERS)).astype(np.int64)], owner))
+                size = np.bincount(owner, minlength=part.num_rows)
+                rank = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                front = rank <= size[owner] - np.ceil(least * size[owner] - 1e-9)
+                columns = [part.column(name).take(pa.array(owner[front])) for name in ("doc_id", "class_id")]
+                columns = [pa.array(values[order][front].view(np.int64)), *columns, pa.array(size[owner[front]], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc_id", "class_id", "size"])
 
     rows = texts.mapInArrow(cut, f"shingle bigint, doc_id {id_type}, class_id {id_type}, size bigint")
-    mixed = F.min("class_id") != F.max("class_id")
-    known = rows.groupBy("shingle").agg(F.count("*").alias("holders"), mixed.alias("mixed")).where("holders > 1")
-    ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle", "mixed")))
-    # Shingles of one text only come first; they use up places but can't meet others.
-    places = F.expr(f"cast(size - ceil({least!r}D * size - 1e-9D) + 1 - (size - size(shingles)) as int)")
-    front = (
-        rows.join(known, "shingle")
-        .groupBy("doc_id", "class_id", "size")
-        .agg(ordered.alias("shingles"))
-        .select("doc_id", "class_id", "size", F.explode(F.slice("shingles", 1, F.greatest(places, F.lit(0)))).alias("front"))
-        .where("front.mixed")
-        .select("front.shingle", "doc_id", "class_id", "size")
-        .checkpoint()
-    )
+    classes = rows.groupBy("shingle", "class_id").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.count("*").alias("n"))
+    front = rows.join(classes.where("n > 1").select("shingle"), "shingle", "left_semi").checkpoint()
     # Classes are matched before documents, so that members of one class never meet.
     classes = front.select("shingle", F.col("class_id").alias("class_b")).distinct()
     others = front.toDF("shingle", "b", "class_b", "size_b")
@@ -343,23 +371,28 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int | Non
     text, by default as many as ``least`` needs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    pairs = _candidates(_shared_buckets(docs, count or sketch_count(least, kept), kept).checkpoint()).checkpoint()
+    buckets = _shared_buckets(docs, count or sketch_count(least, kept), kept).checkpoint()
+    pairs = _candidates(buckets, least).checkpoint()
+    # Most documents share no bucket; their texts are not shuffled again.
+    members = buckets.select("doc_id").distinct()
+    docs_met = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").checkpoint()
+    alike = pairs.where("alike").select("a", "b")
     # A large group is mostly tied together by links to its smallest member;
     # pairs that share such a link need no comparison of their own.
-    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _verified(docs, nearest, least).checkpoint()
+    nearest = alike.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _verified(docs_met, nearest, least).checkpoint()
     hub = lambda side: links.select(F.col("b").alias(side), F.col("a").alias(f"hub_{side}"))
     others = (
-        pairs.join(nearest, ["a", "b"], "left_anti")
+        alike.join(nearest, ["a", "b"], "left_anti")
         .join(hub("a"), "a", "left")
         .join(hub("b"), "b", "left")
         .where(F.coalesce("hub_a", "a") != F.coalesce("hub_b", "b"))
         .select("a", "b")
     )
-    roots = smallest_members(links.union(_verified(docs, others, least)))
+    roots = smallest_members(links.union(_verified(docs_met, others, least)))
     unsettled = _unsettled(pairs, roots).checkpoint()
     if not unsettled.isEmpty():
-        left = docs.select("doc_id", "text").join(unsettled, "doc_id").checkpoint()
+        left = docs_met.join(unsettled, "doc_id").checkpoint()
         roots = smallest_members(roots.union(_verified(left, _rare_pairs(left, least), least)))
     texts = _with_digest(docs).where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     classes = texts.join(roots, texts["doc_id"] == roots["id"], "left").select(
