@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.ages import AGE_EDGES, AGE_LABELS
 from bizlens.functions.regions import STATE_REGIONS
 from bizlens.operators import features, profiling
+from bizlens.operators.card_history import card_history
 from bizlens.session import new_run_path
 from bizlens.sources.catalog import point_table
 from bizlens.sources.schemas import CARD_TXNS
@@ -353,3 +354,19 @@ ORDER BY g.o
 
 
 RATE_BY_AMOUNT_BAND_SQL = _amount_band_sql()
+
+
+def feature_card_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each transaction's card did before it: fraud features that use no later knowledge."""
+    return card_history(read_table(spark, base_dir, CARD_TABLE))
+
+
+CARD_HISTORY_SQL = """
+WITH t AS (SELECT DISTINCT row_id, cc_num, merchant, amt, trans_date_trans_time AS paid FROM card_txns)
+SELECT row_id, count(*) OVER day AS prior_24h_count, coalesce(sum(amt) OVER day, 0) AS prior_24h_amount,
+       (epoch_us(paid) - epoch_us(max(paid) OVER (PARTITION BY cc_num ORDER BY paid
+          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))) // 1000000 AS seconds_since_previous,
+       paid = min(paid) OVER (PARTITION BY cc_num, merchant) AS new_merchant
+FROM t
+WINDOW day AS (PARTITION BY cc_num ORDER BY paid RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

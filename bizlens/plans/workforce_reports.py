@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.operators import workforce
+from bizlens.operators.hierarchy import hierarchy
 from bizlens.sources.tables import read_table
 
 
@@ -181,3 +182,34 @@ HIRES_BY_YEAR_SQL = f"""
 SELECT CAST(year(s.hire_date) AS INTEGER) AS hire_year, count(*) AS hires, {_MEAN_CENTS} AS average_salary
 FROM staff s GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def hr_org_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level, top manager and all direct and indirect reports of every person; reporting loops are exposed."""
+    people = hierarchy(_t(spark, base_dir, "staff"), "employee_id", "manager_id")
+    return people.toDF("employee_id", "level", "top_manager_id", "in_loop", "total_reports")
+
+
+# Lists every pair of a person and someone above them, which only suits small tables.
+ORG_STRUCTURE_SQL = """
+WITH RECURSIVE boss AS (
+  SELECT s.employee_id AS id, m.employee_id AS up
+  FROM (SELECT employee_id, min(manager_id) AS manager_id FROM staff GROUP BY employee_id) s
+  LEFT JOIN (SELECT DISTINCT employee_id FROM staff) m ON m.employee_id = s.manager_id AND s.manager_id <> 0),
+above AS (
+  SELECT id, up FROM boss WHERE up IS NOT NULL
+  UNION
+  SELECT a.id, b.up FROM above a JOIN boss b ON b.id = a.up WHERE b.up IS NOT NULL),
+looped AS (SELECT id FROM above WHERE id = up),
+chain AS (
+  SELECT b.id, count(a.up) FILTER (WHERE l.id IS NULL) AS steps, min(l.id) AS loop_id,
+         min(a.up) FILTER (WHERE t.up IS NULL AND t.id IS NOT NULL) AS top_id
+  FROM boss b LEFT JOIN above a ON a.id = b.id LEFT JOIN looped l ON l.id = a.up
+  LEFT JOIN boss t ON t.id = a.up
+  GROUP BY b.id),
+reports AS (SELECT up AS id, count(*) FILTER (WHERE id <> up) AS n FROM above GROUP BY up)
+SELECT c.id AS employee_id,
+       CAST(CASE WHEN l.id IS NOT NULL THEN 0 WHEN c.loop_id IS NOT NULL THEN c.steps + 1 ELSE c.steps END AS INTEGER) AS level,
+       coalesce(c.loop_id, c.top_id, c.id) AS top_manager_id, l.id IS NOT NULL AS in_loop, coalesce(r.n, 0) AS total_reports
+FROM chain c LEFT JOIN looped l ON l.id = c.id LEFT JOIN reports r ON r.id = c.id
+"""

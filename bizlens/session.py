@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.bizlens.output.dir"
 
@@ -89,3 +89,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def new_run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used path below the shared root (for snapshots)."""
     return output_path(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    This cuts its lineage, so that lost executors cost one step at most, and
+    tells Spark its real size for planning what follows.
+    """
+    path = new_run_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -44,6 +44,7 @@ CASES = [
     (W.hr_salary_outside_band, W.SALARY_OUTSIDE_BAND_SQL),
     (W.hr_manager_reports, W.MANAGER_REPORTS_SQL),
     (W.hr_hires_by_year, W.HIRES_BY_YEAR_SQL),
+    (W.hr_org_structure, W.ORG_STRUCTURE_SQL),
     (SN.hr_rewrite_phone_numbers, SN.REWRITE_PHONE_NUMBERS_SQL),
     (T.check_not_null, T.NOT_NULL_SQL),
     (T.check_value_domain, T.VALUE_DOMAIN_SQL),
@@ -72,6 +73,7 @@ CASES = [
     (C.feature_age_group, C.AGE_GROUP_FEATURE_SQL),
     (C.feature_region, C.REGION_FEATURE_SQL),
     (C.feature_one_hot, C.ONE_HOT_SQL),
+    (C.feature_card_history, C.CARD_HISTORY_SQL),
     (M.model_class_weights, M.CLASS_WEIGHTS_SQL),
     (P.sales_basket_pairs, P.BASKET_PAIRS_SQL),
     (P.sales_cohort_retention, P.COHORT_RETENTION_SQL),
