@@ -74,9 +74,14 @@ def _rate(count, total: int):
 
 
 def roc_curve(scored: DataFrame, score: str = "prediction", label: str = "label") -> DataFrame:
-    """False- and true-positive rate at each distinct score t (rows scoring >= t), plus the origin."""
+    """False- and true-positive rate at each distinct score t (rows scoring >= t), plus the origin.
+
+    Without rows of one class there is no curve: both rates are NULL except at the origin.
+    """
     per_score = _per_score(scored, label, score)
     p, n = _class_totals(per_score)
+    if not p or not n:
+        p = n = 0
     pts = _points(per_score).select(
         "threshold", _rate(F.col("cum_neg"), n).alias("fpr"), _rate(F.col("cum_pos"), p).alias("tpr"))
     origin = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")

@@ -10,9 +10,11 @@ resolved earlier keep reading the snapshot they started with.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.operators import workforce
+from bizlens.operators import history, workforce
 from bizlens.session import new_run_path
 from bizlens.sources.catalog import point_table
 from bizlens.sources.tables import read_table
@@ -40,3 +42,18 @@ SELECT employee_id, first_name, last_name, email, replace(phone_number, '123', '
        hire_date, job_id, salary, commission_pct, manager_id, department_id
 FROM staff
 """
+
+
+STAFF_HISTORY = "staff_history"
+HISTORY_COLUMNS = "employee_id bigint, start_date date, end_date date, job_id string, department_id bigint, salary decimal(8,2)"
+
+
+def update_staff_history(spark: SparkSession, snapshot: DataFrame, on: dt.date, table: str = STAFF_HISTORY) -> DataFrame:
+    """Take a staff snapshot dated ``on`` into the history table, creating it if new; returns the table.
+
+    The new version is written beside the old one before the table's name moves to it.
+    """
+    known = spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], HISTORY_COLUMNS)
+    updated = history.take_in(known, snapshot, on, "employee_id", ["job_id", "department_id", "salary"])
+    publish_snapshot(spark, updated, table, ("snapshots", table))
+    return spark.table(table)

@@ -5,13 +5,19 @@ writes an unnamed row index there). Columns are matched by header name, the
 blank one becoming ``row_id``, and parsed straight into the declared types;
 no type is inferred. Empty fields become NULL and text is not trimmed. Quotes
 inside a quoted field are doubled, and such a field may hold line breaks.
+
+Readers take ``multi_line``. While it is true, a quoted field may hold a line
+break, but each file is read by a single task. Where exports have no line
+breaks inside fields, set it to false, and large files are split among tasks.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.sources.schemas import CARD_TXNS
@@ -26,8 +32,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "multiLine": "true",
 }
+#: Column of lines whose number of fields differs from the header's.
+BROKEN = "_broken_line"
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -36,42 +43,95 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files below ``path``, grouped by their column names."""
+    """The CSV files below ``path``, grouped by their column names. Several headers are read at a time."""
     found: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        found.setdefault(tuple(header_names(spark, file)), []).append(file)
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(lambda file: header_names(spark, file), files)):
+            found.setdefault(tuple(names), []).append(file)
     return found
 
 
-def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TXNS,
-                  blank_header: str = "row_id") -> DataFrame:
-    """Read CSV files with the declared schema, columns matched by each file's own header."""
+def _named(header, blank_header: str) -> list[str]:
+    """Column names with ``blank_header`` for a column without one, which Spark names by its place."""
+    return [blank_header if name in ("", f"_c{place}") else name for place, name in enumerate(header)]
+
+
+def _by_own_header(spark: SparkSession, path: str, schema: T.StructType, blank_header: str, options: dict) -> DataFrame:
+    """The declared columns of all files, each read in the order of its own header."""
     declared = {f.name: f for f in schema.fields}
     tables = []
     for header, files in files_by_header(spark, path).items():
-        names = [blank_header if n in ("", "_c0") else n for n in header]
-        missing = set(declared) - set(names)
+        names = _named(header, blank_header)
+        missing = set(declared) - set(names) - {BROKEN}
         if missing:
             raise ValueError(f"CSV header lacks declared columns: {sorted(missing)}")
+        names += [BROKEN] if BROKEN in declared else []
         in_file_order = T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
-        df = spark.read.options(**CSV_OPTIONS).schema(in_file_order).csv(files)
+        df = spark.read.options(**options).schema(in_file_order).csv(files)
         tables.append(df.select(*[f.name for f in schema.fields]))
     return reduce(DataFrame.union, tables)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str = "", sampling_ratio: float = 1.0, blank_header: str = "row_id") -> DataFrame:
+def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TXNS,
+                  blank_header: str = "row_id", multi_line: bool = True) -> DataFrame:
+    """Read CSV files with the declared schema, columns matched by each file's own header."""
+    return _by_own_header(spark, path, schema, blank_header, CSV_OPTIONS | {"multiLine": str(multi_line)})
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str = "",
+             sampling_ratio: float = 1.0, blank_header: str = "row_id", multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, with a declared schema or, without one, inferred types.
 
-    Inference reads the data once more before the real scan (``sampling_ratio``
-    limits that pass); a declared schema avoids it and is what the jobs use. A
-    first column without a name is called ``blank_header``.
+    Columns go by name, so files may have them in different orders. Inference reads
+    the data once more before the real scan (``sampling_ratio`` limits that pass); a
+    declared schema avoids it and is what the jobs use. A first column without a
+    name is called ``blank_header``.
     """
-    reader = spark.read.options(header="true", nullValue=null_value, mode="FAILFAST", escape='"', multiLine="true")
+    options = {"header": "true", "nullValue": null_value, "mode": "FAILFAST", "escape": '"', "multiLine": str(multi_line)}
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    scanned = reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
-    return scanned.withColumnRenamed("_c0", blank_header)
+        return _by_own_header(spark, path, schema, blank_header, options)
+    inferring = spark.read.options(**options, inferSchema="true", samplingRatio=str(sampling_ratio))
+    tables = [inferring.csv(files).toDF(*_named(header, blank_header)) for header, files in files_by_header(spark, path).items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """The value of a text field in its declared type; NULL if it does not fit."""
+    text = F.col(name)
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.DateType):
+        return F.try_to_timestamp(text, F.lit(CSV_OPTIONS["dateFormat"])).cast(kind)
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])).cast(kind)
+    # A number may not carry the type suffix that programming languages allow (1.5d).
+    return F.when(~text.rlike("[0-9.][dDfF]$"), text.try_cast(kind))
+
+
+def ingest_dirty_card_csv(spark: SparkSession, path: str, target: str, missing: tuple[str, ...] = ("", "NA"),
+                          multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Load exports with unreadable fields: the typed rows, and the faulty lines as received.
+
+    A field equal to one of ``missing`` is NULL in every column. A line with any
+    other field that does not fit its type, or with more or fewer fields than the
+    header, is set aside with all its fields as text; in the latter case
+    ``_broken_line`` holds the whole line. The files are parsed once: both tables are
+    partitions of the new folder ``target``.
+    """
+    names = [f.name for f in CARD_TXNS.fields]
+    text = T.StructType([T.StructField(name, T.StringType(), True) for name in [*names, BROKEN]])
+    options = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "multiLine": str(multi_line), "columnNameOfCorruptRecord": BROKEN}
+    lines = _by_own_header(spark, path, text, "row_id", options).withColumn("received", F.struct(*names, BROKEN))
+    held = lines.select("received", BROKEN, *[F.when(~F.col(name).isin(*missing), F.col(name)).alias(name) for name in names])
+    typed = [_typed(f.name, f.dataType).alias(f"typed_{f.name}") for f in CARD_TXNS.fields]
+    unfit = [F.col(name).isNotNull() & F.col(f"typed_{name}").isNull() for name in names]
+    faulty = reduce(Column.__or__, unfit, F.col(BROKEN).isNotNull())
+    rows = held.select("*", *typed).select(
+        F.when(faulty, F.col("received")).alias("received"), *[F.col(f"typed_{name}").alias(name) for name in names], faulty.alias("faulty"))
+    rows.write.mode("errorifexists").partitionBy("faulty").parquet(target)
+    stored = spark.read.schema(rows.schema).parquet(target)
+    return stored.where("NOT faulty").select(*names), stored.where("faulty").select("received.*")
 
 
 def ingest_card_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
