@@ -142,7 +142,11 @@ def prefix_sums(symbols: np.ndarray) -> np.ndarray:
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans; equal spans have equal hashes wherever they stand."""
     back = _power(pow(_ROOT, -1, int(_PRIME)), len(sums))
-    return mix(_times(_reduced(sums[ends] + _PRIME - sums[starts]), back[starts]))
+    hashes = np.empty(len(starts), np.uint64)
+    for place in range(0, len(starts), _PIECE):
+        start, end = starts[place : place + _PIECE], ends[place : place + _PIECE]
+        hashes[place : place + _PIECE] = mix(_times(_reduced(sums[end] + _PRIME - sums[start]), back[start]))
+    return hashes
 
 
 def byte_symbols(data: np.ndarray) -> np.ndarray:
