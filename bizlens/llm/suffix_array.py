@@ -139,12 +139,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(compared & (before >= 0))
     other, length = before[at], np.zeros(len(at), np.int64)
     sums = arrays.prefix_sums(arrays.byte_symbols(text))
+    # Eight bytes from each position on as one number: most comparisons need no hashes.
+    eight = np.ndarray(size, "<u8", np.concatenate([text, np.zeros(8, np.uint8)]), strides=(1,))
 
     def grow(some: np.ndarray, step: int) -> np.ndarray:
         """Those of ``some`` whose next ``step`` symbols agree; their lengths grow by it."""
         some = some[np.maximum(at[some], other[some]) + length[some] + step <= size]
         a, b = at[some] + length[some], other[some] + length[some]
-        some = some[arrays.span_hashes(sums, a, a + step) == arrays.span_hashes(sums, b, b + step)]
+        if step <= 8:
+            some = some[(eight[a] ^ eight[b]) & np.uint64((1 << 8 * step) - 1) == 0]
+        else:
+            some = some[arrays.span_hashes(sums, a, a + step) == arrays.span_hashes(sums, b, b + step)]
         length[some] += step
         return some
 
