@@ -14,6 +14,7 @@ from bizlens.functions.ages import AGE_EDGES, AGE_LABELS
 from bizlens.functions.regions import STATE_REGIONS
 from bizlens.operators import features, profiling
 from bizlens.operators.card_history import card_history
+from bizlens.operators.daily_quantiles import rolling_quantiles, summarise_days
 from bizlens.session import new_run_path
 from bizlens.sources.catalog import point_table
 from bizlens.sources.schemas import CARD_TXNS
@@ -370,3 +371,13 @@ SELECT row_id, count(*) OVER day AS prior_24h_count, coalesce(sum(amt) OVER day,
 FROM t
 WINDOW day AS (PARTITION BY cc_num ORDER BY paid RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 """
+
+
+AMOUNT_DAYS_TABLE = "card_amount_days"
+
+
+def profile_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical and extreme amounts over rolling 30-day windows, answered from one stored summary per day."""
+    path = new_run_path(spark, AMOUNT_DAYS_TABLE)
+    summarise_days(_cards(spark, base_dir), "trans_date_trans_time", "amt").write.parquet(path)
+    return rolling_quantiles(point_table(spark, AMOUNT_DAYS_TABLE, path), days=30, probabilities=[0.5, 0.9, 0.99])

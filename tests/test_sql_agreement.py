@@ -80,6 +80,7 @@ CASES = [
     (P.fraud_common_purchase_point, P.COMMON_PURCHASE_POINT_SQL),
     (ST.card_txns_incremental_load, ST.INCREMENTAL_LOAD_SQL),
     (ST.fraud_daily_counts_stream, ST.DAILY_COUNTS_SQL),
+    (ST.card_burst_alerts_stream, ST.BURST_ALERTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
