@@ -4,7 +4,9 @@ Each distinct piece of text is merged with a segment tree over its byte
 positions: a leaf holds the rank of the pair that starts there, an inner node
 the leftmost smallest rank below it. The root names the next merge; the merge
 changes two leaves and their ancestors. The trees of all new pieces of a batch
-are kept in one array, so that each step updates all of them at once.
+are kept in one array, so that each step updates all of them at once. A long
+piece has a tree of its own, in which pairs of the smallest rank merge in one
+step, as far as that equals merging them from left to right.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 300_000
 #: Tree leaves merged at once.
 _LEAVES = 1 << 20
+#: Bytes from which a piece is merged by itself.
+LONG_PIECE = 1 << 10
 _NONE = np.int64(1 << 62)
 
 
@@ -95,6 +99,49 @@ class Tokenizer:
         packed, ends = ids[live].astype("<u4").tobytes(), np.cumsum(live.sum(1)).tolist()
         return [packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
 
+    def merge_long(self, piece: bytes) -> bytes:
+        """Token ids (little-endian 32-bit) of one piece, whose tree holds the smallest rank below each node."""
+        size = len(piece)
+        width = 1 << max(1, (size - 1).bit_length())
+        ids = np.append(self.of_byte[np.frombuffer(piece, np.uint8)], -1)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)  # next and previous live position
+        tree = np.full(2 * width, _NONE)
+        tree[width : width + size] = self._rank(ids[:-1], ids[1:])
+        level = width
+        while level > 1:
+            level //= 2
+            tree[level : 2 * level] = np.minimum(tree[2 * level : 4 * level : 2], tree[2 * level + 1 : 4 * level : 2])
+        while (rank := tree[1]) < _NONE:
+            nodes = np.ones(1, np.int64)
+            while nodes[0] < width:
+                nodes = np.repeat(2 * nodes, 2)
+                nodes[1::2] += 1
+                nodes = nodes[tree[nodes] == rank]
+            at = nodes - width
+            # Of pairs that overlap in a chain, the first, third, fifth and so on merge.
+            place = np.arange(len(at))
+            opens = np.append(True, after[at[:-1]] != at[1:])
+            at = at[(place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0]
+            # A merge that brings about a smaller rank is the last of this step.
+            follow, merged = after[after[at]], np.full(len(at), rank)
+            left = np.where(np.append(False, follow[:-1] == at[1:]), rank, ids[before[at]])
+            smaller = (self._rank(left, merged) < rank) | (self._rank(merged, ids[follow]) < rank)
+            if smaller.any():
+                at = at[: np.argmax(smaller) + 1]
+            gone = after[at]
+            ids[at], ids[gone] = rank, -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            left = before[at]
+            changed = np.unique(np.concatenate([left[left >= 0], at, gone]))
+            nodes = changed + width
+            tree[nodes] = self._rank(ids[changed], ids[after[changed]])
+            while nodes[0] > 1:
+                nodes = nodes >> 1
+                nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return ids[ids >= 0].astype("<u4").tobytes()
+
     def _leaf(self, left, right, position):
         rank = self._rank(left, right)
         return np.where(rank < _NONE, rank << 32 | position, _NONE)
@@ -115,6 +162,8 @@ class Tokenizer:
             raw = piece.encode()
             if (whole := self.ranks.get(raw)) is not None:
                 self.known[piece] = whole.to_bytes(4, "little")
+            elif len(raw) >= LONG_PIECE:
+                self.known[piece] = self.merge_long(raw)
             else:
                 groups.setdefault((len(raw) - 1).bit_length(), []).append(piece)
         for bits, group in groups.items():

@@ -126,9 +126,12 @@ def _measure(texts, rules: LineRules) -> tuple[dict[str, np.ndarray], list[str]]
     clean = texts.to_pylist()
     for text in np.unique(line_owner[bad]):
         of_text = slice(lines.bounds[text], lines.bounds[text + 1])
-        good = ~bad[of_text]
-        pieces = zip(lines.starts[of_text][good], lines.ends[of_text][good])
-        clean[text] = "\n".join(data[a:b].tobytes().decode() for a, b in pieces)
+        failing, end = bad[of_text], offsets[text + 1]
+        starts, ends = lines.starts[of_text][failing], lines.ends[of_text][failing]
+        # A line goes with its line break, the last one with the break before it; blank lines stay.
+        pieces = zip([offsets[text], *np.minimum(ends + 1, end)], [*starts, end])
+        left = b"".join(data[a:b].tobytes() for a, b in pieces)
+        clean[text] = (left.removesuffix(b"\n") if ends[-1] == end else left).decode()
     return out, clean
 
 
