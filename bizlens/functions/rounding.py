@@ -51,3 +51,12 @@ def mean_half_up(total: Column, count: Column, digits: int) -> Column:
     """
     units = rounded_ratio(total * F.lit(10 ** digits), count)
     return (units / F.lit(10 ** digits)).cast(f"decimal(38,{digits})")
+
+
+def mean_half_even(total: Column, count: Column) -> Column:
+    """Mean of two-decimal amounts as an integer, halves to even, from their exact sum; NULL when the count is 0."""
+    cents, hundreds = (total * 100).cast("decimal(38,0)"), F.when(count > 0, count * 100).cast("decimal(38,0)")
+    rest = F.pmod(cents, hundreds)
+    whole = ((cents - rest) / hundreds).cast("long")
+    up = (rest * 2 > hundreds) | ((rest * 2 == hundreds) & (F.pmod(whole, F.lit(2)) == 1))
+    return whole + up.cast("long")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from bizlens.functions.rounding import half_even_long, mean_half_up, money
+from bizlens.functions.rounding import half_even_long, mean_half_even, mean_half_up, money
 from bizlens.functions.topk import top_k
 
 def rows():
@@ -185,12 +185,19 @@ def people_by_city(employees: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("side") == "c", F.col("n"))).cast("long").alias("number_of_customers")))
 
 
-def country_report(orders: DataFrame) -> DataFrame:
-    """One row per shipping country: volume, first order, freight, lateness, delay."""
+def country_report(orders: DataFrame, exact_freight: bool = False) -> DataFrame:
+    """One row per shipping country: volume, first order, freight, lateness, delay.
+
+    With ``exact_freight`` the mean freight comes from an exact sum, so that it does
+    not depend on the order in which rows are added up.
+    """
+    mean_freight = half_even_long(F.avg(F.col("freight").cast("double")))
+    if exact_freight:
+        mean_freight = mean_half_even(F.sum(money("freight")), F.count("freight"))
     return orders.groupBy("ship_country").agg(
         rows().alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
-        half_even_long(F.avg(F.col("freight").cast("double"))).alias("freight_charges"),
+        mean_freight.alias("freight_charges"),
         F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late_orders"),
         _mean_delay(_shipped_days()).alias("average_shipping_delay"),
     )

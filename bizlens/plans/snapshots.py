@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bizlens.operators import history, workforce
+from bizlens.operators import history, sales, workforce
 from bizlens.session import new_run_path
 from bizlens.sources.catalog import point_table
 from bizlens.sources.tables import read_table
@@ -57,3 +58,25 @@ def update_staff_history(spark: SparkSession, snapshot: DataFrame, on: dt.date,
     updated = history.take_in(known, snapshot, on, "employee_id", ["job_id", "department_id", "salary"])
     publish_snapshot(spark, updated, table, ("snapshots", table))
     return spark.table(table)
+
+
+COUNTRY_REPORT = "sales_country_report"
+
+
+def refresh_country_report(spark: SparkSession, orders: DataFrame, changed: DataFrame, table: str = COUNTRY_REPORT) -> DataFrame:
+    """Bring the stored country report up to date with new, changed and cancelled orders; returns the table.
+
+    ``orders`` are the orders as they stand now. ``changed`` names in ``ship_country``
+    every country that an order joined, left or changed in. Only their orders are
+    read; all other rows of the report are taken over. Taking in the same changes
+    again changes nothing. The first report covers all orders.
+    """
+    if spark.catalog.tableExists(table):
+        affected = changed.select(F.col("ship_country").alias("affected")).distinct()
+        is_affected = F.col("ship_country").eqNullSafe(F.col("affected"))
+        renewed = sales.country_report(orders.join(affected, is_affected, "left_semi"), exact_freight=True)
+        report = spark.table(table).join(affected, is_affected, "left_anti").unionByName(renewed)
+    else:
+        report = sales.country_report(orders, exact_freight=True)
+    publish_snapshot(spark, report, table, ("snapshots", table))
+    return spark.table(table)
