@@ -7,8 +7,9 @@ no type is inferred. Empty fields become NULL and text is not trimmed. Quotes
 inside a quoted field are doubled, and such a field may hold line breaks.
 
 Readers take ``multi_line``. While it is true, a quoted field may hold a line
-break, but each file is read by a single task. Where exports have no line
-breaks inside fields, set it to false, and large files are split among tasks.
+break. A pass over the lines finds the files with such fields; each of them is
+read by a single task, and all others are split among tasks. Where exports have
+no line breaks inside fields, set it to false to save that pass.
 """
 
 from __future__ import annotations
@@ -52,14 +53,29 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
     return found
 
 
+def files_with_line_breaks(spark: SparkSession, path: str) -> set[str]:
+    """The CSV files below ``path`` in which a record may go on after the end of a line.
+
+    A line that ends inside a quoted field has an odd number of quotes. So may a
+    line with a stray quote, and such a file counts as well, as does one with
+    carriage returns inside its lines.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    within = lines.where((quotes % 2 == 1) | F.col("value").rlike(r"\r[^\n]"))
+    return {row.file for row in within.select(F.input_file_name().alias("file")).distinct().collect()}
+
+
 def _named(header, blank_header: str) -> list[str]:
     """Column names with ``blank_header`` for a column without one, which Spark names by its place."""
     return [blank_header if name in ("", f"_c{place}") else name for place, name in enumerate(header)]
 
 
-def _by_own_header(spark: SparkSession, path: str, schema: T.StructType, blank_header: str, options: dict) -> DataFrame:
+def _by_own_header(spark: SparkSession, path: str, schema: T.StructType, blank_header: str, options: dict,
+                   multi_line: bool) -> DataFrame:
     """The declared columns of all files, each read in the order of its own header."""
     declared = {f.name: f for f in schema.fields}
+    unsplit = files_with_line_breaks(spark, path) if multi_line else set()
     tables = []
     for header, files in files_by_header(spark, path).items():
         names = _named(header, blank_header)
@@ -68,15 +84,17 @@ def _by_own_header(spark: SparkSession, path: str, schema: T.StructType, blank_h
             raise ValueError(f"CSV header lacks declared columns: {sorted(missing)}")
         names += [BROKEN] if BROKEN in declared else []
         in_file_order = T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
-        df = spark.read.options(**options).schema(in_file_order).csv(files)
-        tables.append(df.select(*[f.name for f in schema.fields]))
+        for whole in (False, True):
+            if part := [file for file in files if (file in unsplit) == whole]:
+                df = spark.read.options(**options, multiLine=str(whole)).schema(in_file_order).csv(part)
+                tables.append(df.select(*[f.name for f in schema.fields]))
     return reduce(DataFrame.union, tables)
 
 
 def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TXNS,
                   blank_header: str = "row_id", multi_line: bool = True) -> DataFrame:
     """Read CSV files with the declared schema, columns matched by each file's own header."""
-    return _by_own_header(spark, path, schema, blank_header, CSV_OPTIONS | {"multiLine": str(multi_line)})
+    return _by_own_header(spark, path, schema, blank_header, CSV_OPTIONS, multi_line)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str = "",
@@ -88,10 +106,10 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     declared schema avoids it and is what the jobs use. A first column without a
     name is called ``blank_header``.
     """
-    options = {"header": "true", "nullValue": null_value, "mode": "FAILFAST", "escape": '"', "multiLine": str(multi_line)}
+    options = {"header": "true", "nullValue": null_value, "mode": "FAILFAST", "escape": '"'}
     if schema is not None:
-        return _by_own_header(spark, path, schema, blank_header, options)
-    inferring = spark.read.options(**options, inferSchema="true", samplingRatio=str(sampling_ratio))
+        return _by_own_header(spark, path, schema, blank_header, options, multi_line)
+    inferring = spark.read.options(**options, multiLine=str(multi_line), inferSchema="true", samplingRatio=str(sampling_ratio))
     tables = [inferring.csv(files).toDF(*_named(header, blank_header)) for header, files in files_by_header(spark, path).items()]
     return reduce(DataFrame.unionByName, tables)
 
@@ -121,8 +139,8 @@ def ingest_dirty_card_csv(spark: SparkSession, path: str, target: str, missing:
     """
     names = [f.name for f in CARD_TXNS.fields]
     text = T.StructType([T.StructField(name, T.StringType(), True) for name in [*names, BROKEN]])
-    options = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "multiLine": str(multi_line), "columnNameOfCorruptRecord": BROKEN}
-    lines = _by_own_header(spark, path, text, "row_id", options).withColumn("received", F.struct(*names, BROKEN))
+    options = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": BROKEN}
+    lines = _by_own_header(spark, path, text, "row_id", options, multi_line).withColumn("received", F.struct(*names, BROKEN))
     held = lines.select("received", BROKEN, *[F.when(~F.col(name).isin(*missing), F.col(name)).alias(name) for name in names])
     typed = [_typed(f.name, f.dataType).alias(f"typed_{f.name}") for f in CARD_TXNS.fields]
     unfit = [F.col(name).isNotNull() & F.col(f"typed_{name}").isNull() for name in names]

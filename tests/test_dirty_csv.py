@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from bizlens.sources.card_csv import ingest_dirty_card_csv, read_card_csv, scan_csv
 from bizlens.sources.schemas import CARD_TXNS
 
@@ -47,3 +49,18 @@ def test_files_with_columns_in_another_order_load_by_name(spark, tmp_path):
     for df in (read_card_csv(spark, str(tmp_path / "in")), scan_csv(spark, str(tmp_path / "in"), CARD_TXNS), scan_csv(spark, str(tmp_path / "in"))):
         one, two = df.collect()
         assert one == two and (one.cc_num, one.job, one.merch_long) == (42, "cook", 4.0)
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
+    _write(tmp_path / "in", "a.csv", [{"": str(number), "job": "cook", "merch_lat": "3.0", "merch_long": "4.0"} for number in range(2000)])
+    _write(tmp_path / "in", "b.csv", [{"": "2000", "job": '"two\nlines"', "merch_lat": "3.0"}])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_card_csv(spark, str(tmp_path / "in"))
+        parts = rows.select("row_id", "job", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(row.row_id for row in parts) == list(range(2001))
+    assert len({row.part for row in parts}) > 4
+    assert [row.job for row in parts if row.row_id == 2000] == ["two\nlines"]
