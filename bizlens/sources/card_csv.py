@@ -97,7 +97,7 @@ def read_card_csv(spark: SparkSession, path: str, schema: T.StructType = CARD_TX
     return _by_own_header(spark, path, schema, blank_header, CSV_OPTIONS, multi_line)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, null_value: str = "",
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, null_value: str = "",
              sampling_ratio: float = 1.0, blank_header: str = "row_id", multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, with a declared schema or, without one, inferred types.
 
@@ -108,9 +108,15 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     options = {"header": "true", "nullValue": null_value, "mode": "FAILFAST", "escape": '"'}
     if schema is not None:
-        return _by_own_header(spark, path, schema, blank_header, options, multi_line)
-    inferring = spark.read.options(**options, multiLine=str(multi_line), inferSchema="true", samplingRatio=str(sampling_ratio))
-    tables = [inferring.csv(files).toDF(*_named(header, blank_header)) for header, files in files_by_header(spark, path).items()]
+        declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return _by_own_header(spark, path, declared, blank_header, options, multi_line)
+    unsplit = files_with_line_breaks(spark, path) if multi_line else set()
+    tables = []
+    for header, files in files_by_header(spark, path).items():
+        # Types are inferred from all files of a header together, so these are read alike.
+        whole = not unsplit.isdisjoint(files)
+        inferring = spark.read.options(**options, multiLine=str(whole), inferSchema="true", samplingRatio=str(sampling_ratio))
+        tables.append(inferring.csv(files).toDF(*_named(header, blank_header)))
     return reduce(DataFrame.unionByName, tables)
 
 

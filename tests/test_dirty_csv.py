@@ -59,6 +59,8 @@ def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
     try:
         rows = read_card_csv(spark, str(tmp_path / "in"))
         parts = rows.select("row_id", "job", F.spark_partition_id().alias("part")).collect()
+        alone = scan_csv(spark, str(tmp_path / "in" / "a.csv"))
+        assert alone.count() == 2000 and alone.select(F.spark_partition_id()).distinct().count() > 4
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(row.row_id for row in parts) == list(range(2001))
