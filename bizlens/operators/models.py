@@ -25,6 +25,23 @@ from pyspark.sql import functions as F
 from bizlens.operators import features
 from bizlens.session import ensure_checkpoint_dir
 
+#: Training rows in one partition. MLlib holds close to a kilobyte of memory for each row of a forest.
+PART_ROWS = 1 << 18
+
+
+def in_bounded_parts(rows: DataFrame, most: int = PART_ROWS) -> DataFrame:
+    """``rows`` in partitions of about ``most`` rows; as they are if none is larger.
+
+    Encoded rows take a few bytes in a file, so a partition of ordinary file size
+    can hold millions of them.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"))
+    found = sizes.agg(F.max("n").alias("largest"), F.sum("n").alias("total")).first()
+    if (found["largest"] or 0) <= most:
+        return rows
+    return rows.repartition(-(-found["total"] // most))
+
+
 def class_counts(train: DataFrame, label: str = "label") -> DataFrame:
     """Training rows per class."""
     return train.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))

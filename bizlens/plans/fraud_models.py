@@ -27,21 +27,21 @@ from bizlens.sources.tables import CARD_TABLE, read_table
 def build_feature_table(spark: SparkSession, base_dir: str, path: str):
     """Fit levels on train rows, write the compact model input of all rows to ``path``.
 
-    Returns (levels, table with ``features_vec`` and ``label_d``). The written
-    table holds amt and the four encoded text columns in one folder for train
-    and one for test rows; the indicator vector is assembled when it is read.
+    Returns (levels, written table). The table holds amt and the four encoded
+    text columns in one folder for train and one for test rows; the indicator
+    vector is assembled when it is read.
     """
     cards = read_table(spark, base_dir, CARD_TABLE)
     levels = features.fit_levels(features.train_rows(cards))
     features.compact(cards).write.mode("errorifexists").partitionBy("split").parquet(path)
-    return levels, models.assemble(spark.read.parquet(path), levels)
+    return levels, spark.read.parquet(path)
 
 
 def _prepared(spark, base_dir, run_root):
     levels, table = build_feature_table(spark, base_dir, f"{run_root}/features")
-    train = table.where(F.col("split") == "train")
+    train = models.in_bounded_parts(table.where(F.col("split") == "train"))
     test = table.where(F.col("split") == "test")
-    return levels, train, test
+    return levels, models.assemble(train, levels), models.assemble(test, levels)
 
 
 def model_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def fraud_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     def test(quarter) -> DataFrame:
         train = table.where(F.col("quarter") < F.lit(quarter))
         levels = features.fit_levels(train)
-        model = _fit_logistic(spark, models.assemble(train, levels), True)
+        model = _fit_logistic(spark, models.assemble(models.in_bounded_parts(train), levels), True)
         rows = models.assemble(table.where(F.col("quarter") == F.lit(quarter)), levels)
         flagged, label = F.col("score") > 0, F.col("label")
         return models.predict(model, rows, score="score").agg(

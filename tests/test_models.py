@@ -177,3 +177,12 @@ def test_backtest_matches_newton_in_each_quarter(spark, data_root):
         assert (r.train_rows, r.test_rows, r.frauds) == (len(train), len(test), fraud.sum())
         assert (fraud & (score > 1e-3)).sum() <= r.frauds_caught <= (fraud & (score > -1e-3)).sum()
         assert (~fraud & (score > 1e-3)).sum() <= r.false_positives <= (~fraud & (score > -1e-3)).sum()
+
+
+def test_training_rows_are_held_in_bounded_parts(spark):
+    rows = spark.range(0, 10_000, 1, 2)
+    assert models.in_bounded_parts(rows, 5_000) is rows
+    parts = models.in_bounded_parts(rows, 1_000)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_100
+    assert models.in_bounded_parts(rows.where("id < 0"), 10).count() == 0
