@@ -186,3 +186,18 @@ def test_training_rows_are_held_in_bounded_parts(spark):
     sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) <= 1_100
     assert models.in_bounded_parts(rows.where("id < 0"), 10).count() == 0
+
+
+def test_jobs_train_on_bounded_parts(spark, tmp_path, monkeypatch):
+    from functools import partial
+
+    from bizlens.plans import fraud_models
+
+    spark.range(3000).selectExpr(
+        "id AS row_id", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS trans_date_trans_time", "1.0D AS amt", "'travel' AS category",
+        "'F' AS gender", "'NY' AS state", "DATE '1990-01-01' AS dob", "int(id % 2) AS is_fraud",
+    ).write.parquet(str(tmp_path / "card_txns.parquet"))
+    monkeypatch.setattr(models, "in_bounded_parts", partial(models.in_bounded_parts, most=100))
+    _, train, _ = fraud_models._prepared(spark, str(tmp_path), str(tmp_path / "run"))
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 150
