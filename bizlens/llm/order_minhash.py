@@ -4,7 +4,8 @@ A sketch takes the few smallest hashes of a document's word shingles, each
 labelled with its occurrence, and keeps them in the order of the text, so that
 it agrees for texts that share shingles in the same order. Documents with an
 equal sketch are compared with two others of its bucket, by an alignment of
-their words within a band around the diagonal. Where that leaves several classes
+their words within a band around the diagonal. One comparison for each document
+comes first, as it settles most buckets. Where all leave several classes
 in a bucket, as among pages of one template, its documents meet again on their
 rarest shingles.
 """
@@ -15,6 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from bizlens.session import ensure_checkpoint_dir
 SHINGLE = 5
 #: Counters by which shingles are ordered from rare to common.
 COUNTERS = 1 << 20
+#: Counters of a text's words, by which most unlike pairs are told apart without their texts.
+BINS = 64
 _TOP = np.uint64((1 << 64) - 1)
 
 
@@ -235,52 +239,108 @@ def _shared_buckets(docs: DataFrame, count: int, kept: int) -> DataFrame:
     return ordered.mapInArrow(shared, f"key bigint, n_words bigint, doc_id {id_type}")
 
 
-def _candidates(buckets: DataFrame, least: float) -> DataFrame:
-    """Pairs to compare: in each bucket, every document with the first and with its neighbour.
+def _nearest(buckets: DataFrame, least: float) -> DataFrame:
+    """One pair for each document: of the first documents of its buckets, with the one it meets most often.
 
-    Neighbours are next in length, which near copies almost share. Buckets are
-    cut by ranges of their rows, so a large one is spread over many tasks.
-    ``crowded`` tells whether the pair shares a bucket with a third document,
-    ``alike`` whether the numbers of words allow the texts to be ``least`` similar.
+    The more sketches two texts share, the more alike they are. Only pairs count whose numbers of words allow the texts to be ``least`` similar.
     """
     first = F.min(F.struct("doc_id", F.col("n_words").alias("words")))
-    firsts = buckets.groupBy("key").agg(first.alias("first"), (F.count("*") > 2).alias("crowded"))
-    shared = buckets.join(firsts, "key").select("key", "n_words", "doc_id", "first.*", "crowded")
-    shared = shared.toDF("key", "n_words", "doc_id", "first", "first_words", "crowded")
+    shared = buckets.join(buckets.groupBy("key").agg(first.alias("first")), "key")
+    shared = shared.select("doc_id", "n_words", F.col("first.doc_id").alias("first"), "first.words").where("first <> doc_id")
+    edits = F.floor(F.lit(1 - least) * F.greatest("n_words", "words") + F.lit(1e-9))
+    alike = shared.where(F.abs(F.col("n_words") - F.col("words")) <= edits)
+    met = alike.repartition("doc_id").groupBy("doc_id", "first").agg((-F.count("*")).alias("order"))
+    most = met.groupBy("doc_id").agg(F.min(F.struct("order", "first")).alias("most"))
+    return most.select(F.col("most.first").alias("a"), F.col("doc_id").alias("b"))
+
+
+def word_profiles(texts) -> np.ndarray:
+    """For each text, how many of its words fall into each of ``BINS`` counters, 255 at most."""
+    words, bounds = _word_hashes(*arrays.text_arrays(texts))
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(rows * BINS + (words % np.uint64(BINS)).astype(np.int64), minlength=BINS * (len(bounds) - 1))
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BINS)
+
 
-    def neighbours(batches):
-        last_key = last_id = last_words = None
+def fewest_edits(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """A lower bound of the edits between texts, from their profiles: an edit takes and adds one word at most."""
+    surplus = one.astype(np.int16) - two
+    return np.maximum(np.maximum(surplus, 0).sum(axis=1), np.maximum(-surplus, 0).sum(axis=1))
+
+
+def _profiled(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``profile`` of the documents; the profile is NULL where an id has several texts."""
+
+    def count(batches):
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "n_words", "first", "first_words", "crowded")]
-            pairs = []
-            for key, doc_id, n_words, first, first_words, crowded in zip(*columns):
-                pairs.append((first, doc_id, crowded, _alike(first_words, n_words, least)))
-                if key == last_key:
-                    pairs.append((last_id, doc_id, crowded, _alike(last_words, n_words, least)))
-                last_key, last_id, last_words = key, doc_id, n_words
-            kinds = [batch.column("doc_id").type] * 2 + [pa.bool_()] * 2
-            sides = zip(*pairs) if pairs else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(*side) for side in zip(sides, kinds)], names=["a", "b", "crowded", "alike"])
+            for part in arrays.slices(batch):
+                profiles = pa.array([row.tobytes() for row in word_profiles(part.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), profiles], names=["doc_id", "profile"])
 
-    id_type = buckets.schema["doc_id"].dataType.simpleString()
-    ranged = shared.repartitionByRange("key", "n_words", "doc_id").sortWithinPartitions("key", "n_words", "doc_id")
-    pairs = ranged.mapInArrow(neighbours, f"a {id_type}, b {id_type}, crowded boolean, alike boolean").where("a <> b")
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "crowded", "alike")
-    return ordered.groupBy("a", "b").agg(F.max("crowded").alias("crowded"), F.max("alike").alias("alike"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    profiles = docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, profile binary")
+    return profiles.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.first("profile")).alias("profile"))
 
 
-def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of the documents in crowded buckets that hold several classes.
+def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``class_id`` of their documents."""
+    known = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return known.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
 
-    Every member of a bucket is paired with its first one, so such a bucket
-    shows as a pair of two classes.
+
+def _between_classes(buckets: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Pairs to compare: in each bucket, every document with the first and with its neighbour.
+
+    ``members`` has the class and the word profile of each document, and the one it
+    was ``compared`` with before. That pair needs no second comparison, nor do pairs
+    within a class and those whose profiles differ too much.
+    Neighbours are next in length, which near copies almost share. Buckets are
+    cut by ranges of their rows, so a large one is spread over many tasks.
     """
-    of = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
-    known = pairs.where("crowded").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    known = known.select("a", "b", F.coalesce("root_a", "a").alias("class_a"), F.coalesce("root_b", "b").alias("class_b"))
-    both = known.union(known.select("b", "a", "class_b", "class_a")).toDF("node", "doc_id", "class_node", "class_id")
-    mixed = both.where("class_node <> class_id").select("node").distinct()
-    return both.join(mixed, "node", "left_semi").select("doc_id", "class_id").distinct()
+    fields = ["doc_id", "class_id", "n_words", "profile", "compared"]
+    rows = buckets.join(members, "doc_id")
+    classes = [F.min("class_id").alias("least_class"), F.max("class_id").alias("last_class")]
+    firsts = rows.groupBy("key").agg(F.min(F.struct(*fields)).alias("first"), *classes).where("least_class <> last_class")
+    mixed = rows.join(firsts, "key").select("key", *fields, *[F.col(f"first.{name}").alias(f"first_{name}") for name in fields])
+
+    def differing(one: list, two: list) -> pa.RecordBatch:
+        """Pairs of different classes that may be similar and are new; both sides hold the columns ``fields``."""
+        done = pc.or_(pc.equal(one[4], two[0]).fill_null(False), pc.equal(two[4], one[0]).fill_null(False))
+        apart = pc.and_not(pc.not_equal(one[1], two[1]), done)
+        one, two = ([column.filter(apart) for column in side] for side in (one, two))
+        words = [side[2].to_numpy() for side in (one, two)]
+        profiles = [b"".join(side[3].fill_null(bytes(BINS)).to_pylist()) for side in (one, two)]
+        profiles = [np.frombuffer(side, np.uint8).reshape(-1, BINS) for side in profiles]
+        known = pc.and_(one[3].is_valid(), two[3].is_valid()).to_numpy(zero_copy_only=False)
+        edits = np.maximum(np.abs(words[0] - words[1]), np.where(known, fewest_edits(*profiles), 0))
+        near = pa.array(edits <= ((1 - least) * np.maximum(*words) + 1e-9).astype(np.int64))
+        return pa.RecordBatch.from_arrays([one[0].filter(near), two[0].filter(near)], names=["a", "b"])
+
+    def pairs(batches):
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            yield differing([batch.column(f"first_{name}") for name in fields], [batch.column(name) for name in fields])
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+            keys = rows.column("key").to_numpy()
+            same = pa.array(keys[1:] == keys[:-1])
+            before, after = rows.slice(0, len(keys) - 1), rows.slice(1)
+            yield differing(*[[side.column(name).filter(same) for name in fields] for side in (before, after)])
+            last = batch.slice(batch.num_rows - 1)
+
+    id_type = buckets.schema["doc_id"].dataType.simpleString()
+    ranged = mixed.repartitionByRange("key", "n_words", "doc_id").sortWithinPartitions("key", "n_words", "doc_id")
+    found = ranged.mapInArrow(pairs, f"a {id_type}, b {id_type}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of the documents in buckets of three or more that hold several classes."""
+    rows = _with_class(buckets, roots)
+    classes = [F.min("class_id").alias("least_class"), F.max("class_id").alias("last_class")]
+    mixed = rows.groupBy("key").agg(F.count("*").alias("n"), *classes).where("n > 2 AND least_class <> last_class")
+    return rows.join(mixed, "key", "left_semi").select("doc_id", "class_id").distinct()
 
 
 def _crowding(texts: DataFrame) -> np.ndarray:
@@ -372,25 +432,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int | Non
     """
     ensure_checkpoint_dir(docs.sparkSession)
     buckets = _shared_buckets(docs, count or sketch_count(least, kept), kept).checkpoint()
-    pairs = _candidates(buckets, least).checkpoint()
     # Most documents share no bucket; their texts are not shuffled again.
     members = buckets.select("doc_id").distinct()
     docs_met = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").checkpoint()
-    alike = pairs.where("alike").select("a", "b")
-    # A large group is mostly tied together by links to its smallest member;
-    # pairs that share such a link need no comparison of their own.
-    nearest = alike.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    # A large group is mostly tied together by one link for each document. What
+    # is then one class needs no more comparisons, however many buckets it shares.
+    nearest = _nearest(buckets, least).checkpoint()
     links = _verified(docs_met, nearest, least).checkpoint()
-    hub = lambda side: links.select(F.col("b").alias(side), F.col("a").alias(f"hub_{side}"))
-    others = (
-        alike.join(nearest, ["a", "b"], "left_anti")
-        .join(hub("a"), "a", "left")
-        .join(hub("b"), "b", "left")
-        .where(F.coalesce("hub_a", "a") != F.coalesce("hub_b", "b"))
-        .select("a", "b")
-    )
+    classes = _with_class(_profiled(docs_met), smallest_members(links))
+    members = classes.join(nearest.toDF("compared", "doc_id"), "doc_id", "left")
+    others = _between_classes(buckets, members, least)
     roots = smallest_members(links.union(_verified(docs_met, others, least)))
-    unsettled = _unsettled(pairs, roots).checkpoint()
+    unsettled = _unsettled(buckets, roots).checkpoint()
     if not unsettled.isEmpty():
         left = docs_met.join(unsettled, "doc_id").checkpoint()
         roots = smallest_members(roots.union(_verified(left, _rare_pairs(left, least), least)))

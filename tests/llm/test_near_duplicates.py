@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from bizlens.llm import order_minhash
 
 
@@ -34,3 +36,28 @@ def test_copies_with_a_fifth_of_their_words_changed_are_found(spark):
     texts = [[f"own{text}x{i}" for i in range(300)] for text in range(60)]
     split, _ = _split(spark, texts, [_changed(words, draw.sample(range(300), 60)) for words in texts])
     assert len(split) <= 2
+
+
+def test_unlike_pages_around_one_passage_are_not_compared(spark, monkeypatch):
+    passage = [f"shared{i}" for i in range(40)]
+    pages = [passage + [f"own{page}x{i}" for i in range(80)] for page in range(60)]
+    compared, verified = [], order_minhash._verified
+
+    def counted(docs, pairs, least):
+        compared.append(pairs.count())
+        return verified(docs, pairs, least)
+
+    monkeypatch.setattr(order_minhash, "_verified", counted)
+    split, classes = _split(spark, pages, [_changed(page, [100]) for page in pages])
+    assert (split, classes) == ([], 60)
+    assert sum(compared) <= 4 * 60
+
+
+def test_profiles_never_exceed_the_real_edits():
+    draw = random.Random(3)
+    for _ in range(100):
+        text = [f"word{draw.randrange(40)}" for _ in range(draw.randrange(1, 600))]
+        other = [word for word in text if draw.random() > 0.1]
+        other = _changed(other, draw.sample(range(len(other)), len(other) // 10))
+        one, two = order_minhash.word_profiles(pa.array([" ".join(text), " ".join(other)]))
+        assert order_minhash.fewest_edits(one[None], two[None])[0] <= order_minhash.edit_distance(text, other, len(text))
