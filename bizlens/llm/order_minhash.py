@@ -17,7 +17,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm import arrays
@@ -239,29 +239,42 @@ def _shared_buckets(docs: DataFrame, count: int, kept: int) -> DataFrame:
     return ordered.mapInArrow(shared, f"key bigint, n_words bigint, doc_id {id_type}")
 
 
-def _nearest(buckets: DataFrame, least: float) -> DataFrame:
-    """One pair for each document: of the first documents of its buckets, with the one it meets most often.
+def _alike_lengths(one: str, two: str, least: float) -> Column:
+    """``_alike`` for two columns with numbers of words."""
+    return F.abs(F.col(one) - F.col(two)) <= F.floor(F.lit(1 - least) * F.greatest(one, two) + F.lit(1e-9))
 
-    The more sketches two texts share, the more alike they are. Only pairs count whose numbers of words allow the texts to be ``least`` similar.
+
+def _met_firsts(buckets: DataFrame, least: float) -> DataFrame:
+    """``a``, ``b`` and ``n``: in how many buckets document ``b`` meets ``a`` as the one with the smallest id.
+
+    Only pairs count whose numbers of words allow the texts to be ``least`` similar.
     """
-    first = F.min(F.struct("doc_id", F.col("n_words").alias("words")))
-    shared = buckets.join(buckets.groupBy("key").agg(first.alias("first")), "key")
-    shared = shared.select("doc_id", "n_words", F.col("first.doc_id").alias("first"), "first.words").where("first <> doc_id")
-    edits = F.floor(F.lit(1 - least) * F.greatest("n_words", "words") + F.lit(1e-9))
-    alike = shared.where(F.abs(F.col("n_words") - F.col("words")) <= edits)
-    met = alike.repartition("doc_id").groupBy("doc_id", "first").agg((-F.count("*")).alias("order"))
-    most = met.groupBy("doc_id").agg(F.min(F.struct("order", "first")).alias("most"))
-    return most.select(F.col("most.first").alias("a"), F.col("doc_id").alias("b"))
+    by_id = Window.partitionBy("key").orderBy("doc_id", "n_words")
+    met = buckets.withColumn("first", F.first(F.struct("doc_id", "n_words")).over(by_id))
+    met = met.where(F.col("first.doc_id") != F.col("doc_id")).where(_alike_lengths("n_words", "first.n_words", least))
+    return met.groupBy(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("n"))
 
 
-def word_profiles(texts) -> np.ndarray:
-    """For each text, how many of its words fall into each of ``BINS`` counters, 255 at most."""
-    words, bounds = _word_hashes(*arrays.text_arrays(texts))
+def _nearest(met: DataFrame) -> DataFrame:
+    """One pair for each document, with the first document it meets most often.
+
+    The more sketches two texts share, the more alike they are.
+    """
+    most = met.groupBy("b").agg(F.min(F.struct((-F.col("n")).alias("order"), "a")).alias("most"))
+    return most.select(F.col("most.a").alias("a"), "b")
+
+
+def _profiles(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     counts = np.bincount(rows * BINS + (words % np.uint64(BINS)).astype(np.int64), minlength=BINS * (len(bounds) - 1))
     return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BINS)
 
 
+def word_profiles(texts) -> np.ndarray:
+    """For each text, how many of its words fall into each of ``BINS`` counters, 255 at most."""
+    return _profiles(*_word_hashes(*arrays.text_arrays(texts)))
+
+
 def fewest_edits(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """A lower bound of the edits between texts, from their profiles: an edit takes and adds one word at most."""
     surplus = one.astype(np.int16) - two
@@ -269,17 +282,20 @@ def fewest_edits(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def _profiled(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``profile`` of the documents; the profile is NULL where an id has several texts."""
+    """``doc_id``, ``n_words`` and ``profile`` of the documents; the profile is NULL where an id has several texts."""
 
     def count(batches):
         for batch in batches:
             for part in arrays.slices(batch):
-                profiles = pa.array([row.tobytes() for row in word_profiles(part.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), profiles], names=["doc_id", "profile"])
+                words, bounds = _word_hashes(*arrays.text_arrays(part.column("text")))
+                profiles = pa.array([row.tobytes() for row in _profiles(words, bounds)], pa.binary())
+                columns = [part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), profiles]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "profile"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    profiles = docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, profile binary")
-    return profiles.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.first("profile")).alias("profile"))
+    profiles = docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_words bigint, profile binary")
+    single = F.when(F.count("*") == 1, F.first("profile")).alias("profile")
+    return profiles.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), single)
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -288,51 +304,41 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return known.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _between_classes(buckets: DataFrame, members: DataFrame, least: float) -> DataFrame:
+def _neighbours(buckets: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different classes that are next to each other in a bucket ordered by length."""
+    by_length = Window.partitionBy("key").orderBy("n_words", "doc_id")
+    rows = buckets.join(classes.select("doc_id", "class_id"), "doc_id")
+    rows = rows.withColumn("before", F.lag(F.struct("doc_id", "class_id", "n_words")).over(by_length))
+    apart = rows.where(F.col("before.class_id") != F.col("class_id")).where(_alike_lengths("n_words", "before.n_words", least))
+    return apart.select(F.col("before.doc_id").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _between_classes(buckets: DataFrame, met: DataFrame, compared: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """Pairs to compare: in each bucket, every document with the first and with its neighbour.
 
-    ``members`` has the class and the word profile of each document, and the one it
-    was ``compared`` with before. That pair needs no second comparison, nor do pairs
-    within a class and those whose profiles differ too much.
-    Neighbours are next in length, which near copies almost share. Buckets are
-    cut by ranges of their rows, so a large one is spread over many tasks.
+    ``classes`` has the class and the word profile of each document. Pairs within a
+    class need no comparison, nor do those ``compared`` before and those whose
+    profiles differ too much. Neighbours are next in length, which near copies
+    almost share. Large groups meet in many buckets, so each pair is taken once
+    before anything is joined to it.
     """
-    fields = ["doc_id", "class_id", "n_words", "profile", "compared"]
-    rows = buckets.join(members, "doc_id")
-    classes = [F.min("class_id").alias("least_class"), F.max("class_id").alias("last_class")]
-    firsts = rows.groupBy("key").agg(F.min(F.struct(*fields)).alias("first"), *classes).where("least_class <> last_class")
-    mixed = rows.join(firsts, "key").select("key", *fields, *[F.col(f"first.{name}").alias(f"first_{name}") for name in fields])
-
-    def differing(one: list, two: list) -> pa.RecordBatch:
-        """Pairs of different classes that may be similar and are new; both sides hold the columns ``fields``."""
-        done = pc.or_(pc.equal(one[4], two[0]).fill_null(False), pc.equal(two[4], one[0]).fill_null(False))
-        apart = pc.and_not(pc.not_equal(one[1], two[1]), done)
-        one, two = ([column.filter(apart) for column in side] for side in (one, two))
-        words = [side[2].to_numpy() for side in (one, two)]
-        profiles = [b"".join(side[3].fill_null(bytes(BINS)).to_pylist()) for side in (one, two)]
-        profiles = [np.frombuffer(side, np.uint8).reshape(-1, BINS) for side in profiles]
-        known = pc.and_(one[3].is_valid(), two[3].is_valid()).to_numpy(zero_copy_only=False)
-        edits = np.maximum(np.abs(words[0] - words[1]), np.where(known, fewest_edits(*profiles), 0))
-        near = pa.array(edits <= ((1 - least) * np.maximum(*words) + 1e-9).astype(np.int64))
-        return pa.RecordBatch.from_arrays([one[0].filter(near), two[0].filter(near)], names=["a", "b"])
-
-    def pairs(batches):
-        last = None
+    pairs = met.select("a", "b").union(_neighbours(buckets, classes, least))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.join(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    side = lambda name: classes.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("class_id", "n_words", "profile")])
+    apart = pairs.join(side("b"), "b").join(side("a"), "a").where("class_id_a <> class_id_b")
+
+    def near(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            yield differing([batch.column(f"first_{name}") for name in fields], [batch.column(name) for name in fields])
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
-            keys = rows.column("key").to_numpy()
-            same = pa.array(keys[1:] == keys[:-1])
-            before, after = rows.slice(0, len(keys) - 1), rows.slice(1)
-            yield differing(*[[side.column(name).filter(same) for name in fields] for side in (before, after)])
-            last = batch.slice(batch.num_rows - 1)
+            known = batch.filter(pc.and_(batch.column("profile_a").is_valid(), batch.column("profile_b").is_valid()))
+            yield batch.filter(pc.or_(batch.column("profile_a").is_null(), batch.column("profile_b").is_null())).select(["a", "b"])
+            profiles = [np.frombuffer(b"".join(known.column(f"profile_{name}").to_pylist()), np.uint8) for name in "ab"]
+            words = np.maximum(known.column("n_words_a").to_numpy(), known.column("n_words_b").to_numpy())
+            edits = fewest_edits(*[side.reshape(-1, BINS) for side in profiles])
+            yield known.filter(pa.array(edits <= ((1 - least) * words + 1e-9).astype(np.int64))).select(["a", "b"])
 
     id_type = buckets.schema["doc_id"].dataType.simpleString()
-    ranged = mixed.repartitionByRange("key", "n_words", "doc_id").sortWithinPartitions("key", "n_words", "doc_id")
-    found = ranged.mapInArrow(pairs, f"a {id_type}, b {id_type}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return apart.mapInArrow(near, f"a {id_type}, b {id_type}")
 
 
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -437,11 +443,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, count: int | Non
     docs_met = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").checkpoint()
     # A large group is mostly tied together by one link for each document. What
     # is then one class needs no more comparisons, however many buckets it shares.
-    nearest = _nearest(buckets, least).checkpoint()
+    met = _met_firsts(buckets, least).checkpoint()
+    nearest = _nearest(met).checkpoint()
     links = _verified(docs_met, nearest, least).checkpoint()
-    classes = _with_class(_profiled(docs_met), smallest_members(links))
-    members = classes.join(nearest.toDF("compared", "doc_id"), "doc_id", "left")
-    others = _between_classes(buckets, members, least)
+    classes = _with_class(_profiled(docs_met), smallest_members(links)).checkpoint()
+    others = _between_classes(buckets, met, nearest, classes, least)
     roots = smallest_members(links.union(_verified(docs_met, others, least)))
     unsettled = _unsettled(buckets, roots).checkpoint()
     if not unsettled.isEmpty():

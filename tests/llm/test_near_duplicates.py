@@ -53,6 +53,23 @@ def test_unlike_pages_around_one_passage_are_not_compared(spark, monkeypatch):
     assert sum(compared) <= 4 * 60
 
 
+def test_pairs_of_a_large_group_are_joined_once_not_in_each_bucket(spark, monkeypatch):
+    text = [f"word{i}" for i in range(200)]
+    joined, frame = [], type(spark.range(1))
+    join = frame.join
+
+    def counted(self, other, on=None, how=None):
+        result = join(self, other, on, how)
+        if how is None and any("profile" in name for name in result.columns):
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(frame, "join", counted)
+    split, classes = _split(spark, [_changed(text, [i]) for i in range(60)], [_changed(text, [60 + i]) for i in range(60)])
+    assert (split, classes) == ([], 1)
+    assert sum(joined) <= 10 * 120
+
+
 def test_profiles_never_exceed_the_real_edits():
     draw = random.Random(3)
     for _ in range(100):
