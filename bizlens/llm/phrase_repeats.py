@@ -50,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, seed: int = 16)
         new = np.ones(len(order), bool)
         new[1:] = (windows[order][1:] != windows[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
         smallest = owners[order][new][np.cumsum(new) - 1] if len(order) else owners
-        return order[owners[order] > smallest], 0
+        later = order[owners[order] > smallest]
+        return later, np.zeros(len(later), np.int64), np.ones(len(later), np.int64)
 
     def finish(marked) -> pa.Table:
         rows = []

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from bizlens.llm import arrays
 
+#: Bytes of text handled at once; their hashes take many times as much memory.
+SLICE_BYTES = 1 << 18
 #: Stands for a NULL id, which ranks after all others.
 LAST_ID = np.int64(np.iinfo(np.int64).max)
 OFFER = "chunk int, bucket int, anchors binary, several binary"
@@ -83,7 +85,7 @@ def parts_of(table: pa.Table, read: Reader) -> Iterator[Part]:
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     place = 0
     for batch in table.to_batches():
-        for texts in arrays.slices(batch):
+        for texts in arrays.slices(batch, limit=SLICE_BYTES):
             symbols, bounds, data = read(texts)
             owners = texts.column("doc_id").cast(pa.int64()).fill_null(int(LAST_ID)).to_numpy(zero_copy_only=False)
             yield Part(symbols, bounds, owners, place, texts, data)
@@ -99,6 +101,12 @@ def ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[edges[:-1]], np.diff(edges)
 
 
+def touching(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted disjoint ranges, joined where one begins at the end of another."""
+    heads = np.flatnonzero(np.concatenate([[True], starts[1:] != starts[:-1] + counts[:-1]])[: len(starts)])
+    return starts[heads], np.add.reduceat(counts, heads) if len(heads) else counts
+
+
 def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All places of the given ranges."""
     skipped = np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
@@ -106,7 +114,7 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def array_of(column, kind) -> list[np.ndarray]:
-    return [np.frombuffer(value, kind) for value in column.to_pylist()]
+    return [np.frombuffer(value.as_buffer(), kind) for value in column]
 
 
 def joined(column, kind) -> np.ndarray:
@@ -156,7 +164,7 @@ def confirmed_windows(
     docs: DataFrame,
     read: Reader,
     pack: Callable[[Part, Windows], tuple],
-    answer: Callable[..., np.ndarray],
+    answer: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]],
     finish: Callable[[Iterator[tuple[Part, np.ndarray]]], pa.Table],
     schema: str,
     size: int,
@@ -166,7 +174,8 @@ def confirmed_windows(
 
     ``read`` turns texts into symbols; ``pack`` turns runs of windows into items
     (first place, windows, hash, data); ``answer`` decides which windows of the
-    items that met in a bucket start in a smaller document; ``finish`` gets each
+    items that met in a bucket start in a smaller document, as disjoint ranges
+    (item, first window, windows); ``finish`` gets each
     part with a flag per symbol: does a confirmed window start there.
     """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -209,6 +218,7 @@ def confirmed_windows(
             items.append((places + part.place, counts, anchor, hashes, part.owner_of(places), sizes, data))
         places, counts, anchor, hashes, owners, sizes = (np.concatenate(x) for x in list(zip(*items))[:6])
         data = np.concatenate([x[6] for x in items])
+        del items
         # Equal items: the smallest document asks for all; larger ones of this chunk are decided.
         order = np.lexsort((owners, hashes))
         heads = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
@@ -228,35 +238,44 @@ def confirmed_windows(
             at = open_items[at]
             rows.append({
                 "chunk": chunk, "bucket": bucket, "anchors": anchor[at], "owners": owners[at], "places": places[at],
-                "sizes": sizes[at].astype(np.int32), "data": data[expand(data_at[at], sizes[at])], "starts": empty, "counts": empty,
+                "sizes": sizes[at].astype(np.int32), "data": data[expand(data_at[at], sizes[at])].tobytes(), "starts": empty, "counts": empty,
             })
+        del data
         return table_of(rows, REQUEST)
 
     def decide(table):
         chunks = np.array(table["chunk"].to_pylist())
         each = array_of(table["places"], np.int64)
         source = np.repeat(np.arange(len(each)), [len(x) for x in each])
-        item, offset = answer(
+        item, offset, many = answer(
             joined(table["anchors"], np.uint64), joined(table["owners"], np.int64),
             joined(table["sizes"], np.int32), joined(table["data"], np.uint8),
         )
-        found = joined(table["places"], np.int64)[item] + offset
-        source = source[item]
+        found, source = joined(table["places"], np.int64)[item] + offset, source[item]
+        order = np.lexsort((found, source))
+        found, many = found[order], many[order]
+        edges = np.searchsorted(source[order], np.arange(len(each) + 1))
         rows = []
-        for row, (starts, counts) in enumerate(zip(array_of(table["starts"], np.int64), array_of(table["counts"], np.int64))):
-            more, many = ranges(np.unique(found[source == row])) if len(counts) == 0 else (starts, counts)
-            if len(more):
-                rows.append({"chunk": int(chunks[row]), "starts": more.astype(np.int64), "counts": many.astype(np.int64)})
+        for row, decided in enumerate(zip(array_of(table["starts"], np.int64), array_of(table["counts"], np.int64))):
+            asked = slice(edges[row], edges[row + 1])
+            starts, counts = decided if len(decided[0]) else touching(found[asked], many[asked])
+            if len(starts):
+                rows.append({"chunk": int(chunks[row]), "starts": starts.astype(np.int64), "counts": counts.astype(np.int64)})
         return table_of(rows, REPLY)
 
     def mark(table, replies):
-        gone = np.unique(expand(joined(replies["starts"], np.int64), joined(replies["counts"], np.int64)))
+        # No window is confirmed twice, so the ranges are disjoint.
+        starts, counts = joined(replies["starts"], np.int64), joined(replies["counts"], np.int64)
+        order = np.argsort(starts)
+        starts, stops = starts[order], (starts + counts)[order]
 
         def marked():
             for part in parts_of(table, read):
                 flags = np.zeros(len(part.symbols), bool)
-                low, high = np.searchsorted(gone, [part.place, part.place + len(flags)])
-                flags[gone[low:high] - part.place] = True
+                low = np.searchsorted(stops, part.place, "right")
+                high = np.searchsorted(starts, part.place + len(flags))
+                first = np.maximum(starts[low:high] - part.place, 0)
+                flags[expand(first, np.minimum(stops[low:high] - part.place, len(flags)) - first)] = True
                 yield part, flags
 
         return finish(marked())
