feature_card_history: card histories are shuffled by week instead of by day

Symptom: The query shuffled 261 MB for a 90 MB card table. Every transaction went through the last shuffle twice, and once more with its merchant to be joined with the card's first purchases.
Evidence: On 1.25 million transactions, 100 MB of the 261 MB were the rows by card and day (3.4 million, each transaction twice and one row a card and day), 64 MB the two sides of the join, and 25 MB the last times per day.
Fix: Rows are dealt out by card and week, so that only those of a week's last day are sent twice; the copy for the following day is made after the shuffle. First purchases travel in the same shuffle instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 502 s, shuffle 2.74 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1856 -> 1680 s, shuffle 16.66 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 474 -> 538 s, shuffle 2.49 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -1,11 +1,15 @@
 """What the same card did before each transaction.
 
 A window over all transactions of a card would put a card with a large share of
-them into one task. Here a card's history is cut into days. Each transaction
-also appears on the following day, 24 hours later, where it stands for the part
-of the last day that is still within reach; and each day starts with the time of
-the card's latest transaction before it. Every day then has all it needs, and
-sums only ever grow along it, so a busy day takes time in proportion to its rows.
+them into one task. Here a card's history is cut into weeks, and each week starts
+with the time of the card's latest transaction before it. Transactions of a week's
+last day also go to the next week, where they are within reach of its first day.
+Every week then has all it needs.
+
+Within a week, sums are made day by day. Each transaction also appears on the
+following day, 24 hours later, where it stands for the part of the last day that is
+still within reach. Sums only ever grow along a day, so a busy day takes time in
+proportion to its rows.
 """
 
 from __future__ import annotations
@@ -24,34 +28,47 @@ def card_history(cards: DataFrame) -> DataFrame:
     reach, and a merchant is new if the card never paid there before.
     """
     at = F.unix_micros(F.col("trans_date_trans_time").cast("timestamp"))
-    rows = cards.select("row_id", "cc_num", "merchant", "amt", at.alias("at")).withColumn("day", F.floor(F.col("at") / DAY))
+    rows = cards.select("row_id", "cc_num", "merchant", "amt", at.alias("at"))
+    time = F.col("at")
+    day = F.floor(time / DAY)
+    week = lambda day: F.floor(day / 7)
     # Neither of these needs the copies removed first.
-    first = rows.groupBy("cc_num", "merchant").agg(F.min("at").alias("at")).withColumn("new_merchant", F.lit(True))
-    days = rows.groupBy("cc_num", "day").agg(F.max("at").alias("last"))
-    before = F.lag("last").over(Window.partitionBy("cc_num").orderBy("day"))
-    own = rows.dropDuplicates(["row_id"]).join(first, ["cc_num", "merchant", "at"], "left")
-
-    def entry(day, at, seen=None, today=None, yesterday=None, row_id=None, new_merchant=None):
-        values = {"day": (day, "bigint"), "at": (at, "bigint"), "seen": (seen, "bigint"), "today": (today, "double"),
-                  "yesterday": (yesterday, "double"), "row_id": (row_id, "bigint"), "new_merchant": (new_merchant, "boolean")}
-        return F.struct(*[(F.lit(None) if value is None else value).cast(kind).alias(name) for name, (value, kind) in values.items()])
-
-    day, time = F.col("day"), F.col("at")
-    today = entry(day, time, seen=time, today=F.col("amt"), row_id=F.col("row_id"), new_merchant=F.coalesce("new_merchant", F.lit(False)))
-    tomorrow = entry(day + 1, time + DAY, yesterday=F.col("amt"))
-    entries = own.select("cc_num", F.inline(F.array(today, tomorrow)))
-    opening = days.select("cc_num", entry(day, day * DAY - 1, seen=before).alias("entry")).select("cc_num", "entry.*")
-    card_day = Window.partitionBy("cc_num", "day")
+    first = rows.dropna(subset=["cc_num", "merchant", "at"]).groupBy("cc_num", "merchant").agg(F.min("at").alias("at"))
+    weeks = rows.groupBy("cc_num", week(day).alias("week")).agg(F.max("at").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("cc_num").orderBy("week"))
+
+    own_and_next = F.explode(F.array_distinct(F.array(week(day), week(day + 1))))
+    own = rows.dropDuplicates(["row_id"]).select("cc_num", own_and_next.alias("week"), "at", "merchant", "amt", "row_id", F.lit(False).alias("first"))
+    entries = (
+        own.unionByName(first.select("*", week(day).alias("week"), F.lit(True).alias("first")), allowMissingColumns=True)
+        .unionByName(weeks.select("cc_num", "week", before.alias("at")), allowMissingColumns=True)
+        .repartition("cc_num", "week").withColumn("day", day)
+        # This order serves the next three windows; without it each would sort anew.
+        .sortWithinPartitions("cc_num", "week", "day", "at", "merchant")
+    )
+    card_day = Window.partitionBy("cc_num", "week", "day")
     earlier = card_day.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("cc_num", "week").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    same_purchase = Window.partitionBy("cc_num", "week", "day", "at", "merchant")
     in_reach = card_day.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     total = lambda part, window: F.coalesce(F.sum(part).over(window), F.lit(0.0))
+    so_far = entries.select(
+        "*", F.max("first").over(same_purchase).alias("new_merchant"),
+        F.count("amt").over(earlier).alias("number"), total("amt", earlier).alias("amount"),
+        F.coalesce(F.max("at").over(earlier), F.max("at").over(earlier_days)).alias("previous"),
+    ).where("NOT first")
+
+    def entry(day, at, yesterday, new_merchant):
+        return F.struct(day.alias("day"), at.alias("at"), yesterday.cast("double").alias("yesterday"), new_merchant.cast("boolean").alias("new_merchant"))
+
+    today = entry(F.col("day"), time, F.lit(None), F.col("new_merchant"))
+    tomorrow = entry(F.col("day") + 1, time + DAY, F.col("amt"), F.lit(None))
     return (
-        entries.union(opening)
-        .select("row_id", "new_merchant",
-                (F.count("today").over(earlier) + F.count("yesterday").over(in_reach)).alias("prior_24h_count"),
-                (total("today", earlier) + total("yesterday", in_reach)).alias("prior_24h_amount"),
-                "at", F.max("seen").over(earlier).alias("previous"))
+        so_far.select("cc_num", "week", "row_id", "number", "amount",
+                      F.expr("(at - previous) div 1000000").alias("seconds_since_previous"), F.inline(F.array(today, tomorrow)))
+        .where(week(F.col("day")).eqNullSafe(F.col("week")))
+        .select("row_id", (F.col("number") + F.count("yesterday").over(in_reach)).alias("prior_24h_count"),
+                (F.col("amount") + total("yesterday", in_reach)).alias("prior_24h_amount"),
+                "seconds_since_previous", "new_merchant")
         .where("new_merchant IS NOT NULL")
-        .select("row_id", "prior_24h_count", "prior_24h_amount",
-                F.expr("(at - previous) div 1000000").alias("seconds_since_previous"), "new_merchant")
     )

@@ -47,3 +47,21 @@ def test_a_busy_card_is_spread_over_its_days(spark):
     plan = card_history(rows)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(cc_num" in plan and ", day" in plan.split("Window")[1]
     assert {r.prior_24h_count for r in card_history(rows).where("row_id > 24").collect()} == {24}
+
+
+def test_rows_with_missing_values(spark):
+    rows = [(1, None, "a", 1.0, START, 0), (2, None, "a", 2.0, START + dt.timedelta(days=8), 0), (3, 5, None, 4.0, START, 0),
+            (4, 5, None, None, START + dt.timedelta(hours=1), 0), (5, 5, "a", 8.0, START + dt.timedelta(hours=24), 0),
+            (6, 5, "a", 16.0, None, 0), (None, 5, "b", 32.0, START + dt.timedelta(days=20), 0)]
+    df = spark.createDataFrame(rows + rows, COLUMNS)
+    assert _found(df) == {
+        1: (0, 0.0, None, False), 2: (0, 0.0, 8 * 86400, False), 3: (0, 0.0, None, False), 4: (1, 4.0, 3600, False),
+        5: (1, 4.0, 23 * 3600, True), 6: (2, 32.0, None, False), None: (0, 0.0, 19 * 86400, True)}
+    assert _found(df.limit(0)) == {}
+
+
+def test_transactions_are_shuffled_once_after_copies_are_removed(spark):
+    plan = card_history(spark.createDataFrame([(1, 7, "shop", 1.0, START, 0)], COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    # Copies, first purchases, weeks and the weeks before them; then all of it by card and week.
+    assert plan.count("Exchange hashpartitioning") == 5 and "Join" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
