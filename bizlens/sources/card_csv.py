@@ -61,8 +61,12 @@ def files_with_line_breaks(spark: SparkSession, path: str) -> set[str]:
     carriage returns inside its lines.
     """
     lines = spark.read.text(path, lineSep="\n")
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    within = lines.where((quotes % 2 == 1) | F.col("value").rlike(r"\r[^\n]"))
+
+    def number(character: str) -> Column:
+        return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(character), F.lit("")))
+
+    inside = number("\r") > F.col("value").endswith("\r").cast("int")
+    within = lines.where((number('"') % 2 == 1) | inside)
     return {row.file for row in within.select(F.input_file_name().alias("file")).distinct().collect()}
 
 

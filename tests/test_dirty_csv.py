@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from bizlens.sources.card_csv import ingest_dirty_card_csv, read_card_csv, scan_csv
+from bizlens.sources.card_csv import files_with_line_breaks, ingest_dirty_card_csv, read_card_csv, scan_csv
 from bizlens.sources.schemas import CARD_TXNS
 
 GOOD = {"": "1", "trans_date_trans_time": "2024-03-01 10:20:30", "cc_num": "42", "merchant": "shop", "category": "travel", "amt": "1.5",
@@ -66,3 +66,12 @@ def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
     assert sorted(row.row_id for row in parts) == list(range(2001))
     assert len({row.part for row in parts}) > 4
     assert [row.job for row in parts if row.row_id == 2000] == ["two\nlines"]
+
+
+def test_line_breaks_are_found_by_quotes_and_carriage_returns(spark, tmp_path):
+    texts = {"plain": b'1,"a ""b"""\n', "windows": b'1,"a"\r\n2,b\r\n', "latin": b'1,"caf\xe9"\n', "empty": b"", "blank": b"\n\r\n",
+             "quoted": b'1,"a\nb"\n', "returns": b"1,a\r2,b\r", "return_at_end": b'1,a\r\r\n', "stray": b'1,5" pipe\n'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text)
+    found = {file.rpartition("/")[2].removesuffix(".csv") for file in files_with_line_breaks(spark, str(tmp_path))}
+    assert found == {"quoted", "returns", "return_at_end", "stray"}
