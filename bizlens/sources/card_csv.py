@@ -133,7 +133,9 @@ def _typed(name: str, kind: T.DataType) -> Column:
         return F.try_to_timestamp(text, F.lit(CSV_OPTIONS["dateFormat"])).cast(kind)
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         return F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])).cast(kind)
-    # A number may not carry the type suffix that programming languages allow (1.5d).
+    if isinstance(kind, T.IntegralType):
+        return text.try_cast(kind)
+    # A fraction may not carry the type suffix that programming languages allow (1.5d); whole numbers never take one.
     return F.when(~text.rlike("[0-9.][dDfF]$"), text.try_cast(kind))
 
 

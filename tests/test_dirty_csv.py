@@ -3,8 +3,9 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bizlens.sources.card_csv import files_with_line_breaks, ingest_dirty_card_csv, read_card_csv, scan_csv
+from bizlens.sources.card_csv import _typed, files_with_line_breaks, ingest_dirty_card_csv, read_card_csv, scan_csv
 from bizlens.sources.schemas import CARD_TXNS
 
 GOOD = {"": "1", "trans_date_trans_time": "2024-03-01 10:20:30", "cc_num": "42", "merchant": "shop", "category": "travel", "amt": "1.5",
@@ -75,3 +76,12 @@ def test_line_breaks_are_found_by_quotes_and_carriage_returns(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_bytes(text)
     found = {file.rpartition("/")[2].removesuffix(".csv") for file in files_with_line_breaks(spark, str(tmp_path))}
     assert found == {"quoted", "returns", "return_at_end", "stray"}
+
+
+def test_only_fractions_are_searched_for_a_type_suffix(spark):
+    texts = ["7", " 7", "7d", "7F", "7L", "7.5", "7.5d", "1e2", "1e2f", "", None, "9223372036854775808"]
+    numbers = spark.createDataFrame([(text,) for text in texts], "number string").coalesce(1)
+    whole, fraction = numbers.select(_typed("number", T.LongType())), numbers.select(_typed("number", T.DoubleType()))
+    assert [row[0] for row in whole.collect()] == [7, 7] + [None] * 10
+    assert [row[0] for row in fraction.collect()] == [7.0, 7.0, None, None, None, 7.5, None, 100.0, None, None, None, 9223372036854775808.0]
+    assert "RLIKE" not in whole._jdf.queryExecution().optimizedPlan().toString().upper()
