@@ -166,5 +166,6 @@ def ingest_dirty_card_csv(spark: SparkSession, path: str, target: str, missing:
 
 def ingest_card_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Read the CSV files and write them as the typed Parquet table ``target`` (a new folder)."""
-    read_card_csv(spark, path).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rows = read_card_csv(spark, path)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.sources.card_csv import _typed, files_with_line_breaks, ingest_dirty_card_csv, read_card_csv, scan_csv
+from bizlens.sources.card_csv import _typed, files_with_line_breaks, ingest_card_csv, ingest_dirty_card_csv, read_card_csv, scan_csv
 from bizlens.sources.schemas import CARD_TXNS
 
 GOOD = {"": "1", "trans_date_trans_time": "2024-03-01 10:20:30", "cc_num": "42", "merchant": "shop", "category": "travel", "amt": "1.5",
@@ -85,3 +85,22 @@ def test_only_fractions_are_searched_for_a_type_suffix(spark):
     assert [row[0] for row in whole.collect()] == [7, 7] + [None] * 10
     assert [row[0] for row in fraction.collect()] == [7.0, 7.0, None, None, None, 7.5, None, 100.0, None, None, None, 9223372036854775808.0]
     assert "RLIKE" not in whole._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
+def test_the_written_table_is_opened_without_a_further_job(spark, tmp_path):
+    _write(tmp_path / "in", "a.csv", [{"job": "cook", "merch_lat": "3.0"}])
+    context = spark.sparkContext
+
+    def jobs(name, work):
+        context.setJobGroup(name, name)
+        try:
+            result = work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return result, len(context.statusTracker().getJobIdsForGroup(name))
+
+    _, reading = jobs("reading", lambda: read_card_csv(spark, str(tmp_path / "in")))
+    table, both = jobs("reading and writing", lambda: ingest_card_csv(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    assert both == reading + 1
+    assert table.dtypes == [(f.name, f.dataType.simpleString()) for f in CARD_TXNS.fields] and table.count() == 1
