feature_card_history: parts by card and week are no longer merged into larger ones

Symptom: On 12.5 million transactions the weekly histories shuffled less than the daily ones before them, but a task held more memory and some of it spilled.
Evidence: With 60 shuffle partitions and merging up to 64 MB, the largest task held 537 MB (419 MB with daily histories) and 89 MB spilled (none before). Merged parts of the same size in bytes hold more transactions now.
Fix: The number of parts is stated as the session's number of shuffle partitions, so adaptive execution does not merge them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 502 s, shuffle 2.74 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1856 -> 1680 s, shuffle 16.66 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 474 -> 538 s, shuffle 2.49 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -37,12 +37,14 @@ def card_history(cards: DataFrame) -> DataFrame:
     weeks = rows.groupBy("cc_num", week(day).alias("week")).agg(F.max("at").alias("last"))
     before = F.lag("last").over(Window.partitionBy("cc_num").orderBy("week"))
 
+    # With a stated number, small parts are not merged into ones that take more memory to sort twice.
+    parts = int(cards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_and_next = F.explode(F.array_distinct(F.array(week(day), week(day + 1))))
     own = rows.dropDuplicates(["row_id"]).select("cc_num", own_and_next.alias("week"), "at", "merchant", "amt", "row_id", F.lit(False).alias("first"))
     entries = (
         own.unionByName(first.select("*", week(day).alias("week"), F.lit(True).alias("first")), allowMissingColumns=True)
         .unionByName(weeks.select("cc_num", "week", before.alias("at")), allowMissingColumns=True)
-        .repartition("cc_num", "week").withColumn("day", day)
+        .repartition(parts, "cc_num", "week").withColumn("day", day)
         # This order serves the next three windows; without it each would sort anew.
         .sortWithinPartitions("cc_num", "week", "day", "at", "merchant")
     )

@@ -64,4 +64,4 @@ def test_transactions_are_shuffled_once_after_copies_are_removed(spark):
     plan = card_history(spark.createDataFrame([(1, 7, "shop", 1.0, START, 0)], COLUMNS))._jdf.queryExecution().executedPlan().toString()
     # Copies, first purchases, weeks and the weeks before them; then all of it by card and week.
     assert plan.count("Exchange hashpartitioning") == 5 and "Join" not in plan
-    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("REPARTITION_BY_NUM") == 1  # its parts are not merged into larger ones
